@@ -1,22 +1,31 @@
-"""Every report with reference SQL equals DuckDB's answer over the same tables."""
+"""Every report and job with reference SQL equals DuckDB's answer over the same tables."""
 
 import pytest
 
-from cabflow.plans import reports
+from cabflow.plans import pipeline, reports
 from cabflow.plans.reference_sql import reference_sql, reports_with_sql
 
 from tests.helpers import assert_rows_equal, data_dir, duckdb_over
 
-SCALES = ("sf0.01", "odd")
+JOB_NAMES = [n for n in reports_with_sql() if hasattr(pipeline, n)]
+REPORT_NAMES = [n for n in reports_with_sql() if hasattr(reports, n)]
 
 
-@pytest.fixture(scope="module", params=SCALES)
-def folder(request):
-    return data_dir(request.param)
+def _check(spark, folder, fn, name):
+    expected = duckdb_over(folder).execute(reference_sql(name)).fetchall()
+    assert_rows_equal(fn(spark, folder).collect(), expected)
 
 
-@pytest.mark.parametrize("name", reports_with_sql())
-def test_report_matches_reference_sql(spark, folder, name):
-    df = getattr(reports, name)(spark, folder)
-    expected = duckdb_over(folder).execute(reference_sql(name)).fetchall()
-    assert_rows_equal(df.collect(), expected)
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", REPORT_NAMES)
+def test_report_matches_reference_sql(spark, sf, name):
+    _check(spark, data_dir(sf), getattr(reports, name), name)
+
+
+@pytest.mark.parametrize("name", JOB_NAMES)
+def test_job_matches_reference_sql(spark, name):
+    _check(spark, data_dir("sf0.001"), getattr(pipeline, name), name)
+
+
+def test_every_reference_statement_has_a_query():
+    assert set(JOB_NAMES) | set(REPORT_NAMES) == set(reports_with_sql())
