@@ -234,3 +234,27 @@ def layer_counts(spark: SparkSession, lake: Lake, dataset: Dataset, mart: str =
         (F.col("bronze_rows") - F.coalesce("silver_rows", F.lit(0))).cast("bigint").alias("rejected_rows"),
         F.coalesce("gold_trips", F.lit(0)).cast("bigint").alias("gold_trips"),
     )
+
+
+def resume_pending(
+    spark: SparkSession, lake: Lake, dataset: Dataset, pending: DataFrame,
+    landings: Sequence[Landing], sources: Mapping[int, str], at: dt.datetime | None = None,
+) -> list[StageResult]:
+    """Run exactly the pending stages, month by month in layer order.
+
+    ``pending`` has one row per (dataset, ano, mes, stage, landing_id) still
+    to run; it is manifest-sized (months times stages).  Completed
+    partitions are not rewritten.  Every run is recorded in the stage log.
+    """
+    by_id = {l.landing_id: l for l in landings}
+    order = {s: i for i, s in enumerate(stages_of(dataset))}
+    todo = sorted(
+        (r for r in pending.where(F.col("dataset") == dataset.name).collect()),
+        key=lambda r: (r.ano, r.mes, order.get(r.stage, len(order))),
+    )
+    results = []
+    for row in todo:
+        result = run_stage(spark, lake, dataset, row.stage, by_id[row.landing_id], sources, at)
+        record_runs(spark, lake, [result])
+        results.append(result)
+    return results

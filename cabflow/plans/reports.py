@@ -179,3 +179,36 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     schemas = {t: scan_parquet(spark, table_path(data_dir, t)).schema for t in RAW_TRIP_TABLES}
     return report(spark, schemas)
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of the zones in the graph of kept trips."""
+    from cabflow.operators.graph import zone_flow_rank as rank
+    from cabflow.session import shared_dir
+
+    shared_dir(spark)
+    return rank(_kept(spark, data_dir), _zones(spark, data_dir))
+
+
+def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, three-sigma trimming of the charge per mile until stable."""
+    from cabflow.operators.outliers import iterative_outlier_trim as trim
+    from cabflow.session import shared_dir
+
+    shared_dir(spark)
+    return trim(_kept(spark, data_dir))
+
+
+def zone_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone names that collide after normalisation."""
+    from cabflow.operators.zones import zone_name_conflicts as conflicts
+
+    return conflicts(_zones(spark, data_dir))
+
+
+def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fare estimates for May from a model trained on January to April."""
+    from cabflow.operators.models import fare_model as fit_and_score
+    from cabflow.session import new_run_dir
+
+    return fit_and_score(_kept(spark, data_dir), new_run_dir(spark, "fare-model"))

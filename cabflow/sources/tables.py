@@ -208,3 +208,22 @@ def overwrite_table(spark: SparkSession, df: DataFrame, table: LayerTable) -> in
     writer.parquet(location)
     register_table(spark, table, shaped.schema, location)
     return int(seen.get["rows"])
+
+
+def replace_present_partitions(spark: SparkSession, df: DataFrame, table: LayerTable) -> None:
+    """Replace every partition that ``df`` has rows for and keep the others.
+
+    Suited to complete snapshots (a streaming aggregate's full result),
+    where a partition never disappears from one snapshot to the next.
+    """
+    if not table_exists(spark, table):
+        _create(spark, table, df.schema, _new_version(table))
+    shaped = _evolve(spark, table, df)
+    (
+        shaped.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*table.partition_cols)
+        .parquet(table_location(spark, table))
+    )
+    spark.sql(f"ALTER TABLE {_quote(table.name)} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {_quote(table.name)}")
