@@ -7,9 +7,10 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def normalize_zone_name(names: pd.Series) -> pd.Series:
     """Trim, collapse inner white space, Unicode NFC, lower case (vectorised per batch)."""
     return names.map(
