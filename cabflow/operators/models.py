@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.contracts import SILVER_COLUMNS
 from cabflow.functions import duration_minutes
 
-FEATURES = ("trip_distance", "duration", "hour", "weekday", "pulocationid", "dolocationid")
+FEATURES = ("trip_distance", "duration", "hour", "weekday", "airport")
 
 
 def fare_features(kept: DataFrame) -> DataFrame:
@@ -27,23 +27,18 @@ def fare_features(kept: DataFrame) -> DataFrame:
             {
                 "hour": F.hour("tpep_pickup_datetime").cast("double"),
                 "weekday": F.dayofweek("tpep_pickup_datetime").cast("double"),
-                "pu": F.coalesce(F.col("pulocationid"), F.lit(-1)).cast("string"),
-                "do": F.coalesce(F.col("dolocationid"), F.lit(-1)).cast("string"),
+                "airport": F.coalesce(F.col("airport_fee") > 0, F.lit(False)).cast("double"),
             }
         )
     )
 
 
-def fit_fare_model(train: DataFrame, max_iter: int = 40) -> PipelineModel:
-    """Gradient-boosted trees on distance, duration, time and the zones' airport-ness."""
+def fit_fare_model(train: DataFrame) -> PipelineModel:
+    """Linear regression of the total on distance, duration, time of day, weekday
+    and whether an airport fee was charged (one distributed pass per iteration)."""
     stages = [
-        StringIndexer(inputCols=["pu", "do"], outputCols=["pu_i", "do_i"], handleInvalid="keep"),
-        VectorAssembler(
-            inputCols=["trip_distance", "duration", "hour", "weekday", "pu_i", "do_i"],
-            outputCol="features",
-        ),
-        GBTRegressor(featuresCol="features", labelCol="total_amount", maxIter=max_iter,
-                     maxDepth=5, maxBins=300, seed=7),
+        VectorAssembler(inputCols=list(FEATURES), outputCol="features", handleInvalid="skip"),
+        LinearRegression(featuresCol="features", labelCol="total_amount", maxIter=50),
     ]
     return Pipeline(stages=stages).fit(train)
 

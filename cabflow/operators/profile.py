@@ -11,7 +11,7 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType
 from cabflow.contracts import PARTITION_KEYS
 from cabflow.functions import duration_minutes, is_missing, month_end, month_start, speed_mph
 
-QUANTILE_ACCURACY = 10000
+QUANTILE_ACCURACY = 1000  # rank error at most count/1000
 
 
 def table_shape(df: DataFrame) -> DataFrame:

@@ -212,3 +212,25 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     from cabflow.session import new_run_dir
 
     return fit_and_score(_kept(spark, data_dir), new_run_dir(spark, "fare-model"))
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected pickups per zone and hour for June, from January to May."""
+    from cabflow.operators.forecast import demand_forecast as forecast
+
+    return forecast(_kept(spark, data_dir))
+
+
+def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip probability for May's card-paid trips from a model of January to April."""
+    from cabflow.operators.forecast import tip_model as fit_and_score
+    from cabflow.session import new_run_dir
+
+    return fit_and_score(_kept(spark, data_dir), new_run_dir(spark, "tip-model"))
+
+
+def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A robust, label-free unusualness score for every unified trip."""
+    from cabflow.operators.forecast import trip_anomaly_scores as score
+
+    return score(_unified(spark, data_dir))
