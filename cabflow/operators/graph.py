@@ -9,15 +9,16 @@ steps are chained per job and the result is checkpointed to cut lineage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.operators.sizing import broadcast_if_small
 
 DAMPING = 0.85
-STEPS_PER_JOB = 20
+STEPS_PER_JOB = 25
 MAX_STEPS = 400
 TOLERANCE = 1e-11
+SINGLE_TASK_NODES = 100_000
 
 
 def flow_edges(kept: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -40,39 +41,56 @@ def zone_flow_rank(kept: DataFrame, zones: DataFrame, damping: float = DAMPING,
                    tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS) -> DataFrame:
     """PageRank of every zone; dangling zones spread their rank evenly.
 
-    A dangling zone gets one edge to a virtual sink, so a step is a single
-    join and aggregate over the previous ranks; the sink's total (the
-    dangling mass) is spread to every zone by a window over the N+1 rows.
+    The dangling mass travels through a virtual sink node: dangling zones
+    link to it with weight 1, and it links to every zone with weight 1/N.
+    The sink's own value is the dangling mass of the previous step (no
+    teleport, no damping), so the iteration has the same fixed point as
+    spreading the mass directly.  A step is then one join of the rank
+    vector with the static, broadcast edge list (reused by every step of a
+    job) and one aggregate; every zone also has a zero-weight self edge so
+    it always appears in the result.
     """
-    nodes = broadcast_if_small(zones.select(F.col("location_id").alias("id")).distinct())
+    nodes = zones.select(F.col("location_id").alias("id")).distinct().checkpoint()
     n = nodes.count()
-    edges = flow_edges(kept, zones)
-    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight"))
+    edges = flow_edges(kept, zones).checkpoint()
+    out_w = edges.groupBy("src").agg(F.sum("w").alias("out_weight")).checkpoint()
     linked = edges.join(out_w, "src").select(
         "src", "dst", (F.col("w") / F.col("out_weight")).alias("p")
     )
+    sink = F.lit(SINK).cast("bigint")
     dangling = nodes.join(out_w.select(F.col("src").alias("id")), "id", "left_anti").select(
-        F.col("id").alias("src"), F.lit(SINK).cast("bigint").alias("dst"), F.lit(1.0).alias("p")
+        F.col("id").alias("src"), sink.alias("dst"), F.lit(1.0).alias("p")
     )
-    targets = nodes.select(F.col("id").alias("dst"), F.lit(0.0).alias("p")).withColumn(
-        "src", F.lit(None).cast("bigint")
-    ).select("src", "dst", "p")
-    probs = linked.unionByName(dangling).unionByName(targets).checkpoint()
-    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    spread = nodes.select(sink.alias("src"), F.col("id").alias("dst"), F.lit(1.0 / n).alias("p"))
+    keep = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"))
+    keep_sink = nodes.limit(1).select(sink.alias("src"), sink.alias("dst"), F.lit(0.0).alias("p"))
+    probs = broadcast_if_small(
+        linked.unionByName(dangling).unionByName(spread).unionByName(keep).unionByName(keep_sink)
+        .checkpoint(),
+        max_rows=5_000_000,
+    )
+    initial_sink = nodes.join(out_w.select(F.col("src").alias("id")), "id", "left_anti").agg(
+        (F.count(F.lit(1)) / F.lit(float(n))).alias("rank")
+    ).select(sink.alias("id"), "rank")
+    ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).unionByName(initial_sink).checkpoint()
     teleport = (1.0 - damping) / n
-    everything = Window.partitionBy()
+    # A rank vector of at most SINGLE_TASK_NODES rows stays in one partition:
+    # the broadcast join keeps that partitioning, so the aggregate needs no
+    # exchange and a whole job of chained steps runs as a single stage.
+    single = n <= SINGLE_TASK_NODES
 
     def step(r: DataFrame) -> DataFrame:
+        if single:
+            r = r.coalesce(1)
         contrib = (
-            probs.join(F.broadcast(r.withColumnRenamed("id", "src")), "src", "left")
+            r.withColumnRenamed("id", "src").join(probs, "src")
             .groupBy(F.col("dst").alias("id"))
-            .agg(F.sum(F.coalesce(F.col("rank") * F.col("p"), F.lit(0.0))).alias("c"))
+            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
-        mass = F.sum(F.when(F.col("id") == SINK, F.col("c"))).over(everything)
-        return contrib.withColumn("d", mass).where(F.col("id") != SINK).select(
+        return contrib.select(
             "id",
-            (F.lit(teleport) + F.lit(damping) * (F.col("c") + F.coalesce("d", F.lit(0.0)) / n))
-            .alias("rank"),
+            F.when(F.col("id") == SINK, F.col("c"))
+            .otherwise(F.lit(teleport) + F.lit(damping) * F.col("c")).alias("rank"),
         )
 
     done = 0
@@ -90,4 +108,4 @@ def zone_flow_rank(kept: DataFrame, zones: DataFrame, damping: float = DAMPING,
         ranks = nxt
         if change is None or change < tolerance:
             break
-    return ranks.select(F.col("id").alias("location_id"), "rank")
+    return ranks.where(F.col("id") != SINK).select(F.col("id").alias("location_id"), "rank")

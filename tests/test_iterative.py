@@ -64,3 +64,57 @@ def test_zone_name_conflicts(spark):
     got = {r.location_id: (r.normalized_name, r.group_size) for r in zone_name_conflicts(zones).collect()}
     assert got == {1: ("mill heights", 2), 2: ("mill heights", 2),
                    3: ("café row", 2), 4: ("café row", 2)}
+
+
+def _kept_rows(folder):
+    from cabflow.plans.reference_sql import reference_sql
+    from tests.helpers import duckdb_over
+
+    sql = reference_sql("clean_trips").replace("SELECT * FROM clean", "SELECT * FROM kept")
+    return duckdb_over(folder).execute(sql).df()
+
+
+def test_outlier_trim_on_the_feed_matches_pandas(spark):
+    from cabflow.plans import reports
+    from tests.helpers import data_dir
+
+    folder = data_dir("sf0.01")
+    kept = _kept_rows(folder)
+    kept = kept[(kept.trip_distance > 0) & kept.trip_distance.notna()]
+    got = {(r.ano, r.mes): r for r in reports.iterative_outlier_trim(spark, folder).collect()}
+    for (ano, mes), grp in kept.groupby(["ano", "mes"]):
+        r = (grp.total_amount / grp.trip_distance).to_numpy()
+        while True:
+            m, s = r.mean(), r.std(ddof=1)
+            nxt = r[~(np.abs(r - m) > 3 * s)]
+            if len(nxt) == len(r):
+                break
+            r = nxt
+        row = got[(ano, mes)]
+        assert row.kept_trips == len(r) and row.removed_trips == len(grp) - len(r)
+        assert math.isclose(row.mean_ratio, r.mean(), rel_tol=1e-9)
+        assert math.isclose(row.stddev_ratio, r.std(ddof=1), rel_tol=1e-9)
+
+
+def test_zone_flow_rank_on_the_feed_matches_numpy(spark):
+    from cabflow.plans import reports
+    from tests.helpers import data_dir, duckdb_over
+
+    folder = data_dir("sf0.01")
+    kept = _kept_rows(folder)
+    ids = sorted(r[0] for r in duckdb_over(folder).execute("SELECT location_id FROM taxi_zones").fetchall())
+    index = {z: i for i, z in enumerate(ids)}
+    n = len(ids)
+    w = np.zeros((n, n))
+    for u, v in zip(kept.pulocationid, kept.dolocationid):
+        if u in index and v in index:
+            w[index[u], index[v]] += 1
+    out = w.sum(axis=1)
+    trans = np.divide(w, out[:, None], out=np.zeros_like(w), where=out[:, None] > 0)
+    rank = np.full(n, 1 / n)
+    for _ in range(3000):
+        rank = 0.15 / n + 0.85 * (rank @ trans + rank[out == 0].sum() / n)
+    got = {r.location_id: r.rank for r in reports.zone_flow_rank(spark, folder).collect()}
+    assert len(got) == n
+    for z, i in index.items():
+        assert math.isclose(got[z], rank[i], rel_tol=1e-7)
