@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -85,9 +85,11 @@ def tip_model(
         VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
     ])
-    model = pipeline.fit(rows.where(F.col("mes").isin(list(train_months))))
-    model.write().overwrite().save(model_path)
-    scored = model.transform(rows.where(F.col("mes") == score_month))
+    fitted = pipeline.fit(rows.where(F.col("mes").isin(list(train_months))))
+    fitted.write().overwrite().save(model_path)
+    # Score with the saved model: it carries no training summary, so its
+    # closures never reference the session that trained it.
+    scored = PipelineModel.load(model_path).transform(rows.where(F.col("mes") == score_month))
     return scored.select(
         "landing_id", "ano", "mes", "tpep_pickup_datetime", "pulocationid", "payment_type",
         "tip_amount", vector_to_array("probability")[1].alias("tip_probability"),
