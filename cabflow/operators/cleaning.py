@@ -57,6 +57,26 @@ def passes_clean_rule() -> Column:
     return is_complete() & is_occupied() & is_non_negative() & is_time_ordered()
 
 
+def drop_incomplete(df: DataFrame, required: Mapping[str, DataType] = SILVER_BUSINESS) -> DataFrame:
+    """Drop rows with NULL, or NaN in a float column, in any required column."""
+    return df.where(_complete(required))
+
+
+def keep_occupied(df: DataFrame) -> DataFrame:
+    """Keep ``passenger_count > 0``; there is no upper bound."""
+    return df.where(is_occupied())
+
+
+def keep_non_negative(df: DataFrame) -> DataFrame:
+    """Keep ``total_amount >= 0``, so free trips stay."""
+    return df.where(is_non_negative())
+
+
+def keep_time_ordered(df: DataFrame) -> DataFrame:
+    """Keep dropoff strictly after pickup, so zero-length trips go."""
+    return df.where(is_time_ordered())
+
+
 def keep_clean(df: DataFrame) -> DataFrame:
     """Rows passing the silver rule, with all their columns ("kept trips")."""
     return df.where(passes_clean_rule())

@@ -28,3 +28,14 @@ def scan_optional(spark: SparkSession, path: str) -> DataFrame | None:
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table of a data folder lives (``<dir>/<name>.parquet``)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def period_path(root: str, dataset: str, partition: dict[str, str]) -> str:
+    """``<root>/<dataset>/ano=YYYY/mes=MM``: where a month's landed file lives."""
+    parts = "/".join(f"{k}={v}" for k, v in partition.items())
+    return f"{root.rstrip('/')}/{dataset}/{parts}"
+
+
+def scan_period(spark: SparkSession, root: str, dataset: str, partition: dict[str, str]) -> DataFrame | None:
+    """The landed input of one dataset and month, None when nothing landed."""
+    return scan_optional(spark, period_path(root, dataset, partition))

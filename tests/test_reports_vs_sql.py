@@ -2,13 +2,14 @@
 
 import pytest
 
-from cabflow.plans import pipeline, reports
+from cabflow.plans import operator_queries, pipeline, reports
 from cabflow.plans.reference_sql import reference_sql, reports_with_sql
 
 from tests.helpers import assert_rows_equal, data_dir, duckdb_over
 
 JOB_NAMES = [n for n in reports_with_sql() if hasattr(pipeline, n)]
 REPORT_NAMES = [n for n in reports_with_sql() if hasattr(reports, n)]
+OPERATOR_NAMES = [n for n in reports_with_sql() if hasattr(operator_queries, n)]
 
 
 def _check(spark, folder, fn, name):
@@ -27,5 +28,10 @@ def test_job_matches_reference_sql(spark, name):
     _check(spark, data_dir("sf0.001"), getattr(pipeline, name), name)
 
 
+@pytest.mark.parametrize("name", OPERATOR_NAMES)
+def test_operator_matches_reference_sql(spark, name):
+    _check(spark, data_dir("odd"), getattr(operator_queries, name), name)
+
+
 def test_every_reference_statement_has_a_query():
-    assert set(JOB_NAMES) | set(REPORT_NAMES) == set(reports_with_sql())
+    assert set(JOB_NAMES) | set(REPORT_NAMES) | set(OPERATOR_NAMES) == set(reports_with_sql())
