@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -37,66 +39,77 @@ def null_profile_by_month(df: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -
     return wide.unpivot(list(keys), [f.name for f in fields], "column_name", "missing")
 
 
-def _quartiles(name: str, is_float: bool):
-    """Approximate quartiles; NaN sorts above every number, as in the mean and max."""
-    c = F.col(name).cast("double")
-    if not is_float:
-        return F.percentile_approx(c, [0.25, 0.5, 0.75], QUANTILE_ACCURACY), None
-    inf = F.lit(float("inf"))
-    sketch = F.percentile_approx(
-        F.when(F.isnan(c), inf).otherwise(c), [0.25, 0.5, 0.75], QUANTILE_ACCURACY
-    )
-    return sketch, (F.count_if(F.isnan(c)) > 0) & (F.count_if(c == inf) == 0)
+# Rows read to pick each column's centring constant; they only set where the
+# moments are measured from, never which rows are counted.
+CENTRE_ROWS = 64
+
+
+def _centres(df: DataFrame, names: list[str]) -> dict[str, float]:
+    """A finite value of each column, near its data, to centre the moments on.
+
+    Variance does not depend on location, but doubles near 4e15 (ids) hold
+    a mean only to 0.5; measuring from a nearby value keeps the deviations
+    exact.  ``take`` reads partitions one at a time and stops early.
+    """
+    rows = df.select(*[F.col(c).cast("double").alias(c) for c in names]).take(CENTRE_ROWS)
+    centres = {}
+    for c in names:
+        finite = [r[c] for r in rows if r[c] is not None and math.isfinite(r[c])]
+        centres[c] = finite[0] if finite else 0.0
+    return centres
 
 
 def summary_stats(df: DataFrame) -> DataFrame:
     """count, mean, sample stddev, min, approximate quartiles and max per numeric column.
 
-    All columns are described by one aggregate (one scan); the one-row
-    result is exploded to one row per column.
+    Each row is unpivoted into (column_name, value) pairs and grouped by
+    column name (values centred on a nearby constant): a handful of aggregate functions over one scan instead of
+    eight per column, and partial aggregation leaves one row per column and
+    task before the shuffle.  NaN sorts above every number: it makes the
+    mean, deviation and max NaN, and the quartile sketch sees it as +inf
+    (mapped back to NaN when the column holds no real +inf).
     """
     numeric = [
-        f for f in df.schema.fields
+        f.name for f in df.schema.fields
         if isinstance(f.dataType, (LongType, IntegerType, DoubleType, FloatType))
     ]
-    aggs, specs = [], []
-    for i, f in enumerate(numeric):
-        is_float = isinstance(f.dataType, (DoubleType, FloatType))
-        c = F.col(f.name).cast("double")
-        sketch, nan_top = _quartiles(f.name, is_float)
-        aggs += [
-            F.count(c).alias(f"c{i}"),
-            F.avg(c).alias(f"m{i}"),
-            F.stddev_samp(c).alias(f"s{i}"),
-            F.min(c).alias(f"lo{i}"),
-            F.max(c).alias(f"hi{i}"),
-            sketch.alias(f"q{i}"),
-            (nan_top if nan_top is not None else F.lit(False)).alias(f"n{i}"),
-        ]
-        specs.append((i, f.name))
-    wide = df.agg(*aggs)
-
-    def quart(i: int, k: int):
-        q = F.col(f"q{i}")[k]
-        return F.when(F.col(f"n{i}") & (q == F.lit(float("inf"))), F.lit(float("nan"))).otherwise(q)
-
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("column_name"),
-                F.col(f"c{i}").alias("count"),
-                F.col(f"m{i}").alias("mean"),
-                F.col(f"s{i}").alias("stddev"),
-                F.col(f"lo{i}").alias("min"),
-                quart(i, 0).alias("q25"),
-                quart(i, 1).alias("q50"),
-                quart(i, 2).alias("q75"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, name in specs
-        ]
+    shifts = _centres(df, numeric)
+    pairs = df.select(
+        F.inline(
+            F.array(*[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(c).cast("double").alias("v"),
+                    F.lit(shifts[c]).alias("shift"),
+                )
+                for c in numeric
+            ])
+        )
+    )
+    v = F.col("v")
+    centred = v - F.col("shift")
+    inf = F.lit(float("inf"))
+    stats = pairs.groupBy("column_name").agg(
+        F.count(v).alias("count"),
+        (F.avg(centred) + F.max("shift")).alias("mean"),
+        F.stddev_samp(centred).alias("stddev"),
+        F.min(v).alias("min"),
+        F.max(v).alias("max"),
+        F.percentile_approx(F.when(F.isnan(v), inf).otherwise(v), [0.25, 0.5, 0.75],
+                            QUANTILE_ACCURACY).alias("_q"),
+        F.count_if(F.isnan(v)).alias("_nan"),
+        F.count_if(v == inf).alias("_inf"),
+    )
+    nan_top = (F.col("_nan") > 0) & (F.col("_inf") == 0)
+
+    def quart(k: int):
+        q = F.col("_q")[k]
+        return F.when(nan_top & (q == inf), F.lit(float("nan"))).otherwise(q)
+
+    return stats.select(
+        "column_name", "count", "mean", "stddev", "min",
+        quart(0).alias("q25"), quart(1).alias("q50"), quart(2).alias("q75"), "max",
     )
-    return wide.select(F.inline(rows))
 
 
 def time_bounds(df: DataFrame, ts: str = "tpep_pickup_datetime") -> DataFrame:
