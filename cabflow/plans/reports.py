@@ -8,7 +8,6 @@ the unified current trips, so its work grows with the deliveries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabflow.operators import cleaning, marts, profile, quality
 from cabflow.session import pin_utc

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from cabflow.contracts import silver_schema
 from cabflow.operators import cleaning, marts, quality
