@@ -7,9 +7,18 @@ from cabflow.plans.reference_sql import reference_sql, reports_with_sql
 
 from tests.helpers import assert_rows_equal, data_dir, duckdb_over
 
-JOB_NAMES = [n for n in reports_with_sql() if hasattr(pipeline, n)]
-REPORT_NAMES = [n for n in reports_with_sql() if hasattr(reports, n)]
-OPERATOR_NAMES = [n for n in reports_with_sql() if hasattr(operator_queries, n)]
+
+
+def _defined_in(module):
+    return [
+        n for n in reports_with_sql()
+        if getattr(getattr(module, n, None), "__module__", None) == module.__name__
+    ]
+
+
+JOB_NAMES = _defined_in(pipeline)
+REPORT_NAMES = _defined_in(reports)
+OPERATOR_NAMES = _defined_in(operator_queries)
 
 
 def _check(spark, folder, fn, name):
@@ -34,4 +43,5 @@ def test_operator_matches_reference_sql(spark, name):
 
 
 def test_every_reference_statement_has_a_query():
-    assert set(JOB_NAMES) | set(REPORT_NAMES) | set(OPERATOR_NAMES) == set(reports_with_sql())
+    names = JOB_NAMES + REPORT_NAMES + OPERATOR_NAMES
+    assert sorted(names) == sorted(reports_with_sql())
