@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cabflow.operators.sizing import broadcast_if_small
 
 DAMPING = 0.85
-STEPS_PER_JOB = 25
+STEPS_PER_JOB = 8  # planning time grows faster than linearly with chain depth
 MAX_STEPS = 400
 TOLERANCE = 1e-11
 SINGLE_TASK_NODES = 100_000
