@@ -86,7 +86,15 @@ def load_bronze_month(spark: SparkSession, data_dir: str, landing_id: int | None
     order, then that landing; return its bronze month afterwards."""
     feed = open_feed(spark, data_dir)
     delivered = feed.delivered()
-    target = next((l for l in delivered if l.landing_id == landing_id), delivered[-1])
+    if not delivered:
+        raise ValueError("the manifest has no delivered landing")
+    if landing_id is None:
+        target = delivered[-1]
+    else:
+        matches = [l for l in delivered if l.landing_id == landing_id]
+        if not matches:
+            raise ValueError(f"landing {landing_id} is not a delivered landing")
+        target = matches[0]
     lake = Lake.fresh(spark, "bronze-month")
     before = delivered[: delivered.index(target)]
     _load_bronze_in_order(spark, lake, feed, [*before, target])
