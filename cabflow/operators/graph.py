@@ -63,7 +63,9 @@ def zone_flow_rank(kept: DataFrame, zones: DataFrame, damping: float = DAMPING,
     )
     spread = nodes.select(sink.alias("src"), F.col("id").alias("dst"), F.lit(1.0 / n).alias("p"))
     keep = nodes.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(0.0).alias("p"))
-    keep_sink = nodes.limit(1).select(sink.alias("src"), sink.alias("dst"), F.lit(0.0).alias("p"))
+    keep_sink = kept.sparkSession.range(1).select(
+        sink.alias("src"), sink.alias("dst"), F.lit(0.0).alias("p")
+    )
     probs = broadcast_if_small(
         linked.unionByName(dangling).unionByName(spread).unionByName(keep).unionByName(keep_sink)
         .checkpoint(),
