@@ -74,3 +74,19 @@ def test_full_replace_swaps_all_rows_and_failure_keeps_them(spark, table):
     with pytest.raises(Exception):
         overwrite_table(spark, bad, whole)  # 'x' cannot be cast to bigint under ANSI
     assert _rows(spark, whole) == [(5, "2023", "03"), (6, "2023", "04")]
+
+
+def test_missing_raw_path_is_skipped_and_corrupt_file_raises(spark, tmp_path):
+    from cabflow.plans.jobs import load_bronze
+    from cabflow.sources.files import scan_optional, scan_period
+
+    assert scan_optional(spark, str(tmp_path / "never-landed")) is None
+    assert scan_period(spark, str(tmp_path), "yellow", {"ano": "2023", "mes": "01"}) is None
+    lake = Lake.fresh(spark, "test-raw")
+    result = load_bronze(spark, None, lake.bronze("yellow"), JAN, "yellow")
+    assert result.status == "skipped" and not spark.catalog.tableExists(lake.bronze("yellow").name)
+    bad = tmp_path / "corrupt" / "part-0.parquet"
+    bad.parent.mkdir()
+    bad.write_bytes(b"not a parquet file at all")  # made up for the test: a damaged landed file
+    with pytest.raises(Exception):
+        scan_optional(spark, str(bad.parent)).count()
