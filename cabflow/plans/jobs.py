@@ -10,6 +10,7 @@ refresh records them in the lake's stage-run log.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -171,11 +172,32 @@ def refresh_period(
             for s in stages
         ]
     else:
-        results = [run_stage(spark, lake, dataset, s, landing, sources, at) for s in stages]
+        results = []
+        for layer in _layers(stages):
+            if len(layer) == 1:
+                results.append(run_stage(spark, lake, dataset, layer[0], landing, sources, at))
+                continue
+            # Marts of one month read the same silver partition and write
+            # different tables, so their Spark jobs run side by side.
+            with ThreadPoolExecutor(max_workers=len(layer)) as pool:
+                futures = [pool.submit(run_stage, spark, lake, dataset, s, landing, sources, at)
+                           for s in layer]
+                results += [f.result() for f in futures]
     record_runs(spark, lake, results)
     return results
 
 
+def _layers(stages: Sequence[str]) -> list[list[str]]:
+    """Stages grouped into layers that must run in order; golds form one layer."""
+    groups: list[list[str]] = []
+    for s in stages:
+        if s.startswith("gold_") and groups and groups[-1][0].startswith("gold_"):
+            groups[-1].append(s)
+        else:
+            groups.append([s])
+    return groups
+
+
 LOG_SCHEMA = (
     "dataset string, stage string, ano string, mes string, landing_id bigint, "
     "started_at timestamp, ended_at timestamp, status string, rows bigint, message string"
