@@ -103,9 +103,11 @@ def trip_anomaly_scores(df: DataFrame, keys: Sequence[str] = PARTITION_KEYS) ->
 
     Four measures (log distance, log duration, log charge per mile and the
     gap between total and its parts) are standardised robustly per file
-    month with the median and the median absolute deviation; the score is
-    the largest absolute robust z.  Medians come from map-side sketches, so
-    a month's statistics are a single small row joined back by broadcast.
+    month: centred on the median and scaled by the interquartile range
+    (IQR / 1.349 estimates the standard deviation of a normal core).  The
+    score is the largest absolute robust z.  One pass builds the per-month
+    quartile sketches (merged map-side, one small row per month), which are
+    broadcast into the scoring pass.
     """
     minutes = duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
     d, t = F.col("trip_distance"), F.col("total_amount")
@@ -115,20 +117,19 @@ def trip_anomaly_scores(df: DataFrame, keys: Sequence[str] = PARTITION_KEYS) ->
         "log_fare_per_mile": F.log1p(F.when((d > 0) & (t >= 0), t / d)),
         "parts_gap": t - parts_sum(),
     })
-    clean = {m: F.when(~F.isnan(m), F.col(m)) for m in SCORED}
-    measures = measures.withColumns(clean)
-    medians = measures.groupBy(*keys).agg(
-        *[F.percentile_approx(m, 0.5, 1000).alias(f"{m}_med") for m in SCORED]
+    measures = measures.withColumns({m: F.when(~F.isnan(m), F.col(m)) for m in SCORED})
+    sketches = measures.groupBy(*keys).agg(
+        *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in SCORED]
     )
-    with_med = measures.join(F.broadcast(medians), list(keys))
-    mads = with_med.groupBy(*keys).agg(
-        *[F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}_med")), 0.5, 1000).alias(f"{m}_mad")
-          for m in SCORED]
+    stats = sketches.select(
+        *keys,
+        *[F.col(f"{m}_q")[1].alias(f"{m}_med") for m in SCORED],
+        *[((F.col(f"{m}_q")[2] - F.col(f"{m}_q")[0]) / F.lit(1.349)).alias(f"{m}_scale")
+          for m in SCORED],
     )
-    stats = medians.join(mads, list(keys))
     scored = measures.join(F.broadcast(stats), list(keys))
     zs = [
-        F.abs(F.col(m) - F.col(f"{m}_med")) / F.greatest(F.lit(1.4826) * F.col(f"{m}_mad"), F.lit(1e-6))
+        F.abs(F.col(m) - F.col(f"{m}_med")) / F.greatest(F.col(f"{m}_scale"), F.lit(1e-6))
         for m in SCORED
     ]
     return scored.select(
