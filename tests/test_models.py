@@ -50,3 +50,32 @@ def test_anomaly_scores_rank_flagged_trips_high(spark):
     typical = scores.agg(F.percentile_approx("anomaly_score", 0.5)).first()[0]
     assert far is None or far > 3 * typical
     assert not math.isnan(typical)
+
+
+def test_demand_forecast_holds_out_may(spark):
+    from cabflow.operators.forecast import demand_forecast
+
+    folder = data_dir("sf0.01")
+    kept = keep_clean(unified_trips(spark, folder))
+    fc = demand_forecast(kept, "2023-01-01 00:00:00", "2023-05-01 00:00:00", "2023-06-01 00:00:00")
+    p = F.col("tpep_pickup_datetime")
+    actual = (
+        kept.where((p >= F.lit("2023-05-01").cast("timestamp")) & (p < F.lit("2023-06-01").cast("timestamp"))
+                   & F.col("pulocationid").isNotNull())
+        .groupBy("pulocationid", F.date_trunc("hour", p).alias("forecast_hour")).count()
+    )
+    joined = fc.join(actual, ["pulocationid", "forecast_hour"], "full").fillna(0.0, ["expected_trips"]).fillna(0, ["count"])
+    row = joined.agg(
+        F.sqrt(F.avg((F.col("expected_trips") - F.col("count")) ** 2)).alias("rmse"),
+        F.sqrt(F.avg(F.col("count") ** 2)).alias("zero_rmse"),
+    ).first()
+    assert row.rmse < row.zero_rmse  # better than forecasting no trips at all
+    per_zone = joined.groupBy("pulocationid").agg(
+        F.sum("expected_trips").alias("e"), F.sum("count").alias("a"))
+    assert per_zone.agg(F.corr("e", "a")).first()[0] > 0.9  # busy zones are forecast as busy
+
+
+def test_tip_model_is_calibrated_on_may(spark):
+    rows = reports.tip_model(spark, data_dir("sf0.01"))
+    row = rows.agg(F.avg("tip_probability").alias("p"), F.avg((F.col("tip_amount") > 0).cast("double")).alias("rate")).first()
+    assert abs(row.p - row.rate) <= 0.05
