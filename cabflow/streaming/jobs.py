@@ -15,9 +15,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, FloatType, StructType
+from pyspark.sql.types import DoubleType, FloatType, StructType, TimestampType
 
-from cabflow.contracts import UNIFIED_COLUMNS, unified_schema
+from cabflow.contracts import PARTITION_KEYS, UNIFIED_COLUMNS, unified_schema
 from cabflow.operators import cleaning, marts, quality
 from cabflow.operators.schema import INGESTION_COLUMN, cast_known, lowercase_columns
 from cabflow.sources.tables import LayerTable, overwrite_table, replace_present_partitions
@@ -64,11 +64,27 @@ def land_trips(
         stamped.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
+        .partitionBy(*PARTITION_KEYS)
         .trigger(**trigger)
         .start(history_path)
     )
 
 
+def history_schema() -> StructType:
+    """Columns of the raw history table: the unified contract plus the load time."""
+    return unified_schema().add(INGESTION_COLUMN, TimestampType())
+
+
+def read_history(spark: SparkSession, history_path: str) -> DataFrame:
+    """The committed rows of the raw history table.
+
+    The declared schema keeps the month labels as strings; reading goes
+    through the sink's commit log, so files of unfinished batches are never
+    seen, and month filters prune folders.
+    """
+    return spark.read.schema(history_schema()).parquet(history_path).select(*history_schema().names)
+
+
 def _publish_partitioned(table: LayerTable):
     def publish(batch: DataFrame, batch_id: int) -> None:
         replace_present_partitions(batch.sparkSession, batch, table)
