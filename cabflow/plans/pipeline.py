@@ -21,7 +21,7 @@ from cabflow.contracts import (
 )
 from cabflow.operators import cleaning, marts, runs
 from cabflow.operators.schema import INGESTION_COLUMN, lowercase_columns
-from cabflow.plans.jobs import layer_counts, refresh_period, replay_landings, run_stage
+from cabflow.plans.jobs import layer_counts, load_bronze, refresh_period, replay_landings, run_stage
 from cabflow.plans.lake import BRONZE, SILVER, Lake, gold_stage
 from cabflow.plans.registry import YELLOW, Dataset
 from cabflow.session import pin_utc
@@ -40,6 +40,7 @@ from cabflow.sources.trips import (
     MANIFEST_TABLE,
     STAGE_RUNS_TABLE,
     raw_trip_paths,
+    unified_trips,
 )
 
 BRONZE_ORDER = (*UNIFIED_COLUMNS, INGESTION_COLUMN)
@@ -201,8 +202,6 @@ def _current_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_bronze_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace every bronze row in one write with all current deliveries."""
-    from cabflow.plans.jobs import load_bronze
-
     feed = open_feed(spark, data_dir)
     lake = Lake.fresh(spark, "bronze-full")
     _load_bronze_in_order(spark, lake, feed, feed.delivered()[:1])
@@ -213,8 +212,6 @@ def load_bronze_full_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean rows to silver and rejected rows, with reasons, to quarantine."""
-    from cabflow.sources.trips import unified_trips
-
     pin_utc(spark)
     lake = Lake.fresh(spark, "quarantine")
     kept, rejected = cleaning.split_rejected(unified_trips(spark, data_dir))

@@ -9,8 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabflow.operators import cleaning, marts, profile, quality
-from cabflow.session import pin_utc
+from cabflow.operators import (
+    cleaning,
+    forecast,
+    graph,
+    marts,
+    models,
+    outliers,
+    profile,
+    quality,
+    schema,
+    zones,
+)
+from cabflow.session import new_run_dir, pin_utc, shared_dir
 from cabflow.sources.files import scan_parquet, table_path
 from cabflow.sources.trips import RAW_TRIP_TABLES, ZONES_TABLE, unified_trips
 
@@ -174,62 +185,42 @@ check_payment_type = _check("payment_type")
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each raw trip table's columns against the 19-column trip contract."""
-    from cabflow.operators.schema import schema_drift_report as report
-
     schemas = {t: scan_parquet(spark, table_path(data_dir, t)).schema for t in RAW_TRIP_TABLES}
-    return report(spark, schemas)
+    return schema.schema_drift_report(spark, schemas)
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of the zones in the graph of kept trips."""
-    from cabflow.operators.graph import zone_flow_rank as rank
-    from cabflow.session import shared_dir
-
     shared_dir(spark)
-    return rank(_kept(spark, data_dir), _zones(spark, data_dir))
+    return graph.zone_flow_rank(_kept(spark, data_dir), _zones(spark, data_dir))
 
 
 def iterative_outlier_trim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month, three-sigma trimming of the charge per mile until stable."""
-    from cabflow.operators.outliers import iterative_outlier_trim as trim
-    from cabflow.session import shared_dir
-
     shared_dir(spark)
-    return trim(_kept(spark, data_dir))
+    return outliers.iterative_outlier_trim(_kept(spark, data_dir))
 
 
 def zone_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zone names that collide after normalisation."""
-    from cabflow.operators.zones import zone_name_conflicts as conflicts
-
-    return conflicts(_zones(spark, data_dir))
+    return zones.zone_name_conflicts(_zones(spark, data_dir))
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fare estimates for May from a model trained on January to April."""
-    from cabflow.operators.models import fare_model as fit_and_score
-    from cabflow.session import new_run_dir
-
-    return fit_and_score(_kept(spark, data_dir), new_run_dir(spark, "fare-model"))
+    return models.fare_model(_kept(spark, data_dir), new_run_dir(spark, "fare-model"))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected pickups per zone and hour for June, from January to May."""
-    from cabflow.operators.forecast import demand_forecast as forecast
-
-    return forecast(_kept(spark, data_dir))
+    return forecast.demand_forecast(_kept(spark, data_dir))
 
 
 def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip probability for May's card-paid trips from a model of January to April."""
-    from cabflow.operators.forecast import tip_model as fit_and_score
-    from cabflow.session import new_run_dir
-
-    return fit_and_score(_kept(spark, data_dir), new_run_dir(spark, "tip-model"))
+    return forecast.tip_model(_kept(spark, data_dir), new_run_dir(spark, "tip-model"))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """A robust, label-free unusualness score for every unified trip."""
-    from cabflow.operators.forecast import trip_anomaly_scores as score
-
-    return score(_unified(spark, data_dir))
+    return forecast.trip_anomaly_scores(_unified(spark, data_dir))
