@@ -104,3 +104,16 @@ def test_hourly_gold_sums_to_monthly_gold(spark):
 def test_two_datasets_sharing_a_mart_do_not_collide(spark):
     lake = Lake.fresh(spark, "test-names")
     assert lake.gold("yellow", "monthly_revenue").name != lake.gold("green", "monthly_revenue").name
+
+
+def test_replay_logs_every_stage_of_every_landing(spark, feed):
+    lake = pipeline.replay_lake(spark, data_dir("sf0.001"), "test-log")
+    log = scan_table(spark, lake.stage_log())
+    counts = {r.status: r["count"] for r in log.groupBy("status").count().collect()}
+    missing = sum(1 for l in feed.landings if l.status == "missing")
+    delivered = len(feed.delivered())
+    stages = len(jobs.stages_of(YELLOW))
+    assert counts.get("skipped", 0) == stages * missing
+    assert counts.get("success", 0) == stages * delivered
+    written = log.where(F.col("status") == "success").where(F.col("stage") == "bronze")
+    assert written.where(F.col("rows") > 0).count() == delivered
