@@ -117,3 +117,14 @@ def test_replay_logs_every_stage_of_every_landing(spark, feed):
     assert counts.get("success", 0) == stages * delivered
     written = log.where(F.col("status") == "success").where(F.col("stage") == "bronze")
     assert written.where(F.col("rows") > 0).count() == delivered
+
+
+def test_full_replace_holds_only_the_new_rows_with_one_load_time(spark):
+    from cabflow.sources.trips import unified_trips
+
+    folder = data_dir("sf0.001")
+    out = pipeline.load_bronze_full_replace(spark, folder)
+    assert out.count() == unified_trips(spark, folder).count()
+    assert out.select("_ingestion_timestamp").distinct().count() == 1
+    current = {r.landing_id for r in unified_trips(spark, folder).select("landing_id").distinct().collect()}
+    assert {r.landing_id for r in out.select("landing_id").distinct().collect()} == current
