@@ -128,3 +128,14 @@ def test_full_replace_holds_only_the_new_rows_with_one_load_time(spark):
     assert out.select("_ingestion_timestamp").distinct().count() == 1
     current = {r.landing_id for r in unified_trips(spark, folder).select("landing_id").distinct().collect()}
     assert {r.landing_id for r in out.select("landing_id").distinct().collect()} == current
+
+
+def test_hourly_question_reads_only_its_month(spark):
+    from cabflow.operators import marts
+
+    lake = pipeline.replay_lake(spark, data_dir("sf0.001"), "test-o2")
+    answer = marts.average_passengers_by_hour(spark.table(lake.gold("yellow", "hourly_passengers").name), "2023", "05")
+    files = answer.inputFiles()
+    assert files and all("mes=05" in f for f in files)
+    plan = answer._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "PythonUDF" not in plan
