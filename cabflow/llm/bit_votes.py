@@ -1,0 +1,58 @@
+"""64-bit similarity fingerprints by majority vote, in built-in Spark functions only.
+
+Every hash of a document votes on all 64 bits; a bit of the fingerprint is set
+when it is set in over half of the vote.  The votes are 64 sums that Spark
+merges inside each task, so one row per document is shuffled, however long
+the document is.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+BITS = 64
+
+
+def majority_fingerprints(df: DataFrame, keep: list[str], hashes: dict[str, Column]) -> DataFrame:
+    """One fingerprint per row of ``df`` and entry of ``hashes`` (name -> array<bigint>).
+
+    ``keep`` names the columns to return beside them.  Rows are told apart by
+    their position, so repeated rows and null keys each keep their own result.
+    An empty or null array gives fingerprint 0.
+    """
+    names = list(hashes)
+    lists = F.array(*[F.coalesce(hashes[n], F.array().cast("array<bigint>")) for n in names])
+    votes = (
+        df.select(*keep, F.monotonically_increasing_id().alias("_row"), lists.alias("_lists"))
+        .select(*keep, "_row", F.posexplode("_lists").alias("_which", "_hashes"))
+        .select(*keep, "_row", "_which", F.explode_outer("_hashes").alias("_h"))
+        .groupBy("_row", "_which")
+        .agg(
+            *[F.first(c).alias(c) for c in keep],
+            F.count("_h").alias("_n"),
+            *[F.sum(F.shiftright("_h", i).bitwiseAND(F.lit(1))).alias(f"_b{i}") for i in range(BITS)],
+        )
+    )
+    set_bits = [
+        F.when(F.col(f"_b{i}") * 2 > F.col("_n"), F.lit(1 << i if i < 63 else -(1 << 63))).otherwise(F.lit(0))
+        for i in range(BITS)
+    ]
+    prints = votes.select(*keep, "_row", "_which", reduce(lambda a, b: a.bitwiseOR(b), set_bits).alias("_print"))
+    if len(names) == 1:
+        return prints.select(*keep, F.col("_print").alias(names[0]))
+    return prints.groupBy("_row").agg(
+        *[F.first(c).alias(c) for c in keep],
+        *[F.max(F.when(F.col("_which") == i, F.col("_print"))).alias(n) for i, n in enumerate(names)],
+    ).drop("_row")
+
+
+def as_hex(fingerprint: Column) -> Column:
+    """16 lowercase hex digits."""
+    return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
+
+
+def differing_bits(a: Column, b: Column) -> Column:
+    return F.bit_count(a.bitwiseXOR(b))
