@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabflow.llm.bit_votes import as_hex
+from cabflow.llm.fingerprints import as_hex
 from cabflow.llm.components import connected_components
 from cabflow.llm.text import read_documents
 from cabflow.session import shared_dir
