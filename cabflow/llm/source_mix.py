@@ -16,7 +16,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabflow.llm.text import WORD_PATTERN, read_documents
+from cabflow.llm.text import WORD_PATTERN, read_documents, words
 from cabflow.session import shared_dir
 
 WEIGHTS = (5, 2, 1)
@@ -126,8 +126,8 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     share one and a half times the words of the corpus, none more than twice its own.
     """
     shared_dir(docs.sparkSession)
-    words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("bigint")
-    sized = docs.select("doc_id", words.alias("size"), "source", _row_key().alias("row_key")).checkpoint()
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD_PATTERN)).cast("bigint")
+    sized = docs.select("doc_id", size.alias("size"), "source", _row_key().alias("row_key")).checkpoint()
     sizes = {r[0]: r[1] for r in sized.groupBy("source").agg(F.sum("size")).collect()}
     ordered = sorted(sizes, key=lambda s: (s is None, s or ""))
     weights = {s: WEIGHTS[i % len(WEIGHTS)] for i, s in enumerate(ordered)}
@@ -152,7 +152,7 @@ def mixture_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus in the columns of ``docs``: a row per use of a document.
 
-    The text of a partial use ends after the words that are taken.
+    The text of a partial use is the words that are taken, joined by single spaces.
     """
     taken = mix_documents(docs).groupBy(F.col("doc_id").alias("_id"), "row_key").agg(
         F.max("size").alias("size"), F.max("taken").alias("taken")).where("taken > 0")
@@ -160,8 +160,7 @@ def apply_mix(docs: DataFrame) -> DataFrame:
     used = docs.withColumn("_key", _row_key()).join(
         taken.select("_id", "row_key", "size", F.explode(uses).alias("_words")),
         (F.col("_key") == F.col("row_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    first_words = F.concat(F.lit(r"^(?:[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++){"), F.col("_words").cast("string"), F.lit("}"))
-    start = F.call_function("regexp_extract", F.col("text"), first_words, F.lit(0))
+    start = F.array_join(F.slice(words(F.col("text")), F.lit(1), F.col("_words").cast("int")), " ")
     text = F.when(F.col("_words") < F.col("size"), start).otherwise(F.col("text"))
     return used.withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
