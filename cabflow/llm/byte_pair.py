@@ -84,8 +84,12 @@ class WordVocabulary:
     def _word(self, word: str) -> tuple[bytes, str]:
         found = self._known.get(word)
         if found is None:
-            strings = [s for piece in self._piece.findall(word) for s in self.merge(piece)]
-            found = np.array([self.ids[s] for s in strings], "<u4").tobytes(), " ".join(strings)
+            if word.endswith((".", ",")) and word[-2:-1].isalpha():  # the mark is a piece of its own
+                (ids, strings), (mark, shown) = self._word(word[:-1]), self._word(word[-1])
+                found = ids + mark, f"{strings} {shown}"
+            else:
+                merged = [s for piece in self._piece.findall(word) for s in self.merge(piece)]
+                found = np.array([self.ids[s] for s in merged], "<u4").tobytes(), " ".join(merged)
             if len(word) <= CACHED_CHARS:
                 if len(self._known) >= CACHED_WORDS:
                     self._known.clear()

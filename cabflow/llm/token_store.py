@@ -11,7 +11,6 @@ folder that the whole cluster can reach.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -29,41 +28,19 @@ from cabflow.session import new_run_dir
 #: Bytes of text that one task encodes, and ids that a block holds at least, unless it is a task's last.
 TASK_BYTES, BLOCK_IDS = 24 << 20, 1 << 20
 BUCKET_KEYS = 20_000
-CACHED_PIECES, CACHED_CHARS = 600_000, 48
-_SPACE = r"[^\S\x1c-\x1f]"
-_PIECE = re.compile(rf" ?[\S\x1c-\x1f]+|{_SPACE}+(?![\S\x1c-\x1f])|{_SPACE}+")
 
+_tokenizers: dict[int, Tokenizer] = {}
 
-class PieceEncoder:
-    """Encodes texts with a byte-level tokenizer, asking it once for each new piece of text.
 
-    Byte-level tokenizers never merge across white space, which joins the word after
-    it only as a single leading space.  Texts are cut there.  A text that
-    spells one of the tokenizer's special tokens is encoded in one go.
-    """
-
-    def __init__(self, definition: str, width: str):
-        self.tokenizer, self.width = Tokenizer.from_str(definition), width
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
-
-    def _fresh(self, pieces: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.width).tobytes()
-                for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [[t] if any(s in t for s in self.special) else _PIECE.findall(t) for t in texts]
-        new = list({p for pieces in cut for p in pieces} - self.known.keys())
-        if len(self.known) + len(new) > CACHED_PIECES:
-            self.known.clear()
-            new = list({p for pieces in cut for p in pieces})
-        ids = dict(zip(new, self._fresh(new)))
-        self.known.update((p, i) for p, i in ids.items() if len(p) <= CACHED_CHARS)
-        ids = self.known | ids if any(len(p) > CACHED_CHARS for p in new) else self.known
-        return [b"".join([ids[p] for p in pieces]) for pieces in cut]
-
-
-_encoders: dict[int, PieceEncoder] = {}
+def _tokenizer(definition: str) -> Tokenizer:
+    """This worker's tokenizer; Spark runs a worker per core, so each uses one thread."""
+    key = hash(definition)
+    if key not in _tokenizers:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        _tokenizers[key] = Tokenizer.from_str(definition)
+        _tokenizers[key].no_truncation()
+        _tokenizers[key].no_padding()
+    return _tokenizers[key]
 
 
 def _hash(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -141,8 +118,7 @@ class TokenStore:
         size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = _encoders.setdefault(hash((definition.value, width)), None) or PieceEncoder(definition.value, width)
-            _encoders[hash((definition.value, width))] = encoder
+            encode_batch = _tokenizer(definition.value).encode_batch_fast
             end, block = np.array([end_id], width).tobytes(), TaskContext.get().partitionId() << 32
             keys, parts = [], []
 
@@ -155,9 +131,10 @@ class TokenStore:
 
             held = 0
             for batch in batches:
-                for at in range(0, batch.num_rows, 200):
-                    some = batch.slice(at, 200)
-                    new = [i + end for i in encoder.encode([t or "" for t in some.column(1).to_pylist()])]
+                for at in range(0, batch.num_rows, 50):
+                    some = batch.slice(at, 50)
+                    texts = [t or "" for t in some.column(1).to_pylist()]
+                    new = [np.array(e.ids, width).tobytes() + end for e in encode_batch(texts, add_special_tokens=False)]
                     keys, parts, held = keys + some.column(0).to_pylist(), parts + new, held + sum(map(len, new))
                     if held >= BLOCK_IDS * len(end):
                         yield full()
