@@ -16,9 +16,7 @@ from cabflow.operators.sizing import broadcast_if_small
 
 DAMPING = 0.85
 STEPS_PER_JOB = 8  # planning time grows faster than linearly with chain depth
-MAX_STEPS = 400
 TOLERANCE = 1e-11
-SINGLE_TASK_NODES = 100_000
 
 
 def flow_edges(kept: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -37,8 +35,7 @@ def flow_edges(kept: DataFrame, nodes: DataFrame) -> DataFrame:
 SINK = -1
 
 
-def zone_flow_rank(kept: DataFrame, zones: DataFrame, damping: float = DAMPING,
-                   tolerance: float = TOLERANCE, max_steps: int = MAX_STEPS) -> DataFrame:
+def zone_flow_rank(kept: DataFrame, zones: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
     """PageRank of every zone; dangling zones spread their rank evenly.
 
     The dangling mass travels through a virtual sink node: dangling zones
@@ -76,14 +73,7 @@ def zone_flow_rank(kept: DataFrame, zones: DataFrame, damping: float = DAMPING,
     ).select(sink.alias("id"), "rank")
     ranks = nodes.select("id", F.lit(1.0 / n).alias("rank")).unionByName(initial_sink).checkpoint()
     teleport = (1.0 - damping) / n
-    # A rank vector of at most SINGLE_TASK_NODES rows stays in one partition:
-    # the broadcast join keeps that partitioning, so the aggregate needs no
-    # exchange and a whole job of chained steps runs as a single stage.
-    single = n <= SINGLE_TASK_NODES
-
     def step(r: DataFrame) -> DataFrame:
-        if single:
-            r = r.coalesce(1)
         contrib = (
             r.withColumnRenamed("id", "src").join(probs, "src")
             .groupBy(F.col("dst").alias("id"))
@@ -95,13 +85,12 @@ def zone_flow_rank(kept: DataFrame, zones: DataFrame, damping: float = DAMPING,
             .otherwise(F.lit(teleport) + F.lit(damping) * F.col("c")).alias("rank"),
         )
 
-    done = 0
-    while done < max_steps:
+    least, stalled = float("inf"), 0
+    while True:
         nxt = ranks
         for _ in range(STEPS_PER_JOB):
             nxt = step(nxt)
         nxt = nxt.checkpoint()
-        done += STEPS_PER_JOB
         change = (
             nxt.alias("a").join(ranks.alias("b"), "id")
             .agg(F.sum(F.abs(F.col("a.rank") - F.col("b.rank"))).alias("l1"))
@@ -110,4 +99,7 @@ def zone_flow_rank(kept: DataFrame, zones: DataFrame, damping: float = DAMPING,
         ranks = nxt
         if change is None or change < tolerance:
             break
+        least, stalled = min(least, change), 0 if change < least else stalled + 1
+        if stalled == 3:
+            raise ArithmeticError(f"the ranks still change by {change} and no longer settle")
     return ranks.where(F.col("id") != SINK).select(F.col("id").alias("location_id"), "rank")

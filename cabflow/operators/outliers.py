@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from cabflow.contracts import PARTITION_KEYS
 
 SIGMAS = 3.0
-MAX_ROUNDS = 1000
 
 
 def iterative_outlier_trim(
@@ -61,10 +60,8 @@ def iterative_outlier_trim(
     start = {tuple(row[k] for k in keys): row.n for row in first}
     current = {tuple(row[k] for k in keys): row for row in first}
     settled: dict[tuple, object] = {}
-    for _ in range(MAX_ROUNDS):
-        active = {k: v for k, v in current.items() if k not in settled}
-        if not active:
-            break
+    # Every round removes a row of each active month or settles it, so this ends.
+    while active := {k: v for k, v in current.items() if k not in settled}:
         rows = [(*k, v.lo, v.hi, v.mean, v.sd, True) for k, v in active.items()]
         nxt = {tuple(row[k] for k in keys): row for row in run(rows)}
         for k, prev in active.items():

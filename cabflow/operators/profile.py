@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 
 from collections.abc import Sequence
 
@@ -39,24 +38,16 @@ def null_profile_by_month(df: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -
     return wide.unpivot(list(keys), [f.name for f in fields], "column_name", "missing")
 
 
-# Rows read to pick each column's centring constant; they only set where the
-# moments are measured from, never which rows are counted.
-CENTRE_ROWS = 64
-
-
 def _centres(df: DataFrame, names: list[str]) -> dict[str, float]:
-    """A finite value of each column, near its data, to centre the moments on.
+    """The smallest finite value of each column, to measure the moments from.
 
     Variance does not depend on location, but doubles near 4e15 (ids) hold
-    a mean only to 0.5; measuring from a nearby value keeps the deviations
-    exact.  ``take`` reads partitions one at a time and stops early.
+    a mean only to 0.5; measuring from a value of the column keeps the
+    deviations exact.
     """
-    rows = df.select(*[F.col(c).cast("double").alias(c) for c in names]).take(CENTRE_ROWS)
-    centres = {}
-    for c in names:
-        finite = [r[c] for r in rows if r[c] is not None and math.isfinite(r[c])]
-        centres[c] = finite[0] if finite else 0.0
-    return centres
+    value = {c: F.col(c).cast("double") for c in names}
+    low = df.agg(*[F.min(F.when(F.abs(v) < float("inf"), v)).alias(c) for c, v in value.items()]).first()
+    return {c: low[c] or 0.0 for c in names}
 
 
 def summary_stats(df: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ from cabflow.sources.tables import (
     table_schema,
 )
 
-WRITTEN, SKIPPED = "success", "skipped"
+WRITTEN, SKIPPED, FAILED = "success", "skipped", "failed"
 
 
 @dataclass(frozen=True)
@@ -79,6 +79,11 @@ def bronze_frame(
     return stamp_partition(stamp_load_time(df, at), partition)
 
 
+def _replace(spark: SparkSession, df: DataFrame, table: LayerTable, partition: Mapping[str, str]) -> int:
+    """Replace one partition, or every row when no partition is given; returns rows written."""
+    return replace_partition(spark, df, table, partition) if partition else overwrite_table(spark, df, table)
+
+
 def load_bronze(
     spark: SparkSession, raw: DataFrame | None, table: LayerTable, partition: Mapping[str, str],
     dataset: str = "", landing_id: int | None = None, at: dt.datetime | None = None,
@@ -90,25 +95,24 @@ def load_bronze(
         return _result(dataset, BRONZE, partition, landing_id, SKIPPED,
                        message="input not found; bronze left as it was", started=started)
     df = bronze_frame(spark, raw, table, partition, at)
-    if partition:
-        rows = replace_partition(spark, df, table, partition)
-    else:
-        rows = overwrite_table(spark, df, LayerTable(table.name, table.root, ()))
-    return _result(dataset, BRONZE, partition, landing_id, WRITTEN, rows, started=started)
+    return _result(dataset, BRONZE, partition, landing_id, WRITTEN, _replace(spark, df, table, partition),
+                   started=started)
 
 
 def refine_silver(
     spark: SparkSession, bronze: LayerTable, silver: LayerTable, rule: str,
     partition: Mapping[str, str], dataset: str = "", landing_id: int | None = None,
 ) -> StageResult:
-    """Clean one bronze month into silver; an empty result clears the month."""
+    """Clean one bronze month (or, without a partition, all of bronze) into silver.
+
+    An empty result clears what it replaces."""
     transform = get_rule(rule)
     started = _now()
     source = scan_table_optional(spark, bronze)
     if source is None:
         return _result(dataset, SILVER, partition, landing_id, SKIPPED,
                        message="bronze table not found", started=started)
-    rows = replace_partition(spark, transform(filter_partition(source, partition)), silver, partition)
+    rows = _replace(spark, transform(filter_partition(source, partition)), silver, partition)
     return _result(dataset, SILVER, partition, landing_id, WRITTEN, rows, started=started)
 
 
@@ -116,14 +120,14 @@ def publish_gold(
     spark: SparkSession, silver: LayerTable, gold: LayerTable, mart: str,
     partition: Mapping[str, str], dataset: str = "", landing_id: int | None = None,
 ) -> StageResult:
-    """Aggregate one silver month into a gold mart and replace that month."""
+    """Aggregate one silver month (or, without a partition, all of silver) into a gold mart."""
     build = get_mart(mart)
     started = _now()
     source = scan_table_optional(spark, silver)
     if source is None:
         return _result(dataset, gold_stage(mart), partition, landing_id, SKIPPED,
                        message="silver table not found", started=started)
-    rows = replace_partition(spark, build(filter_partition(source, partition)), gold, partition)
+    rows = _replace(spark, build(filter_partition(source, partition)), gold, partition)
     return _result(dataset, gold_stage(mart), partition, landing_id, WRITTEN, rows, started=started)
 
 
@@ -162,6 +166,8 @@ def refresh_period(
     """Bring one month through bronze, silver and every mart, in layer order.
 
     With no delivered landing every stage is skipped and no table changes.
+    Each layer is logged when it ends, a failed stage with its message before
+    the error is raised, so a resume repeats nothing that was finished.
     """
     stages = tuple(stages or stages_of(dataset))
     if landing is None or landing.status != DELIVERED:
@@ -171,22 +177,36 @@ def refresh_period(
                     message="no delivered landing", started=_now())
             for s in stages
         ]
-    else:
-        results = []
-        for layer in _layers(stages):
-            if len(layer) == 1:
-                results.append(run_stage(spark, lake, dataset, layer[0], landing, sources, at))
-                continue
-            # Marts of one month read the same silver partition and write
-            # different tables, so their Spark jobs run side by side.
-            with ThreadPoolExecutor(max_workers=len(layer)) as pool:
-                futures = [pool.submit(run_stage, spark, lake, dataset, s, landing, sources, at)
-                           for s in layer]
-                results += [f.result() for f in futures]
-    record_runs(spark, lake, results)
+        record_runs(spark, lake, results)
+        return results
+    results = []
+    for layer in _layers(stages):
+        # Marts of one month read the same silver partition and write
+        # different tables, so their Spark jobs run side by side.
+        with ThreadPoolExecutor(max_workers=len(layer)) as pool:
+            ended = list(pool.map(lambda s: _attempt(spark, lake, dataset, s, landing, sources, at), layer))
+        _log_and_raise(spark, lake, ended)
+        results += [result for result, _ in ended]
     return results
 
 
+def _attempt(spark, lake, dataset, stage, landing, sources, at) -> tuple[StageResult, Exception | None]:
+    """Run a stage; a failure becomes a result with the error beside it."""
+    started = _now()
+    try:
+        return run_stage(spark, lake, dataset, stage, landing, sources, at), None
+    except Exception as error:
+        return _result(dataset.name, stage, landing.partition, landing.landing_id, FAILED,
+                       message=str(error), started=started), error
+
+
+def _log_and_raise(spark, lake, ended: Sequence[tuple[StageResult, Exception | None]]) -> None:
+    record_runs(spark, lake, [result for result, _ in ended])
+    for _, error in ended:
+        if error is not None:
+            raise error
+
+
 def _layers(stages: Sequence[str]) -> list[list[str]]:
     """Stages grouped into layers that must run in order; golds form one layer."""
     groups: list[list[str]] = []
@@ -276,7 +296,7 @@ def resume_pending(
     )
     results = []
     for row in todo:
-        result = run_stage(spark, lake, dataset, row.stage, by_id[row.landing_id], sources, at)
-        record_runs(spark, lake, [result])
-        results.append(result)
+        ended = _attempt(spark, lake, dataset, row.stage, by_id[row.landing_id], sources, at)
+        _log_and_raise(spark, lake, [ended])
+        results.append(ended[0])
     return results

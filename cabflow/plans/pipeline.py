@@ -12,12 +12,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from cabflow.contracts import (
     HOURLY_PASSENGERS_SCHEMA,
     MONTHLY_REVENUE_SCHEMA,
-    SILVER_COLUMNS,
     UNIFIED_COLUMNS,
+    silver_schema,
 )
 from cabflow.operators import cleaning, marts, runs
 from cabflow.operators.schema import INGESTION_COLUMN, lowercase_columns
@@ -35,7 +36,7 @@ from cabflow.sources.landings import (
     landing_sources,
     landings_in_order,
 )
-from cabflow.sources.tables import filter_partition, overwrite_table, scan_table
+from cabflow.sources.tables import LayerTable, filter_partition, overwrite_table, scan_table, scan_table_optional
 from cabflow.sources.trips import (
     MANIFEST_TABLE,
     STAGE_RUNS_TABLE,
@@ -44,10 +45,7 @@ from cabflow.sources.trips import (
 )
 
 BRONZE_ORDER = (*UNIFIED_COLUMNS, INGESTION_COLUMN)
-MART_COLUMNS = {
-    "monthly_revenue": MONTHLY_REVENUE_SCHEMA.names,
-    "hourly_passengers": HOURLY_PASSENGERS_SCHEMA.names,
-}
+MART_SCHEMAS = {"monthly_revenue": MONTHLY_REVENUE_SCHEMA, "hourly_passengers": HOURLY_PASSENGERS_SCHEMA}
 
 
 @dataclass(frozen=True)
@@ -84,21 +82,16 @@ def _load_bronze_in_order(spark, lake: Lake, feed: Feed, landings: Sequence[Land
 
 def load_bronze_month(spark: SparkSession, data_dir: str, landing_id: int | None = None) -> DataFrame:
     """Load the landings before ``landing_id`` (default: the latest delivery) in
-    order, then that landing; return its bronze month afterwards."""
+    order, then that landing; return its bronze month afterwards.
+
+    A landing without a file is skipped, and its month stays as it was."""
     feed = open_feed(spark, data_dir)
-    delivered = feed.delivered()
-    if not delivered:
-        raise ValueError("the manifest has no delivered landing")
-    if landing_id is None:
-        target = delivered[-1]
-    else:
-        matches = [l for l in delivered if l.landing_id == landing_id]
-        if not matches:
-            raise ValueError(f"landing {landing_id} is not a delivered landing")
-        target = matches[0]
+    matches = [l for l in feed.landings if l.landing_id == landing_id] if landing_id else feed.delivered()[-1:]
+    if not matches:
+        raise ValueError("no such landing in the manifest")
+    target = matches[0]
     lake = Lake.fresh(spark, "bronze-month")
-    before = delivered[: delivered.index(target)]
-    _load_bronze_in_order(spark, lake, feed, [*before, target])
+    _load_bronze_in_order(spark, lake, feed, feed.landings[: feed.landings.index(target) + 1])
     return _bronze_view(filter_partition(scan_table(spark, lake.bronze("yellow")), target.partition))
 
 
@@ -123,34 +116,37 @@ def _month_through(spark, data_dir: str, ano: str, mes: str, stages: Sequence[st
     return lake
 
 
+def _month_of(spark: SparkSession, table: LayerTable, ano: str, mes: str, schema: StructType) -> DataFrame:
+    """One month of a table in the columns of ``schema``; no rows while the table was never written."""
+    found = scan_table_optional(spark, table)
+    found = spark.createDataFrame([], schema) if found is None else found
+    return filter_partition(found, {"ano": ano, "mes": mes}).select(*schema.names)
+
+
 def refine_silver_month(spark: SparkSession, data_dir: str, ano: str = "2023", mes: str = "04") -> DataFrame:
     """Clean one month's current bronze rows into silver; return that silver month."""
     lake = _month_through(spark, data_dir, ano, mes, (BRONZE, SILVER))
-    silver = filter_partition(scan_table(spark, lake.silver("yellow")), {"ano": ano, "mes": mes})
-    return silver.select(*SILVER_COLUMNS)
+    return _month_of(spark, lake.silver("yellow"), ano, mes, silver_schema())
 
 
 def publish_monthly_revenue_month(spark: SparkSession, data_dir: str, ano: str = "2023", mes: str = "05") -> DataFrame:
     """Publish one month of the monthly revenue mart; return that gold month."""
     mart = "monthly_revenue"
     lake = _month_through(spark, data_dir, ano, mes, (BRONZE, SILVER, gold_stage(mart)))
-    gold = filter_partition(scan_table(spark, lake.gold("yellow", mart)), {"ano": ano, "mes": mes})
-    return gold.select(*MART_COLUMNS[mart])
+    return _month_of(spark, lake.gold("yellow", mart), ano, mes, MART_SCHEMAS[mart])
 
 
 def publish_hourly_passengers_month(spark: SparkSession, data_dir: str, ano: str = "2023", mes: str = "05") -> DataFrame:
     """Publish one month of the hourly passengers mart; return that gold month."""
     mart = "hourly_passengers"
     lake = _month_through(spark, data_dir, ano, mes, (BRONZE, SILVER, gold_stage(mart)))
-    gold = filter_partition(scan_table(spark, lake.gold("yellow", mart)), {"ano": ano, "mes": mes})
-    return gold.select(*MART_COLUMNS[mart])
+    return _month_of(spark, lake.gold("yellow", mart), ano, mes, MART_SCHEMAS[mart])
 
 
 def refresh_month(spark: SparkSession, data_dir: str, ano: str = "2023", mes: str = "04") -> DataFrame:
     """Run one month through every layer; return its monthly revenue gold row."""
     lake = _month_through(spark, data_dir, ano, mes, None)
-    gold = scan_table(spark, lake.gold("yellow", "monthly_revenue"))
-    return filter_partition(gold, {"ano": ano, "mes": mes}).select(*MART_COLUMNS["monthly_revenue"])
+    return _month_of(spark, lake.gold("yellow", "monthly_revenue"), ano, mes, MONTHLY_REVENUE_SCHEMA)
 
 
 def replay_lake(spark: SparkSession, data_dir: str, label: str = "replay") -> Lake:
@@ -165,7 +161,7 @@ def replay_all_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill from an empty lake; return the final monthly revenue mart."""
     lake = replay_lake(spark, data_dir)
     return scan_table(spark, lake.gold("yellow", "monthly_revenue")).select(
-        *MART_COLUMNS["monthly_revenue"]
+        *MONTHLY_REVENUE_SCHEMA.names
     )
 
 

@@ -20,8 +20,6 @@ DELIVERED = "delivered"
 MISSING = "missing"
 GROUP = ("dataset", "ano", "mes")
 
-# Above this many current landings the id filter becomes a semi-join.
-MAX_INLINE_LANDINGS = 5000
 
 
 @dataclass(frozen=True)
@@ -86,19 +84,10 @@ def landings_in_order(landings: DataFrame) -> list[Landing]:
 def keep_landings(trips: DataFrame, landing_ids: DataFrame) -> DataFrame:
     """Rows of ``trips`` whose ``landing_id`` is one of ``landing_ids``.
 
-    The id list is manifest-sized.  When it is small it becomes an ``IN``
-    filter that reaches the Parquet scan (row groups of other deliveries are
-    skipped); beyond ``MAX_INLINE_LANDINGS`` it is a left-semi join.
+    The id list is manifest-sized.  It becomes an ``IN`` filter that reaches the
+    Parquet scan, so row groups of other deliveries are skipped.
     """
-    bounded = landing_ids.limit(MAX_INLINE_LANDINGS + 1).collect()
-    if len(bounded) <= MAX_INLINE_LANDINGS:
-        ids = sorted({r[0] for r in bounded})
-        return trips.where(F.col("landing_id").isin(ids))
-    return trips.join(landing_ids, "landing_id", "left_semi")
-
-
-def read_manifest(spark: SparkSession, path: str) -> DataFrame:
-    return scan_parquet(spark, path)
+    return trips.where(F.col("landing_id").isin(sorted({r[0] for r in landing_ids.collect()})))
 
 
 def landing_sources(

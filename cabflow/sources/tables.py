@@ -1,7 +1,9 @@
 """Layer tables: partitioned Parquet registered in the session catalog.
 
 A table's rows live in a version folder below its root; the catalog entry
-points at the current one.  Two ways to write:
+points at the current one.  The folder ``current`` beside the versions records
+which one that is and its schema, so a new session, whose catalog is empty,
+finds the table again on its first use.  Two ways to write:
 
 * ``replace_partition`` rewrites one partition in the current version with
   Spark's dynamic partition overwrite, so a failed job keeps the old rows.
@@ -21,11 +23,13 @@ version folders are kept until an operator removes them.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -58,8 +62,32 @@ def _new_version(table: LayerTable) -> str:
     return f"{table.root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def _record(spark: SparkSession, table: LayerTable, schema: StructType, location: str) -> None:
+    """Note beside the table which version is current; the latest note counts."""
+    at = dt.datetime.now(dt.timezone.utc).isoformat()
+    spark.createDataFrame([(at, location, schema.json())], "at string, location string, schema string").coalesce(
+        1).write.mode("append").json(f"{table.root.rstrip('/')}/current")
+
+
+def _recorded(spark: SparkSession, table: LayerTable) -> tuple[StructType, str] | None:
+    try:
+        notes = spark.read.schema("at string, location string, schema string").json(f"{table.root.rstrip('/')}/current")
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    last = notes.agg(F.max_by(F.struct("schema", "location"), "at").alias("last")).first()["last"]
+    return (StructType.fromJson(json.loads(last["schema"])), last["location"]) if last else None
+
+
 def table_exists(spark: SparkSession, table: LayerTable) -> bool:
-    return spark.catalog.tableExists(table.name)
+    """Whether the table has been written, in this session or an earlier one."""
+    if spark.catalog.tableExists(table.name):
+        return True
+    known = _recorded(spark, table)
+    if known:
+        _expose(spark, table, *known)
+    return known is not None
 
 
 def table_schema(spark: SparkSession, table: LayerTable) -> StructType | None:
@@ -77,6 +105,7 @@ def table_location(spark: SparkSession, table: LayerTable) -> str:
 
 def scan_table(spark: SparkSession, table: LayerTable) -> DataFrame:
     """Current rows by catalog name; partition labels stay strings."""
+    table_exists(spark, table)
     return spark.table(table.name)
 
 
@@ -106,9 +135,14 @@ def _create(spark: SparkSession, table: LayerTable, schema: StructType, location
 
 
 def register_table(spark: SparkSession, table: LayerTable, schema: StructType, location: str) -> None:
-    """Expose a written version folder to SQL under the table's name."""
-    if table_exists(spark, table):
+    """Expose a written version folder to SQL under the table's name, in later sessions too."""
+    if spark.catalog.tableExists(table.name):
         spark.sql(f"DROP TABLE {_quote(table.name)}")
+    _expose(spark, table, schema, location)
+    _record(spark, table, schema, location)
+
+
+def _expose(spark: SparkSession, table: LayerTable, schema: StructType, location: str) -> None:
     _create(spark, table, schema, location)
     if table.partition_cols:
         spark.sql(f"ALTER TABLE {_quote(table.name)} RECOVER PARTITIONS")
@@ -127,6 +161,7 @@ def _evolve(spark: SparkSession, table: LayerTable, df: DataFrame) -> DataFrame:
     added = [f for f in df.schema.fields if f.name not in known]
     if added:
         spark.sql(f"ALTER TABLE {_quote(table.name)} ADD COLUMNS ({_ddl(added)})")
+        _record(spark, table, table_schema(spark, table), table_location(spark, table))
     data = [f for f in current.fields if f.name not in table.partition_cols] + added
     cols = [
         (F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
@@ -160,7 +195,9 @@ def replace_partition(
         if k not in df.columns:
             raise ValueError(f"input lacks partition column {k!r}")
     if not table_exists(spark, table):
-        _create(spark, table, df.schema, _new_version(table))
+        location = _new_version(table)
+        _create(spark, table, df.schema, location)
+        _record(spark, table, table_schema(spark, table), location)
     shaped = _evolve(spark, table, df)
     guarded = shaped.withColumns(
         {
@@ -217,7 +254,9 @@ def replace_present_partitions(spark: SparkSession, df: DataFrame, table: LayerT
     where a partition never disappears from one snapshot to the next.
     """
     if not table_exists(spark, table):
-        _create(spark, table, df.schema, _new_version(table))
+        location = _new_version(table)
+        _create(spark, table, df.schema, location)
+        _record(spark, table, table_schema(spark, table), location)
     shaped = _evolve(spark, table, df)
     (
         shaped.write.mode("overwrite")

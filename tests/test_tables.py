@@ -104,3 +104,52 @@ def test_written_version_is_exposed_again_after_the_catalog_entry_is_gone(spark,
     back = scan_table(spark, table)
     assert dict(back.dtypes)["mes"] == "string"
     assert _rows(spark, table) == [(1, "2023", "01"), (2, "2023", "02")]
+
+
+def test_months_survive_a_new_session(spark, tmp_path):
+    """A catalog that has forgotten the tables, as a new session's has, hides no earlier month."""
+    from cabflow.plans import pipeline
+    from cabflow.plans.jobs import load_bronze, refresh_period
+    from cabflow.plans.lake import Lake
+    from cabflow.plans.registry import YELLOW
+    from tests.helpers import data_dir
+
+    feed = pipeline.open_feed(spark, data_dir("sf0.001"))
+    for i, mes in enumerate(["01", "02", "03"]):
+        lake = Lake.open(spark, str(tmp_path), f"kept_{i}")
+        refresh_period(spark, lake, YELLOW, feed.current("2023", mes), {"ano": "2023", "mes": mes}, feed.sources)
+    tables = [lake.bronze("yellow"), lake.silver("yellow"), lake.gold("yellow", "monthly_revenue")]
+    for table in [*tables, lake.stage_log()]:
+        assert {r.mes for r in scan_table(spark, table).select("mes").distinct().collect()} == {"01", "02", "03"}
+    january = spark.createDataFrame(scan_table(spark, tables[0]).where("mes = '01'").limit(3).toPandas(),
+                                    scan_table(spark, tables[0]).schema).drop("_ingestion_timestamp")
+    load_bronze(spark, january, tables[0], {})
+    load_bronze(spark, january, tables[0], {"ano": "2023", "mes": "02"})
+    counts = {r.mes: r["count"] for r in scan_table(spark, tables[0]).groupBy("mes").count().collect()}
+    assert counts == {"01": 3, "02": 3}
+
+
+def test_month_without_delivery_is_empty(spark):
+    from cabflow.plans import pipeline
+    from tests.helpers import data_dir
+
+    for query in (pipeline.refine_silver_month, pipeline.publish_monthly_revenue_month,
+                  pipeline.publish_hourly_passengers_month, pipeline.refresh_month):
+        assert query(spark, data_dir("sf0.001"), mes="06").count() == 0
+
+
+def test_failed_stage_is_logged(spark, tmp_path):
+    from dataclasses import replace
+
+    from cabflow.plans import pipeline
+    from cabflow.plans.jobs import refresh_period
+    from cabflow.plans.lake import Lake
+    from cabflow.plans.registry import YELLOW
+    from tests.helpers import data_dir
+
+    feed, lake = pipeline.open_feed(spark, data_dir("sf0.001")), Lake.open(spark, str(tmp_path), "failing")
+    with pytest.raises(ValueError):
+        refresh_period(spark, lake, replace(YELLOW, rule="unknown"), feed.current("2023", "01"),
+                       {"ano": "2023", "mes": "01"}, feed.sources)
+    assert [(r.stage, r.status) for r in scan_table(spark, lake.stage_log()).orderBy("started_at").collect()] == [
+        ("bronze", "success"), ("silver", "failed")]
