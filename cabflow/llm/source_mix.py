@@ -155,12 +155,12 @@ def apply_mix(docs: DataFrame) -> DataFrame:
     The text of a partial use is the words that are taken, joined by single spaces.
     """
     taken = mix_documents(docs).groupBy(F.col("doc_id").alias("_id"), "row_key").agg(
-        F.max("size").alias("size"), F.max("taken").alias("taken")).where("taken > 0")
-    uses = F.expr("transform(sequence(0, int((taken - 1) div size)), i -> least(size, taken - i * size))")
+        F.max("size").alias("_size"), F.max("taken").alias("_taken")).where("_taken > 0")
+    uses = F.expr("transform(sequence(0, int((_taken - 1) div _size)), i -> least(_size, _taken - i * _size))")
     used = docs.withColumn("_key", _row_key()).join(
-        taken.select("_id", "row_key", "size", F.explode(uses).alias("_words")),
-        (F.col("_key") == F.col("row_key")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+        taken.select("_id", F.col("row_key").alias("_same"), "_size", F.explode(uses).alias("_words")),
+        (F.col("_key") == F.col("_same")) & F.col("doc_id").eqNullSafe(F.col("_id")))
     start = F.array_join(F.slice(words(F.col("text")), F.lit(1), F.col("_words").cast("int")), " ")
-    text = F.when(F.col("_words") < F.col("size"), start).otherwise(F.col("text"))
+    text = F.when(F.col("_words") < F.col("_size"), start).otherwise(F.col("text"))
     return used.withColumn("text", text).withColumn(
         "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
