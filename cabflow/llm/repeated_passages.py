@@ -28,7 +28,7 @@ from cabflow.llm.text import read_documents, sha256_utf8
 
 WINDOW_WORDS = 13
 #: Bytes of text packed in one step, and bytes of packed text planned for a bucket.
-STEP_BYTES, BUCKET_BYTES = 2 << 20, 8 << 20
+STEP_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20
 #: Longer texts are packed in overlapping pieces of so many words.
 PIECE_WORDS = 200_000
 _BASE = 0x9E3779B97F4A7C15
@@ -49,7 +49,7 @@ class Ranges:
 
     def __init__(self, text: bytes):
         self.text = text
-        size = 1 << max(20, len(text).bit_length())
+        size = ((len(text) >> 20) + 1) << 20
         self._up, self._down = _powers(size)
         sums = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * self._up[: len(text)]
         self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(sums, dtype=np.uint64)])
@@ -118,7 +118,7 @@ def pack(pieces: list[tuple[int, int, int, list[bytes]]], buckets: int, k: int)
     refs = np.stack([doc, tag, base + within[first], last - first + 1, decided])
     order = np.argsort(bucket, kind="stable")
     cuts = np.append(np.flatnonzero(np.concatenate([[True], np.diff(bucket[order]) != 0])), len(order))
-    squeeze = zstandard.ZstdCompressor(level=3)
+    squeeze = zstandard.ZstdCompressor(level=9)
     for a, b in zip(cuts, cuts[1:]):
         rows = order[a:b]
         sent = rows[~decided[rows]]
