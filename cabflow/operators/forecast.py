@@ -8,51 +8,47 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.contracts import PARTITION_KEYS
 from cabflow.functions import duration_minutes, ts_literal
 from cabflow.operators.quality import parts_sum
+from cabflow.operators.sizing import broadcast_if_small
 
 
-def _calendar(spark, start: str, end: str) -> DataFrame:
-    """One row per hour in ``[start, end)`` with its weekday and hour of day."""
-    hours = F.sequence(ts_literal(start), ts_literal(end) - F.expr("INTERVAL 1 HOUR"),
-                       F.expr("INTERVAL 1 HOUR"))
-    return (
-        spark.range(1).select(F.explode(hours).alias("forecast_hour"))
-        .withColumns({"weekday": F.dayofweek("forecast_hour"), "hora": F.hour("forecast_hour")})
-    )
+def _hours(start: str, end: str) -> Column:
+    """Every hour in ``[start, end)`` as an array."""
+    return F.sequence(ts_literal(start), ts_literal(end) - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
 
 
-def demand_forecast(
-    kept: DataFrame, history_start: str = "2023-01-01 00:00:00",
-    history_end: str = "2023-06-01 00:00:00", horizon_end: str = "2023-07-01 00:00:00",
-) -> DataFrame:
-    """Expected pickups per zone for every hour of the month after the history.
+def demand_forecast(kept: DataFrame, history_start: str, history_end: str, horizon_end: str) -> DataFrame:
+    """Expected pickups for every zone and every hour in ``[history_end, horizon_end)``.
 
     The expectation for an hour is the zone's mean trips over the history's
-    hours with the same weekday and hour of day (hours with no trip count as
-    zero).  Trips are reduced to (zone, weekday, hour) counts first; the
-    calendar join is an equi-join on (weekday, hour).
+    hours with the same weekday and hour of day; hours without a trip count as
+    zero.  The zones are those with a trip in the history.  Trips are reduced
+    to (zone, weekday, hour) counts before anything else.
     """
-    spark = kept.sparkSession
+    slot = ["weekday", "hora"]
     p = F.col("tpep_pickup_datetime")
-    history = kept.where((p >= ts_literal(history_start)) & (p < ts_literal(history_end)))
-    counts = history.where(F.col("pulocationid").isNotNull()).groupBy(
-        "pulocationid", F.dayofweek(p).alias("weekday"), F.hour(p).alias("hora")
-    ).agg(F.count(F.lit(1)).alias("trips"))
-    slots = _calendar(spark, history_start, history_end).groupBy("weekday", "hora").agg(
-        F.count(F.lit(1)).alias("slots")
+    counts = (
+        kept.where((p >= ts_literal(history_start)) & (p < ts_literal(history_end)) & F.col("pulocationid").isNotNull())
+        .groupBy("pulocationid", F.dayofweek(p).alias("weekday"), F.hour(p).alias("hora"))
+        .agg(F.count(F.lit(1)).alias("trips"))
     )
-    rate = counts.join(F.broadcast(slots), ["weekday", "hora"]).select(
-        "pulocationid", "weekday", "hora", (F.col("trips") / F.col("slots")).alias("expected_trips")
+    slots = (
+        kept.sparkSession.range(1).select(F.explode(_hours(history_start, history_end)).alias("h"))
+        .groupBy(F.dayofweek("h").alias("weekday"), F.hour("h").alias("hora")).agg(F.count(F.lit(1)).alias("slots"))
     )
-    horizon = _calendar(spark, history_end, horizon_end)
-    return rate.join(F.broadcast(horizon), ["weekday", "hora"]).select(
-        "pulocationid", "forecast_hour", "expected_trips"
+    rate = counts.join(F.broadcast(slots), slot).select("pulocationid", *slot, (F.col("trips") / F.col("slots")).alias("rate"))
+    wanted = (
+        counts.select("pulocationid").distinct()
+        .select("pulocationid", F.explode(_hours(history_end, horizon_end)).alias("forecast_hour"))
+        .withColumns({"weekday": F.dayofweek("forecast_hour"), "hora": F.hour("forecast_hour")})
     )
+    return wanted.join(rate, ["pulocationid", *slot], "left").select(
+        "pulocationid", "forecast_hour", F.coalesce("rate", F.lit(0.0)).alias("expected_trips"))
 
 
 def tip_model(
@@ -61,14 +57,14 @@ def tip_model(
 ) -> DataFrame:
     """Probability that a card-paid trip leaves a tip (logistic regression).
 
-    Trained on ``train_months``, saved to ``model_path``, scored on
-    ``score_month``.
+    Trained on the trips of ``train_months`` whose tip is known, saved to
+    ``model_path``, and applied to every card-paid trip of ``score_month``,
+    whether or not its tip is known yet.
     """
     minutes = duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
     d = F.col("trip_distance")
     rows = (
-        kept.where((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull()
-                   & ~F.isnan("tip_amount") & d.isNotNull() & ~F.isnan(d)
+        kept.where((F.col("payment_type") == 1) & d.isNotNull() & ~F.isnan(d)
                    & F.col("fare_amount").isNotNull() & ~F.isnan("fare_amount"))
         .withColumns({
             "label": (F.col("tip_amount") > 0).cast("double"),
@@ -84,7 +80,8 @@ def tip_model(
         VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip"),
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
     ])
-    fitted = pipeline.fit(rows.where(F.col("mes").isin(list(train_months))))
+    known = F.col("tip_amount").isNotNull() & ~F.isnan("tip_amount")
+    fitted = pipeline.fit(rows.where(F.col("mes").isin(list(train_months)) & known))
     fitted.write().overwrite().save(model_path)
     # Score with the saved model: it carries no training summary, so its
     # closures never reference the session that trained it.
@@ -95,45 +92,56 @@ def tip_model(
     )
 
 
-SCORED = ("log_distance", "log_minutes", "log_fare_per_mile", "parts_gap")
+MEASURES = ("log_distance", "log_minutes", "log_charge", "log_charge_per_mile", "parts_gap")
+ZONES = ("pulocationid", "dolocationid")
+
+
+def _signed_log(value: Column) -> Column:
+    """Logarithm of the size with the value's sign, so impossible negatives lie far from the rest."""
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
+def _robust_z(value: Column, quartiles: Column) -> Column:
+    """Distance from the median in standard deviations, estimated as IQR / 1.349."""
+    return (value - quartiles[1]) / F.greatest((quartiles[2] - quartiles[0]) / F.lit(1.349), F.lit(1e-6))
+
+
+def _zone_rarity(trips: DataFrame, keys: Sequence[str], zone: str) -> DataFrame:
+    """``z_<zone>`` per file month and zone: how much rarer the zone is than that of the month's usual trip."""
+    zones = trips.groupBy(*keys, zone).agg(F.count(F.lit(1)).alias("n")).withColumn("rarity", -F.log("n"))
+    usual = zones.groupBy(*keys).agg(F.percentile("rarity", [0.25, 0.5, 0.75], F.col("n")).alias("q"))
+    rare = F.greatest(_robust_z(F.col("rarity"), F.col("q")), F.lit(0.0))
+    return zones.join(F.broadcast(usual), list(keys)).select(*keys, zone, rare.alias(f"z_{zone}"))
 
 
 def trip_anomaly_scores(df: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> DataFrame:
-    """A label-free unusualness score per trip.
-
-    Four measures (log distance, log duration, log charge per mile and the
-    gap between total and its parts) are standardised robustly per file
-    month: centred on the median and scaled by the interquartile range
-    (IQR / 1.349 estimates the standard deviation of a normal core).  The
-    score is the largest absolute robust z.  One pass builds the per-month
-    quartile sketches (merged map-side, one small row per month), which are
-    broadcast into the scoring pass.
+    """A label-free unusualness score per trip: its largest robust z over seven measures.
+
+    Distance, duration, charge, charge per mile and the gap between the total and
+    its parts are compared with the file month's median and interquartile
+    range.  Reversed times, negative distances and refunds keep their sign and so
+    lie far out.  The other two measures are how rare the pickup and the dropoff
+    zone are; an unknown zone counts as a zone of its own.
     """
     minutes = duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
     d, t = F.col("trip_distance"), F.col("total_amount")
-    measures = df.withColumns({
-        "log_distance": F.log1p(F.when(d >= 0, d)),
-        "log_minutes": F.log1p(F.when(minutes >= 0, minutes)),
-        "log_fare_per_mile": F.log1p(F.when((d > 0) & (t >= 0), t / d)),
+    trips = df.withColumns({c: F.coalesce(c, F.lit(-1)) for c in ZONES}).withColumns({
+        "log_distance": _signed_log(d),
+        "log_minutes": _signed_log(minutes),
+        "log_charge": _signed_log(t),
+        "log_charge_per_mile": _signed_log(F.when(d > 0, t / d)),
         "parts_gap": t - parts_sum(),
     })
-    measures = measures.withColumns({m: F.when(~F.isnan(m), F.col(m)) for m in SCORED})
-    sketches = measures.groupBy(*keys).agg(
-        *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in SCORED]
-    )
-    stats = sketches.select(
-        *keys,
-        *[F.col(f"{m}_q")[1].alias(f"{m}_med") for m in SCORED],
-        *[((F.col(f"{m}_q")[2] - F.col(f"{m}_q")[0]) / F.lit(1.349)).alias(f"{m}_scale")
-          for m in SCORED],
-    )
-    scored = measures.join(F.broadcast(stats), list(keys))
-    zs = [
-        F.abs(F.col(m) - F.col(f"{m}_med")) / F.greatest(F.col(f"{m}_scale"), F.lit(1e-6))
-        for m in SCORED
-    ]
+    trips = trips.withColumns({m: F.when(~F.isnan(m), F.col(m)) for m in MEASURES})
+    quartiles = trips.groupBy(*keys).agg(
+        *[F.percentile_approx(m, [0.25, 0.5, 0.75], 1000).alias(f"{m}_q") for m in MEASURES])
+    scored = trips.join(F.broadcast(quartiles), list(keys))
+    for zone in ZONES:
+        scored = scored.join(broadcast_if_small(_zone_rarity(trips, keys, zone)), [*keys, zone])
+    zs = {f"z_{m}": F.abs(_robust_z(F.col(m), F.col(f"{m}_q"))) for m in MEASURES}
+    zs |= {f"z_{zone}": F.col(f"z_{zone}") for zone in ZONES}
     return scored.select(
         "landing_id", *keys, "tpep_pickup_datetime", "trip_distance", "total_amount",
-        *[z.alias(f"z_{m}") for z, m in zip(zs, SCORED)],
-        F.greatest(*[F.coalesce(z, F.lit(0.0)) for z in zs]).alias("anomaly_score"),
+        *[z.alias(name) for name, z in zs.items()],
+        F.greatest(*[F.coalesce(z, F.lit(0.0)) for z in zs.values()]).alias("anomaly_score"),
     )

@@ -8,6 +8,7 @@ the unified current trips, so its work grows with the deliveries.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cabflow.operators import (
     cleaning,
@@ -23,7 +24,8 @@ from cabflow.operators import (
 )
 from cabflow.session import new_run_dir, pin_utc, shared_dir
 from cabflow.sources.files import scan_parquet, table_path
-from cabflow.sources.trips import RAW_TRIP_TABLES, ZONES_TABLE, unified_trips
+from cabflow.sources.landings import current_landings
+from cabflow.sources.trips import MANIFEST_TABLE, RAW_TRIP_TABLES, ZONES_TABLE, unified_trips
 
 
 def _unified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,8 +214,11 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected pickups per zone and hour for June, from January to May."""
-    return forecast.demand_forecast(_kept(spark, data_dir))
+    """Expected pickups per zone and hour for the month after the last delivery, from all delivered months."""
+    month = F.make_date(F.col("ano").cast("int"), F.col("mes").cast("int"), F.lit(1))
+    delivered = current_landings(scan_parquet(spark, table_path(data_dir, MANIFEST_TABLE))).where("delivered_count > 0")
+    bounds = delivered.agg(F.min(month), F.add_months(F.max(month), 1), F.add_months(F.max(month), 2)).first()
+    return forecast.demand_forecast(_kept(spark, data_dir), *[f"{day} 00:00:00" for day in bounds])
 
 
 def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:

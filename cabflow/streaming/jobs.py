@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, FloatType, StructType, TimestampType
@@ -183,6 +183,25 @@ def dedupe_trips(
     )
 
 
+def _clock_ahead() -> Column:
+    """The pickup lies after the month of the file that delivered it, which only a wrong clock explains."""
+    month = F.make_date(F.col("ano").cast("int"), F.col("mes").cast("int"), F.lit(1))
+    return F.coalesce(F.col("tpep_pickup_datetime") >= F.add_months(month, 1), F.lit(False))
+
+
+def wrong_clock_trips(
+    spark: SparkSession, folder: str, output_path: str, checkpoint: str, trigger: Mapping = AVAILABLE_NOW,
+) -> StreamingQuery:
+    """Set aside the trips that ``pickup_windows`` leaves out because their clock runs ahead."""
+    return (
+        read_trip_files(spark, folder).where(_clock_ahead()).writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(**trigger)
+        .start(output_path)
+    )
+
+
 def pickup_windows(
     spark: SparkSession, folder: str, output_path: str, checkpoint: str,
     window: str = "1 hour", lateness: str = "2 hours", trigger: Mapping = AVAILABLE_NOW,
@@ -190,9 +209,11 @@ def pickup_windows(
     """Trips per pickup-time window, closed once the watermark passes them.
 
     Rows arriving more than ``lateness`` behind the latest pickup seen are
-    dropped; a window is written once, when it closes.
+    dropped; a window is written once, when it closes.  A clock that runs ahead
+    would close the windows of all trips after it, so such trips never reach
+    the watermark; ``wrong_clock_trips`` collects them.
     """
-    stream = read_trip_files(spark, folder).where(F.col("tpep_pickup_datetime").isNotNull())
+    stream = read_trip_files(spark, folder).where(F.col("tpep_pickup_datetime").isNotNull() & ~_clock_ahead())
     counts = (
         stream.withWatermark("tpep_pickup_datetime", lateness)
         .groupBy(F.window("tpep_pickup_datetime", window))

@@ -4,7 +4,9 @@ import math
 
 from pyspark.sql import functions as F
 
+from cabflow.operators import forecast
 from cabflow.plans import reports
+from cabflow.session import new_run_dir
 from cabflow.sources.trips import unified_trips
 from cabflow.operators.cleaning import keep_clean
 from cabflow.operators.models import fare_features
@@ -32,14 +34,12 @@ def test_tip_probabilities_are_probabilities(spark):
     assert {r.payment_type for r in rows} == {1}
 
 
-def test_demand_forecast_covers_june_and_keeps_history_totals(spark):
-    folder = data_dir("sf0.001")
-    fc = reports.demand_forecast(spark, folder)
-    hours = fc.select("forecast_hour").distinct().count()
-    assert hours <= 30 * 24
-    bounds = fc.agg(F.min("forecast_hour"), F.max("forecast_hour")).first()
-    assert bounds[0].month == 6 and bounds[1].month == 6
-    assert all(r.expected_trips > 0 for r in fc.limit(50).collect())
+def test_demand_forecast_has_every_zone_and_hour_of_june(spark):
+    fc = reports.demand_forecast(spark, data_dir("sf0.001")).cache()
+    zones = fc.select("pulocationid").distinct().count()
+    assert zones > 100 and fc.count() == fc.select("pulocationid", "forecast_hour").distinct().count() == zones * 30 * 24
+    bounds = fc.agg(F.min("forecast_hour"), F.max("forecast_hour"), F.min("expected_trips")).first()
+    assert str(bounds[0]) == "2023-06-01 00:00:00" and str(bounds[1]) == "2023-06-30 23:00:00" and bounds[2] == 0
 
 
 def test_anomaly_scores_rank_flagged_trips_high(spark):
@@ -52,12 +52,29 @@ def test_anomaly_scores_rank_flagged_trips_high(spark):
     assert not math.isnan(typical)
 
 
-def test_demand_forecast_holds_out_may(spark):
-    from cabflow.operators.forecast import demand_forecast
+def test_reversed_trips_refunds_and_rare_zones_score_high(spark):
+    scores = reports.trip_anomaly_scores(spark, data_dir("sf0.01")).cache()
+    typical = scores.agg(F.percentile_approx("anomaly_score", 0.5)).first()[0]
+    refunds = scores.where("total_amount < 0").agg(F.min("anomaly_score"), F.count("*")).first()
+    assert refunds[1] > 0 and refunds[0] > 2 * typical
+    trips = unified_trips(spark, data_dir("sf0.01"))
+    for odd, z in [("tpep_dropoff_datetime < tpep_pickup_datetime", "z_log_minutes"),
+                   ("dolocationid NOT BETWEEN 1 AND 265", "z_dolocationid")]:
+        few = forecast.trip_anomaly_scores(trips.withColumn("landing_id", F.expr(f"int({odd})")))
+        median = {r[0]: r[1] for r in few.groupBy("landing_id").agg(F.percentile_approx(z, 0.5)).collect()}
+        assert median[1] > median[0] and median[1] > 1, (odd, median)
+
 
+def test_tip_model_scores_trips_whose_tip_is_unknown(spark):
+    trips = keep_clean(unified_trips(spark, data_dir("sf0.001"))).withColumn(
+        "tip_amount", F.when(F.col("mes") != "05", F.col("tip_amount")))
+    assert forecast.tip_model(trips, new_run_dir(spark, "tip-test")).where("tip_probability > 0").count() > 0
+
+
+def test_demand_forecast_holds_out_may(spark):
     folder = data_dir("sf0.01")
     kept = keep_clean(unified_trips(spark, folder))
-    fc = demand_forecast(kept, "2023-01-01 00:00:00", "2023-05-01 00:00:00", "2023-06-01 00:00:00")
+    fc = forecast.demand_forecast(kept, "2023-01-01 00:00:00", "2023-05-01 00:00:00", "2023-06-01 00:00:00")
     p = F.col("tpep_pickup_datetime")
     actual = (
         kept.where((p >= F.lit("2023-05-01").cast("timestamp")) & (p < F.lit("2023-06-01").cast("timestamp"))

@@ -96,3 +96,16 @@ def test_watermark_drops_rows_later_than_the_allowance(spark):
     assert T(2023, 1, 1, 11) not in got  # arrived after the watermark passed 13:00
     assert got[T(2023, 1, 1, 14)] == 1 and got[T(2023, 1, 1, 15)] == 1
     assert not math.isnan(sum(got.values()))
+
+
+def test_a_clock_that_runs_ahead_closes_no_window(spark):
+    lake = Lake.fresh(spark, "stream-test-clocks")
+    folder, out, aside = f"{lake.root}/in", f"{lake.root}/windows", f"{lake.root}/aside"
+    wrong = _trip(0, pickup=T(2024, 3, 1, 10, 5))
+    normal = [_trip(i, pickup=T(2023, 1, 1, 10, i)) for i in range(5)]
+    for batch in ([wrong, normal[0]], normal[1:], [_trip(9, pickup=T(2023, 1, 2, 0, 0))]):
+        spark.createDataFrame(batch, unified_schema()).write.mode("append").parquet(folder)
+        jobs.pickup_windows(spark, folder, out, f"{lake.root}/ckpt").awaitTermination()
+        jobs.wrong_clock_trips(spark, folder, aside, f"{lake.root}/ckpt-aside").awaitTermination()
+    assert [(r.window_start, r.trips) for r in spark.read.parquet(out).collect()] == [(T(2023, 1, 1, 10), 5)]
+    assert [r.tpep_pickup_datetime for r in spark.read.parquet(aside).collect()] == [wrong[1]]
