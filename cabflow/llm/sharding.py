@@ -1,10 +1,11 @@
 """Cutting a corpus into shards of nearly equal size.
 
-Equal texts fall into the same cell, and the cells, in order, are the atomic
+Equal texts fall into the same cell, and the cells, largest first, are the atomic
 groups of a minimax partition: the smallest shard capacity is found by binary
-search, each try fills shards greedily, and the cells are cut there.  There
-are never more than ``CELLS`` of them, so the search is small at any scale,
-and a cell is a small part of a shard unless one text fills it.
+search, and each try fills shards greedily.  Within that capacity every shard
+closes near an even share of the bytes left, so a text that fills more than a
+shard stands alone and the others stay equal.  There are never more than
+``CELLS`` cells, so the search is small at any scale.
 """
 
 from __future__ import annotations
@@ -46,6 +47,30 @@ def cut_points(sizes: Sequence[int], capacity: int) -> list[int]:
     return out
 
 
+def even_cuts(sizes: Sequence[int], shards: int) -> list[int]:
+    """The shard of each group, for sizes in descending order.
+
+    No shard exceeds the least capacity, and none is empty if there are enough groups.
+    """
+    capacity = smallest_capacity(sizes, shards)
+    needed, end, held = [0] * (len(sizes) + 1), len(sizes), 0  # shards for the groups from here on
+    for i in reversed(range(len(sizes))):
+        held += sizes[i]
+        while held > capacity:
+            end -= 1
+            held -= sizes[end]
+        needed[i] = needed[end] + 1
+    shard, filled, left, out = 0, 0, sum(sizes), []
+    for i, size in enumerate(sizes):
+        open_ = shards - shard
+        enough = filled + size / 2 > left / open_ and needed[i] < open_
+        if filled and (enough or filled + size > capacity):
+            shard, filled, left = shard + 1, 0, left - filled
+        filled += size
+        out.append(shard)
+    return out
+
+
 def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``id_col``, ``size``, ``text_crc32``, ``shard`` and ``slot`` for every row of ``docs``.
 
@@ -60,10 +85,10 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, id_col: str = "doc_id",
                        F.crc32(body.cast("binary")).alias("text_crc32"), cell.alias("_cell"),
                        F.pmod(F.xxhash64(id_col), F.lit(NUMBERING_PARTS)).cast("int").alias("_part")).checkpoint()
     counts = rows.groupBy("_cell", "_part").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes")).checkpoint()
-    cells = counts.groupBy("_cell").agg(F.sum("rows"), F.sum("bytes")).orderBy("_cell").collect()
+    cells = counts.groupBy("_cell").agg(F.sum("rows"), F.sum("bytes").alias("bytes")).orderBy(F.desc("bytes"), "_cell").collect()
     sizes = [r[2] for r in cells]
     placed, before, last = [], 0, 0
-    for (number, count, _), shard in zip(cells, cut_points(sizes, smallest_capacity(sizes, shards))):
+    for (number, count, _), shard in zip(cells, even_cuts(sizes, shards)):
         before = 0 if shard != last else before
         placed.append((number, shard, before))
         before, last = before + count, shard

@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from cabflow.llm.chat_turns import ROLES, parse_transcripts, train
-from cabflow.llm.sharding import assign_shards, cut_points, smallest_capacity
+from cabflow.llm.sharding import assign_shards, cut_points, even_cuts, smallest_capacity
 from cabflow.llm.source_mix import apply_mix, mix_documents, route, share_out, take_to_quotas
 
 
@@ -46,6 +46,21 @@ def test_capacity_is_the_least_possible():
         assert capacity == max(sizes) or cut_points(sizes, capacity - 1)[-1] >= 3
 
 
+def test_even_cuts_fill_every_shard_within_the_capacity():
+    for sizes in product([1, 4, 9, 30], repeat=5):
+        sizes = sorted(sizes, reverse=True)
+        shard = even_cuts(sizes, 3)
+        assert shard == sorted(shard) and {*shard} == {0, 1, 2}
+        assert max(sum(s for s, n in zip(sizes, shard) if n == i) for i in range(3)) <= smallest_capacity(sizes, 3)
+
+
+def test_one_large_group_leaves_the_other_shards_equal(spark):
+    text = F.when(F.col("id") % 3 == 0, F.lit("the same text")).otherwise(F.format_string("text %08d", "id"))
+    rows = assign_shards(spark.range(12_000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    *others, large = sorted(r.bytes for r in rows.groupBy("shard").agg(F.sum("size").alias("bytes")).collect())
+    assert len(others) == 39 and large == 4000 * 29 and others[-1] < 1.05 * others[0]
+
+
 def test_shards_hold_equal_texts_together(docs, texts, no_docs):
     rows = assign_shards(docs, 4).collect()
     assert len(rows) == len(texts)
