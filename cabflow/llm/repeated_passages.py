@@ -6,9 +6,14 @@ same minimiser form a super-k-mer, which travels as one packed string to the
 bucket of its minimiser.  Equal windows therefore meet in one bucket, where they
 are sorted by hash and compared byte by byte.
 
+A frequent word pair is the minimiser of very many windows.  The text of every
+bucket is therefore measured first, and the windows of a crowded bucket are dealt
+to several by the hash of all their words, so equal ones still meet.
+
 A super-k-mer that occurs in several documents of one packing step is sent for
 the smallest id only, since the others are decided there.  A passage that
 fills the corpus so reaches its bucket once per step, not once per document.
+What is decided already goes to any bucket.
 """
 
 from __future__ import annotations
@@ -29,6 +34,8 @@ from cabflow.llm.text import read_documents, sha256_utf8
 WINDOW_WORDS = 13
 #: Bytes of text packed in one step, and bytes of packed text planned for a bucket.
 STEP_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20
+#: A bucket with more than so many times ``BUCKET_BYTES`` is crowded.
+CROWDED = 4
 #: Longer texts are packed in overlapping pieces of so many words.
 PIECE_WORDS = 200_000
 _BASE = 0x9E3779B97F4A7C15
@@ -96,33 +103,82 @@ def _word_ranges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], ends[:-1] + 1]).astype(np.int64), ends
 
 
-def pack(pieces: list[tuple[int, int, int, list[bytes]]], buckets: int, k: int) -> Iterator[tuple[int, bytes]]:
+class Buckets:
+    """Numbers of the buckets; ``parts`` tells over how many each minimiser's bucket is dealt."""
+
+    def __init__(self, parts: np.ndarray):
+        self.parts, self.first = parts, np.cumsum(parts) - parts
+        self.count = int(parts.sum())
+
+    @classmethod
+    def planned(cls, text_bytes: int, bucket_bytes: int) -> Buckets:
+        return cls(np.ones(3 * text_bytes // bucket_bytes + 1, np.int64))
+
+    def split(self, crowded: dict[int, int], bucket_bytes: int, k: int) -> Buckets:
+        """Deal the ``crowded`` buckets, given with their bytes, over parts of about ``bucket_bytes``.
+
+        Windows that travel alone take up to k / 2 times the bytes of their super-k-mer.
+        """
+        parts = self.parts.copy()
+        for bucket, size in crowded.items():
+            parts[bucket] = size * k // (2 * bucket_bytes) + 1
+        return Buckets(parts)
+
+
+class Runs:
+    """The super-k-mers in ``pieces`` of (doc, tag, first word, words), and their buckets.
+
+    In a bucket of several parts, a run ends where the next window belongs to another part.
+    """
+
+    def __init__(self, pieces: list[tuple[int, int, int, list[bytes]]], buckets: Buckets, k: int):
+        self.text = b"".join(b" ".join(p[3]) + b" " for p in pieces)
+        self.ranges, (starts, ends) = Ranges(self.text), _word_ranges(self.text)
+        counts = np.array([len(p[3]) for p in pieces])
+        piece = np.repeat(np.arange(len(pieces)), counts)
+        pairs = self.ranges.hashes(starts[:-1], ends[1:])
+        least = sliding_window_view(pairs, k - 1).argmin(axis=1) + np.arange(len(pairs) - k + 2)
+        windows = np.flatnonzero(piece[: len(least)] == piece[k - 1:])
+        least = least[windows]
+        home = ((pairs[least] >> np.uint64(20)) % np.uint64(len(buckets.parts))).astype(np.int64)
+        bucket, dealt = buckets.first[home], np.flatnonzero(buckets.parts[home] > 1)
+        whole = self.ranges.hashes(starts[windows[dealt]], ends[windows[dealt] + k - 1]) >> np.uint64(20)
+        bucket[dealt] += (whole % buckets.parts[home[dealt]].astype(np.uint64)).astype(np.int64)
+        new = np.concatenate([[True], (np.diff(windows) != 1) | (np.diff(least) != 0) | (np.diff(bucket) != 0)])
+        first = windows[new]
+        last = windows[np.append(np.flatnonzero(new)[1:] - 1, len(windows) - 1)] + k - 1
+        self.bucket, self.piece, self.words = bucket[new], piece[first], last - first + 1
+        self.within = first - (np.cumsum(counts) - counts)[self.piece]
+        self.starts, self.ends = starts[first], ends[last]
+
+
+def weigh(pieces: list[tuple[int, int, int, list[bytes]]], buckets: Buckets, k: int) -> np.ndarray:
+    """Bytes of text that ``pieces`` hold for each bucket."""
+    pieces = [p for p in pieces if len(p[3]) >= k]
+    if not pieces:
+        return np.zeros(buckets.count)
+    runs = Runs(pieces, buckets, k)
+    return np.bincount(runs.bucket, runs.ends - runs.starts + 1, buckets.count)
+
+
+def pack(pieces: list[tuple[int, int, int, list[bytes]]], buckets: Buckets, k: int) -> Iterator[tuple[int, bytes]]:
     """``(bucket, packed string)`` of the super-k-mers in ``pieces`` of (doc, tag, first word, words)."""
     pieces = [p for p in pieces if len(p[3]) >= k]
     if not pieces:
         return
-    text = b"".join(b" ".join(p[3]) + b" " for p in pieces)
-    ranges, (starts, ends) = Ranges(text), _word_ranges(text)
-    counts = np.array([len(p[3]) for p in pieces])
-    piece = np.repeat(np.arange(len(pieces)), counts)
-    within = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
-    pairs = ranges.hashes(starts[:-1], ends[1:])
-    least = sliding_window_view(pairs, k - 1).argmin(axis=1) + np.arange(len(pairs) - k + 2)
-    windows = np.flatnonzero(piece[: len(least)] == piece[k - 1:])
-    new = np.concatenate([[True], (np.diff(windows) != 1) | (np.diff(least[windows]) != 0)])
-    first = windows[new]
-    last = windows[np.append(np.flatnonzero(new)[1:] - 1, len(windows) - 1)] + k - 1
-    doc, tag, base = (np.array([p[i] for p in pieces], np.int64)[piece[first]] for i in range(3))
-    decided = ranges.held_before(starts[first], ends[last], doc)
-    bucket = ((pairs[least[first]] >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
-    refs = np.stack([doc, tag, base + within[first], last - first + 1, decided])
+    runs = Runs(pieces, buckets, k)
+    text, starts, ends, bucket = runs.text, runs.starts, runs.ends, runs.bucket
+    doc, tag, base = (np.array([p[i] for p in pieces], np.int64)[runs.piece] for i in range(3))
+    decided = runs.ranges.held_before(starts, ends, doc)
+    bucket[decided] = hash((int(doc[0]), int(doc[-1]), int(base[0]))) % buckets.count
+    refs = np.stack([doc, tag, base + runs.within, runs.words, decided])
     order = np.argsort(bucket, kind="stable")
     cuts = np.append(np.flatnonzero(np.concatenate([[True], np.diff(bucket[order]) != 0])), len(order))
     squeeze = zstandard.ZstdCompressor(level=9)
     for a, b in zip(cuts, cuts[1:]):
         rows = order[a:b]
         sent = rows[~decided[rows]]
-        strings = b"".join([text[s:e] for s, e in zip(starts[first[sent]].tolist(), (ends[last[sent]] + 1).tolist())])
+        strings = b"".join([text[s:e] for s, e in zip(starts[sent].tolist(), (ends[sent] + 1).tolist())])
         yield int(bucket[rows[0]]), squeeze.compress(
             len(rows).to_bytes(8, "little") + np.ascontiguousarray(refs[:, rows]).tobytes() + strings)
 
@@ -156,7 +212,7 @@ def unpack_repeats(packed: list[bytes], k: int) -> np.ndarray:
 
 
 def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, id_col: str = "doc_id",
-                           text: str = "text") -> DataFrame:
+                           text: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``docs`` without the words of passages that a smaller id holds too.
 
     Adds ``n_words`` and ``n_removed``; ``text`` holds the words left, joined by
@@ -167,17 +223,12 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, id
     k, new = window_words, ["n_words", "n_removed"]
     key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(1 << 63)))
     size, = docs.agg(F.sum(F.octet_length(text))).first()
-    buckets = 3 * (size or 0) // BUCKET_BYTES + 1
+    planned = Buckets.planned(size or 0, bucket_bytes)
     # Only where ids repeat does it take a hash of the text to tell their rows apart.
     repeats = not docs.groupBy(id_col).count().where("count > 1").isEmpty()
     keyed = docs.withColumns({"_doc": key, "_tag": F.xxhash64(text) if repeats else F.lit(0).cast("bigint")})
 
-    def to_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed(pieces) -> pa.RecordBatch:
-            found = list(pack(pieces, buckets, k))
-            return pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int32()),
-                                               pa.array([f[1] for f in found], pa.binary())], ["bucket", "packed"])
-
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, int, list[bytes]]]]:
         pieces, held = [], 0
         for batch in batches:
             for doc, tag, body in zip(*(batch.column(i) for i in range(3))):
@@ -187,14 +238,31 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, id
                     pieces.append((doc.as_py(), tag.as_py(), at, part))
                     held += sum(map(len, part)) + len(part)
                     if held >= STEP_BYTES:
-                        yield packed(pieces)
+                        yield pieces
                         pieces, held = [], 0
-        yield packed(pieces)
+        yield pieces
+
+    def to_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(planned.count)
+        for pieces in steps(batches):
+            total += weigh(pieces, planned, k)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used].astype(np.int64))], ["bucket", "bytes"])
+
+    def to_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pieces in steps(batches):
+            found = list(pack(pieces, buckets, k))
+            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int32()),
+                                              pa.array([f[1] for f in found], pa.binary())], ["bucket", "packed"])
 
     def repeated(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(unpack_repeats(frame["packed"].tolist(), k).T, columns=["_doc", "_tag", "first", "end"])
 
-    spans = keyed.select("_doc", "_tag", text).mapInArrow(to_buckets, "bucket int, packed binary").groupBy("bucket").applyInPandas(
+    read = keyed.select("_doc", "_tag", text)
+    weights = read.mapInArrow(to_weights, "bucket int, bytes bigint").groupBy("bucket").agg(F.sum("bytes").alias("bytes"))
+    crowded = dict(weights.where(F.col("bytes") > CROWDED * bucket_bytes).collect())
+    buckets = planned.split(crowded, bucket_bytes, k)
+    spans = read.mapInArrow(to_buckets, "bucket int, packed binary").groupBy("bucket").applyInPandas(
         repeated, "_doc bigint, _tag bigint, first bigint, end bigint")
     spans = spans.groupBy("_doc", "_tag").agg(F.collect_list(F.struct("first", "end")).alias("_spans"))
     rest = [c for c in docs.columns if c not in (text, *new)]

@@ -3,9 +3,12 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
+
 from cabflow.llm.line_runs import LineRuns, drop_common_lines
 from cabflow.llm.quality_rules import keep_good_documents, quality_verdicts
-from cabflow.llm.repeated_passages import drop_repeated_passages
+from cabflow.llm.repeated_passages import CROWDED, Buckets, Ranges, drop_repeated_passages, pack, unpack_repeats, weigh
 from cabflow.session import new_run_dir
 
 BLANKS = " \t\n\x0b\f\r"
@@ -65,7 +68,8 @@ def test_runs_are_compacted(spark):
     assert common[1, 1][0] >= 3 and common[1, 1][1] == 9 and common[2, 6] == (1, 6)
 
 
-def test_passages_of_earlier_documents_are_removed(docs, texts):
+@pytest.mark.parametrize("bucket_bytes", [4 << 20, 300])
+def test_passages_of_earlier_documents_are_removed(docs, texts, bucket_bytes):
     first = {}
     for i, text in texts:
         w = words(text)
@@ -81,11 +85,31 @@ def test_passages_of_earlier_documents_are_removed(docs, texts):
                 keep[k:k + 13] = [False] * 13
         return i, " ".join(x for x, k in zip(w, keep) if k), len(w), len(w) - sum(keep)
 
-    found = drop_repeated_passages(docs)
+    found = drop_repeated_passages(docs, bucket_bytes=bucket_bytes)
     assert Counter(map(tuple, found.select("doc_id", "text", "n_words", "n_removed").collect())) == Counter(
         expected(*t) for t in texts)
 
 
+def test_a_frequent_word_pair_is_dealt_over_buckets():
+    # The pair with the smallest hash of many, so that it is the minimiser wherever it stands.
+    names = [b"a%d" % i for i in range(5000)]
+    hashes = [int(Ranges(n + b" " + n).hashes(np.array([0]), np.array([2 * len(n) + 1]))[0]) for n in names]
+    pair = [names[hashes.index(min(hashes))]] * 2
+    pieces = [(doc, 0, 0, [w for i in range(50) for w in (*pair, *(b"w%d-%d" % (doc % 90, 9 * i + j) for j in range(9)))])
+              for doc in range(100)]
+    size, most = sum(len(w) + 1 for p in pieces for w in p[3]), 20_000
+    planned = Buckets.planned(size, most)
+    before = weigh(pieces, planned, 13)
+    crowded = {i: int(n) for i, n in enumerate(before) if n > CROWDED * most}
+    buckets = planned.split(crowded, most, 13)
+    assert before.max() > size / 2 and weigh(pieces, buckets, 13).max() <= CROWDED * most
+    found = {}
+    for bucket, packed in [x for half in (pieces[:50], pieces[50:]) for x in pack(half, buckets, 13)]:
+        found.setdefault(bucket, []).append(packed)
+    rows = np.concatenate([unpack_repeats(packed, 13) for packed in found.values()], axis=1)
+    assert {*rows[0].tolist()} == {*range(90, 100)}
+
+
 def test_empty_tables(no_docs):
     assert keep_good_documents(no_docs).count() == 0
     assert drop_common_lines(no_docs).count() == 0
