@@ -5,8 +5,8 @@ routes the words of each pattern to the quotas of its sources; a second use of t
 same words costs more than the first, a third more than the second, so texts
 repeat only where the quotas need it.  The flow runs over patterns, of which
 there are few, never over documents.  Each pattern then takes whole passes
-over its documents and the rest in a seeded order, whose last document is cut
-to the words still missing.
+over its documents and the rest in a seeded order.  Of the last document only the
+words still missing count as taken; the mixed corpus holds it whole.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabflow.llm.text import WORD_PATTERN, read_documents, words
+from cabflow.llm.text import WORD_PATTERN, read_documents
 from cabflow.session import shared_dir
 
 WEIGHTS = (5, 2, 1)
@@ -152,15 +152,12 @@ def mixture_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_mix(docs: DataFrame) -> DataFrame:
     """The mixed corpus in the columns of ``docs``: a row per use of a document.
 
-    The text of a partial use is the words that are taken, joined by single spaces.
+    Texts are never cut: a partial use takes the whole document, so a source exceeds
+    its target by less than one document.
     """
     taken = mix_documents(docs).groupBy(F.col("doc_id").alias("_id"), "row_key").agg(
         F.max("size").alias("_size"), F.max("taken").alias("_taken")).where("_taken > 0")
-    uses = F.expr("transform(sequence(0, int((_taken - 1) div _size)), i -> least(_size, _taken - i * _size))")
-    used = docs.withColumn("_key", _row_key()).join(
-        taken.select("_id", F.col("row_key").alias("_same"), "_size", F.explode(uses).alias("_words")),
-        (F.col("_key") == F.col("_same")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    start = F.array_join(F.slice(words(F.col("text")), F.lit(1), F.col("_words").cast("int")), " ")
-    text = F.when(F.col("_words") < F.col("_size"), start).otherwise(F.col("text"))
-    return used.withColumn("text", text).withColumn(
-        "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    uses = F.expr("sequence(0, int((_taken - 1) div _size))")
+    return docs.withColumn("_key", _row_key()).join(
+        taken.select("_id", F.col("row_key").alias("_same"), F.explode(uses).alias("_use")),
+        (F.col("_key") == F.col("_same")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select(*[docs[c] for c in docs.columns])

@@ -40,7 +40,7 @@ def dedupe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat and cut sources to their target weights."""
+    """Repeat or leave out whole documents until sources are near their target weights."""
     return apply_mix(docs)
 
 

@@ -31,6 +31,14 @@ def test_mix_meets_every_target(docs, texts, no_docs):
     assert apply_mix(no_docs).count() == mix_documents(no_docs).count() == 0
 
 
+def test_mixed_documents_are_whole(docs, texts):
+    targets = {r.source: r.target for r in mix_documents(docs).select("source", "target").distinct().collect()}
+    mixed, longest = apply_mix(docs).collect(), max(len((t or "").split()) for _, t in texts)
+    assert {(r.doc_id, r.text) for r in mixed} <= {*texts}
+    for source, target in targets.items():
+        assert -1 <= sum(len(r.text.split()) for r in mixed if r.source == source) - target < longest
+
+
 def test_overlapping_sources(spark):
     sized = spark.range(200).select(F.col("id").alias("doc_id"), F.lit(10).alias("size"), F.when(
         F.col("id") < 50, F.array(F.lit("a"), F.lit("b"))).when(F.col("id") < 190, F.array(F.lit("b"))).alias("sources"))
