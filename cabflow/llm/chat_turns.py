@@ -83,8 +83,8 @@ class SpeakerModel:
 def train(labelled: DataFrame) -> SpeakerModel:
     """Count a model from all rows of ``labelled(text, line_turns)``.
 
-    ``line_turns`` holds, for every line, ``role`` and ``turn`` as a struct.  Rows with
-    nulls there are left out.
+    ``line_turns`` holds, for every line, ``role`` and ``turn`` as a struct.  Rows where
+    either column is null are left out, and so are lines whose role is not in ``ROLES``.
     """
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((STATES, 1 + STATES + SIGNS), np.int64)
@@ -93,12 +93,14 @@ def train(labelled: DataFrame) -> SpeakerModel:
                 signs, _, numbers = _lines(text)
                 before = turn = None
                 for sign, i in zip(signs, numbers):
-                    state = 2 * ROLES.index(turns[i]["role"]) + (turns[i]["turn"] == turn)
-                    total[state, 1 + STATES + sign] += 1
-                    if before is None:
-                        total[state, 0] += 1
-                    else:
-                        total[before, 1 + state] += 1
+                    role, same = turns[i]["role"], turns[i]["turn"] == turn
+                    state = 2 * ROLES.index(role) + same if role in ROLES else -1
+                    if state >= 0:
+                        total[state, 1 + STATES + sign] += 1
+                        if before is None:
+                            total[state, 0] += 1
+                        elif before >= 0:
+                            total[before, 1 + state] += 1
                     before, turn = state, turns[i]["turn"]
         cells = np.flatnonzero(total)
         yield pd.DataFrame({"cell": cells, "n": total.ravel()[cells]})
