@@ -34,9 +34,19 @@ def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs.select("doc_id", "text"), SHINGLE_WORDS, MAX_BITS)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keep one document of each near-duplicate group: the one with the smallest id, null last.
+
+    Of rows that share this id, the hash of the whole row decides.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("last"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.xxhash64(*docs.columns).alias("row"))
+    keyed = docs.withColumn("_key", key)
+    groups = near_duplicate_groups(keyed.select("_key", "text"), SHINGLE_WORDS, MAX_BITS, "_key").where("_key = component_id")
+    first = groups.groupBy("_key").agg(F.count("*").alias("rows")).checkpoint()
+    kept = keyed.join(first.select("_key"), "_key", "left_semi")
+    if not first.where("rows > 1").isEmpty():  # rows that are equal in every column
+        kept = kept.dropDuplicates(["_key"])
+    return kept.select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

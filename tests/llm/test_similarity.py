@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from corpus_pipeline import dedupe_documents
 from cabflow.llm.components import connected_components
 from cabflow.llm.fingerprints import fingerprint_texts, near_fingerprints
 from cabflow.llm.simhash_neighbours import near_duplicate_groups, near_links, simhash
@@ -60,6 +61,13 @@ def test_documents_join_the_smallest_id(docs, texts):
     assert Counter(map(tuple, found)) == Counter((i, prints[t], least[group[prints[t]]]) for i, t in texts)
 
 
+def test_one_row_stays_of_each_group(spark):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(1, a), (1, a), (1, b), (None, a), (None, c), (None, c), (2, d), (3, d), (3, b)]
+    left = dedupe_documents(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), "")
+    assert Counter(map(tuple, left.collect())) == Counter([(1, a), (1, b), (None, c), (2, d)])
+
+
 def test_block_tables_find_every_near_fingerprint(spark):
     prints = near_copies(9)
     df = spark.createDataFrame([(p,) for p in prints], "p bigint")
