@@ -1,8 +1,8 @@
 """Quality rules: clean each document line by line, then reject documents that lose too much.
 
 A line fails when it shouts, when it is made of symbols or table cells, when
-it is navigation or a boilerplate phrase, or when it is a long run without any
-closing mark.  Failing lines are removed.  A document is rejected when too
+it is a boilerplate phrase or one of many menu entries in a row, or when it is a
+long run without any closing mark.  Failing lines are removed.  A document is rejected when too
 many of its words went with them, when it is very short, or when it repeats
 itself.  All rules are built-in Spark functions over one row, so nothing is
 shuffled.
@@ -30,10 +30,19 @@ MARKS = "[.!?:;,\"'’”»…。！？،؟।]"
 #: Phrases of site furniture; they fail a line of at most so many characters.
 MAX_BOILERPLATE_CHARS = 200
 BOILERPLATE = (
-    "(?i)^(home|menu|skip to (main )?content|back to top|read more|share this|log ?in|sign (in|up)|subscribe)\\b"
-    "|\\b(accept|use[sd]?) (all )?cookies\\b|\\benable javascript\\b|\\bterms of (use|service)\\b"
+    "(?i)\\b(accept|use[sd]?) (all )?cookies\\b|\\benable javascript\\b|\\bterms of (use|service)\\b"
     "|\\bprivacy policy\\b|\\ball rights reserved\\b|\\blorem ipsum\\b"
 )
+#: Starts of navigation; a longer line (in characters) that begins like this is prose.
+MAX_NAVIGATION_CHARS = 40
+NAVIGATION = "(?i)^(home|menu|skip to (main )?content|back to top|read more|share this|log ?in|sign (in|up)|subscribe)\\b"
+#: So many lines in a row, blank ones aside, of one to three words without digits or marks are a menu.
+MENU_LINES = 8
+_ENTRY = r"[\p{L}\p{M}&'’/-]++(?: [\p{L}\p{M}&'’/-]++){0,2}+"
+_LINE_END = r"[ \t\r]*+(?:\n\s*+|\z)"
+#: Matches a menu line by line: at its first lines by looking ahead, then from where the last match ended.
+MENU = (rf"(?:(?<![^\n])(?=[ \t]*+(?:{_ENTRY}{_LINE_END}){{{MENU_LINES}}})|\G(?!^))"
+        rf"([ \t]*+{_ENTRY})({_LINE_END})")
 
 
 def text_measures(df: DataFrame, text: str = "text") -> DataFrame:
@@ -88,7 +97,8 @@ def passes_line_rules(line: Column) -> Column:
     """
     noisy = line.rlike(f"{SYMBOLS}|{SHOUTS}") & (
         _count(line, f"{SYMBOLS}|{SHOUTS}") > _count(line, WORD_PATTERN) * MAX_SYMBOLS_PER_WORD)
-    boilerplate = (F.length(line) <= MAX_BOILERPLATE_CHARS) & line.rlike(BOILERPLATE)
+    boilerplate = ((F.length(line) <= MAX_BOILERPLATE_CHARS) & line.rlike(BOILERPLATE)) | (
+        (F.length(line) <= MAX_NAVIGATION_CHARS) & line.rlike(NAVIGATION))
     endless = (F.length(line) > MAX_CHARS_WITHOUT_MARK) & ~line.rlike(MARKS)
     return ~(noisy | endless | boilerplate)
 
@@ -99,7 +109,8 @@ def quality_verdicts(docs: DataFrame, text: str = "text") -> DataFrame:
     ``clean_text`` is the text without its failing lines (null stays null).
     Null, empty and short texts fail.
     """
-    n, lines = F.col("n_words"), F.split(text, "\n")
+    # Menu entries get the symbols of table cells, which the line rules remove.
+    n, lines = F.col("n_words"), F.split(F.regexp_replace(text, F.lit(MENU), F.lit("||$1||$2")), "\n")
     removed = F.coalesce(F.array_join(F.filter(lines, lambda x: ~passes_line_rules(x)), "\n"), F.lit(""))
     judged = with_computed(
         text_measures(docs, text), _lost=_count(removed, WORD_PATTERN),

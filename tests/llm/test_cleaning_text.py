@@ -39,6 +39,18 @@ def test_junk_goes_and_clean_text_stays(spark):
     assert kept.keys() == {1, 2} and kept[1].text == kept[2].text == clean and kept[2].n_chars == len(clean)
 
 
+def test_menus_go_and_prose_stays(spark):
+    clean = " ".join(f"Item{i} has part{i * 7}." for i in range(30))
+    menu = ["Products", "Careers", "About us", "Our team", "Press", "", "Contact", "Help and support", "Shop", "Blog"]
+    prose = "Home is where most of the people in this small survey said that they read."
+    steps = "\n".join(["Flour", "Milk", "Two eggs"])
+    texts = ["\n".join(menu * 6), "\n".join([clean, *menu]), f"{clean}\n{prose}\n{steps}", f"{clean}\nHome"]
+    rows = [(i, t, 0) for i, t in enumerate(texts)]
+    kept = {r.doc_id: r.text.rstrip() for r in keep_good_documents(
+        spark.createDataFrame(rows, "doc_id bigint, text string, n_chars int")).collect()}
+    assert kept == {1: clean, 2: texts[2], 3: clean}
+
+
 def test_common_lines_stay_in_the_newest_document(docs, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     key = lambda line: line.strip(BLANKS).translate(lower)
