@@ -5,13 +5,14 @@ as raw little-endian integers, 16 bits wide if the vocabulary allows, and their
 counts.  It holds no keys.  The index is a minimal perfect hash function per
 bucket of keys: it sends each key to a slot of its own, and the slot holds a
 fingerprint of the key, the block and the offset.  Both are Parquet tables in a
-folder that the whole cluster can reach.
+folder that the whole cluster can reach.  The index has a folder per bucket, so a
+read by keys opens only the buckets and blocks that it needs.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +29,7 @@ from cabflow.session import new_run_dir
 #: Bytes of text that one task encodes, and ids that a block holds at least, unless it is a task's last.
 TASK_BYTES, BLOCK_IDS = 24 << 20, 1 << 20
 BUCKET_KEYS = 20_000
+INDEX = "levels array<binary>, prints array<int>, blocks array<bigint>, places array<int>, buckets int, bucket int"
 
 _tokenizers: dict[int, Tokenizer] = {}
 
@@ -165,20 +167,23 @@ class TokenStore:
 
         self._buckets(places, buckets).groupBy("bucket").applyInPandas(
             build, "bucket int, levels array<binary>, prints array<int>, blocks array<bigint>, places array<int>"
-        ).withColumn("buckets", F.lit(buckets)).write.parquet(f"{self.folder}/index")
+        ).withColumn("buckets", F.lit(buckets)).write.partitionBy("bucket").parquet(f"{self.folder}/index")
 
     def _payload(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/payload")
 
-    def locate(self, keys: DataFrame) -> DataFrame:
+    def locate(self, keys: DataFrame, few: bool = False) -> DataFrame:
         """``key, block, place`` for every known key in the first column of ``keys``.
 
         An unknown key is recognised by its fingerprint, except for one in two billion.
+        With ``few`` keys, only their buckets of the index are read.
         """
-        index = self.spark.read.parquet(f"{self.folder}/index")
+        index = self.spark.read.schema(INDEX).parquet(f"{self.folder}/index")
         first = index.select("buckets").first()
         asked = self._buckets(keys.select(F.col(keys.columns[0]).cast("bigint").alias("key")).where("key IS NOT NULL"),
                               first[0] if first else 1)
+        if few:
+            index = index.where(F.col("bucket").isin([r[0] for r in asked.select("bucket").distinct().collect()]))
 
         def look_up(asked: pd.DataFrame, index: pd.DataFrame) -> pd.DataFrame:
             own = asked["key"].to_numpy(np.int64)
@@ -194,6 +199,14 @@ class TokenStore:
         return asked.groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(
             look_up, "key bigint, block bigint, place int")
 
+    def read(self, keys: Sequence[int]) -> DataFrame:
+        """``key, token_ids`` of the known ones among ``keys``, decoding only the blocks that hold them."""
+        asked = self.spark.createDataFrame([(k,) for k in {*keys}], "key bigint")
+        found = self.locate(asked, few=True).collect()
+        places = self.spark.createDataFrame(found, "key bigint, block bigint, place int")
+        blocks = self._payload().where(F.col("block").isin([*{r.block for r in found}]))
+        return self._decoded(blocks).join(F.broadcast(places), ["block", "place"]).select("key", "token_ids")
+
     def documents(self) -> DataFrame:
         """Every stored document: ``block, place, start, token_ids``.
 
@@ -203,7 +216,11 @@ class TokenStore:
         totals = self._payload().select("block", F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, n: a + n).alias("n"))
         before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
         starts = totals.select("block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("block_start"))
+        return self._decoded(self._payload()).join(F.broadcast(starts), "block").select(
+            "block", "place", (F.col("block_start") + F.col("own_start")).alias("start"), "token_ids")
 
+    def _decoded(self, blocks: DataFrame) -> DataFrame:
+        """``block, place, own_start, token_ids`` of every document in ``blocks`` of the payload."""
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for i in range(batch.num_rows):
@@ -219,10 +236,8 @@ class TokenStore:
                              pa.array([ids[ends[k] - counts[k]:ends[k]].astype("<u4").tobytes() for k in few], pa.binary())],
                             ["block", "place", "own_start", "token_ids"])
 
-        stored = self._payload().select("block", "width", "ids", "counts").mapInArrow(
+        return blocks.select("block", "width", "ids", "counts").mapInArrow(
             read, "block bigint, place int, own_start bigint, token_ids binary")
-        return stored.join(F.broadcast(starts), "block").select(
-            "block", "place", (F.col("block_start") + F.col("own_start")).alias("start"), "token_ids")
 
 
 def stored_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

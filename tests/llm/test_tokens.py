@@ -8,6 +8,7 @@ from pathlib import Path
 import numpy as np
 from tokenizers import Tokenizer
 
+from cabflow.llm import token_store
 from cabflow.llm.byte_pair import WordVocabulary, encode_texts
 from cabflow.llm.token_store import PerfectHash, TokenStore
 from cabflow.session import new_run_dir
@@ -57,6 +58,20 @@ def test_store_finds_each_document(spark, docs, texts, no_docs):
     found = store.locate(asked).join(store.documents(), ["block", "place"]).collect()
     assert {r.key for r in found} == {i for i in ids if i is not None}
     assert all(bytes(r.token_ids) in ids[r.key] for r in found)
+    some = store.read([101, 105, -5]).collect()
+    assert {r.key for r in some} == {101, 105} and all(bytes(r.token_ids) in ids[r.key] for r in some)
     empty = TokenStore(spark, new_run_dir(spark, "store"))
     empty.write(no_docs, str(BYTES), end_id=2)
-    assert empty.documents().count() == empty.locate(asked).count() == 0
+    assert empty.documents().count() == empty.locate(asked).count() == empty.read([1]).count() == 0
+
+
+def test_a_read_by_keys_opens_only_their_buckets_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(token_store, "BUCKET_KEYS", 20)
+    monkeypatch.setattr(token_store, "TASK_BYTES", 500)
+    store = TokenStore(spark, new_run_dir(spark, "store"))
+    store.write(spark.range(200).selectExpr("id AS doc_id", "concat('text ', id) AS text"), str(BYTES), end_id=2)
+    index, decoded, opened = Path(store.folder.removeprefix("file:"), "index"), store._decoded, []
+    monkeypatch.setattr(store, "_decoded", lambda blocks: opened.append(blocks.count()) or decoded(blocks))
+    assert len([*index.glob("bucket=*")]) > 5 and store._payload().count() > 2
+    assert store.locate(spark.range(7, 8), few=True).count() == 1
+    assert [r.key for r in store.read([7]).collect()] == [7] and opened == [1]
