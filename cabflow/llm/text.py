@@ -11,6 +11,8 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabflow.session import new_run_dir
+
 BLANKS = " \t\n\x0b\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 _BLANK_RUN = r"[\x20\x09-\x0D]+"
@@ -20,6 +22,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` after writing it to the shared folder, so nothing before it runs twice."""
+    folder = new_run_dir(df.sparkSession, label)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def trimmed(text: Column) -> Column:
     """The text without blanks at both ends."""
     return F.btrim(text, F.lit(BLANKS))
