@@ -35,7 +35,7 @@ MIN_DOCUMENTS = 3
 #: Terms of a shard and bytes of terms in a portion, about; each term takes some 60 bytes more while it is looked up.
 SHARD_TERMS, PORTION_BYTES = 8192, 24 << 20
 #: Distinct terms that a task counts, and slots that it fills, before it passes them on.
-HELD_TERMS, HELD_SLOTS = 400_000, 12 << 20
+HELD_TERMS, HELD_SLOTS = 150_000, 6 << 20
 #: Shares are in billionths.
 SCALE = 1_000_000_000
 #: Terms reported for each source, at most.
@@ -61,11 +61,11 @@ def _known(docs: DataFrame) -> DataFrame:
 def kept_terms(docs: DataFrame) -> DataFrame:
     """``lang, term`` for the terms that enough documents of the language hold."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def held() -> pa.RecordBatch:
-            pairs = [(lang, term.decode(), n) for lang, found in by_lang.items() for term, n in found.items()]
-            langs, terms, counts = zip(*pairs) if pairs else ([], [], [])
+        def held() -> Iterator[pa.RecordBatch]:
+            for lang, found in by_lang.items():
+                yield _rows(lang=(pa.string(), [lang] * len(found)), term=(pa.string(), [t.decode() for t in found]),
+                            n=(pa.int64(), found.values()))
             by_lang.clear()
-            return _rows(lang=(pa.string(), langs), term=(pa.string(), terms), n=(pa.int64(), counts))
 
         by_lang: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
         for batch in batches:
@@ -73,8 +73,8 @@ def kept_terms(docs: DataFrame) -> DataFrame:
                 for lang, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
                     by_lang[lang].update({*terms_of(text)})
                 if sum(map(len, by_lang.values())) >= HELD_TERMS:
-                    yield held()
-        yield held()
+                    yield from held()
+        yield from held()
 
     return docs.select("lang", "text").mapInArrow(count, "lang string, term string, n bigint").groupBy("lang", "term").agg(
         F.sum("n").alias("n")).where(F.col("n") >= MIN_DOCUMENTS).select("lang", "term")
@@ -137,17 +137,16 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 def count_slots(docs: DataFrame, shards: list[tuple]) -> DataFrame:
     """``lang, shard, source, counts``: partial counts of the terms in ``shards``, by slot."""
-    shared = docs.sparkSession.sparkContext.broadcast(shards)
+    shared = docs.sparkSession.sparkContext.broadcast(_Lookup(shards))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = _Lookup(shared.value)
         found: defaultdict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
         slots: dict[tuple[str, int, str], np.ndarray] = {}
 
         def fill() -> None:
             for (lang, source), counted in found.items():
                 numbers = np.fromiter(counted.values(), np.int64, len(counted))
-                for shard, size, at, own in lookup.slots(lang, [*counted]):
+                for shard, size, at, own in shared.value.slots(lang, [*counted]):
                     key = lang, shard, source
                     if key not in slots:
                         slots[key] = np.zeros(size, np.int64)
