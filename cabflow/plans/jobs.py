@@ -28,11 +28,11 @@ from cabflow.plans.registry import Dataset, get_mart, get_rule
 from cabflow.sources.landings import DELIVERED, Landing, read_landing
 from cabflow.sources.tables import (
     LayerTable,
+    append_rows,
     filter_partition,
     overwrite_table,
     replace_partition,
     scan_table_optional,
-    table_exists,
     table_schema,
 )
 
@@ -166,8 +166,8 @@ def refresh_period(
     """Bring one month through bronze, silver and every mart, in layer order.
 
     With no delivered landing every stage is skipped and no table changes.
-    Each layer is logged when it ends, a failed stage with its message before
-    the error is raised, so a resume repeats nothing that was finished.
+    The stages are logged together at the end, also if one fails; its result
+    then holds the message, and the error is raised.
     """
     stages = tuple(stages or stages_of(dataset))
     if landing is None or landing.status != DELIVERED:
@@ -179,15 +179,16 @@ def refresh_period(
         ]
         record_runs(spark, lake, results)
         return results
-    results = []
+    ended: list[tuple[StageResult, Exception | None]] = []
     for layer in _layers(stages):
         # Marts of one month read the same silver partition and write
         # different tables, so their Spark jobs run side by side.
         with ThreadPoolExecutor(max_workers=len(layer)) as pool:
-            ended = list(pool.map(lambda s: _attempt(spark, lake, dataset, s, landing, sources, at), layer))
-        _log_and_raise(spark, lake, ended)
-        results += [result for result, _ in ended]
-    return results
+            ended += pool.map(lambda s: _attempt(spark, lake, dataset, s, landing, sources, at), layer)
+        if any(error for _, error in ended):
+            break
+    _log_and_raise(spark, lake, ended)
+    return [result for result, _ in ended]
 
 
 def _attempt(spark, lake, dataset, stage, landing, sources, at) -> tuple[StageResult, Exception | None]:
@@ -233,12 +234,7 @@ def record_runs(spark: SparkSession, lake: Lake, results: Iterable[StageResult])
     ]
     if not rows:
         return
-    log = lake.stage_log()
-    df = spark.createDataFrame(rows, LOG_SCHEMA)
-    if not table_exists(spark, log):
-        overwrite_table(spark, df, log)
-    else:
-        df.write.mode("append").insertInto(log.name)
+    append_rows(spark, spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1), lake.stage_log())
 
 
 def replay_landings(

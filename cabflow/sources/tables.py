@@ -1,50 +1,67 @@
-"""Layer tables: partitioned Parquet registered in the session catalog.
-
-A table's rows live in a version folder below its root; the catalog entry
-points at the current one.  The folder ``current`` beside the versions records
-which one that is and its schema, so a new session, whose catalog is empty,
-finds the table again on its first use.  Two ways to write:
-
-* ``replace_partition`` rewrites one partition in the current version with
-  Spark's dynamic partition overwrite, so a failed job keeps the old rows.
-  Empty input clears the partition with a zero-row static overwrite (the
-  row count comes from an ``Observation`` on the same write, no second
-  pass).  Rows outside the partition fail the write.
-* ``overwrite_table`` writes a new version folder and only then repoints
-  the catalog, so a failed write leaves every old row in place.
-
-New columns are added to the table schema (older files read them as NULL);
-columns the table already has keep their first type and the input is cast
-to it.  Limits, compared with a transactional table format: one writer per
-table at a time, readers may see a partition switch mid-query, and old
-version folders are kept until an operator removes them.
+"""Layer tables: Parquet folders whose months are switched one at a time.
+
+Every write goes to a folder of its own.  Then a note beside the table says which
+folder each month is in now, and the session's catalog is told the new location.
+So a failed write changes nothing, and a reader sees a month as it was or as it is,
+never half of it: the files of the old one stay where they are.
+
+Notes are numbered, and no number is written twice.  A writer that finds its number
+taken reads the newer note and adds its month to that.  Every read and write here
+first compares the newest note with what the catalog was told, so a session that
+stays open sees, and keeps, what others have written meanwhile.  A new session finds
+all tables from the notes alone.
+
+New columns are added to a table's schema (older files read them as NULL); columns
+that it already has keep their first type and the input is cast to it.
+``cabflow.plans.upkeep`` merges small files and removes replaced folders.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import json
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cabflow.operators.schema import align_to_schema
+from cabflow.sources.storage import matching, read_text, write_once
 
 
 @dataclass(frozen=True)
 class LayerTable:
-    """A catalog name, the folder holding its versions, and its partition keys."""
+    """A catalog name, the folder holding the table, and its partition keys."""
 
     name: str
     root: str
     partition_cols: tuple[str, ...] = ("ano", "mes")
 
 
+@dataclass(frozen=True)
+class State:
+    """One note: the table's schema, its partition keys and the folder of each partition.
+
+    Partitions are written like ``ano=2023/mes=04``; a table without keys has the single one ``""``.
+    Folders are relative to the table's root.
+    """
+
+    number: int
+    schema: StructType
+    keys: tuple[str, ...]
+    folders: Mapping[str, str]
+
+
+#: Folders that this process has written, and what it last told the catalog about each table.
+written_folders: set[str] = set()
+_told: dict[str, tuple[str, State]] = {}
+_telling = threading.RLock()
+
+
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
@@ -57,50 +74,95 @@ def _ddl(fields: Sequence[StructField]) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
 
 
-def _new_version(table: LayerTable) -> str:
-    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    return f"{table.root.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
-
-
-def _record(spark: SparkSession, table: LayerTable, schema: StructType, location: str) -> None:
-    """Note beside the table which version is current; the latest note counts."""
-    at = dt.datetime.now(dt.timezone.utc).isoformat()
-    spark.createDataFrame([(at, location, schema.json())], "at string, location string, schema string").coalesce(
-        1).write.mode("append").json(f"{table.root.rstrip('/')}/current")
-
-
-def _recorded(spark: SparkSession, table: LayerTable) -> tuple[StructType, str] | None:
-    try:
-        notes = spark.read.schema("at string, location string, schema string").json(f"{table.root.rstrip('/')}/current")
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    last = notes.agg(F.max_by(F.struct("schema", "location"), "at").alias("last")).first()["last"]
-    return (StructType.fromJson(json.loads(last["schema"])), last["location"]) if last else None
+def _spec(partition: str) -> str:
+    """``ano=2023/mes=04`` as SQL."""
+    pairs = [p.split("=", 1) for p in partition.split("/")]
+    return "(" + ", ".join(f"`{k}` = {_lit(unquote(v))}" for k, v in pairs) + ")"
+
+
+def _root(table: LayerTable) -> str:
+    return table.root.rstrip("/")
+
+
+def new_folder(table: LayerTable, below: str = "") -> str:
+    """A new name for a folder of data, relative to the table's root."""
+    folder = "/".join(p for p in ("data", below, uuid.uuid4().hex[:16]) if p)
+    written_folders.add(f"{_root(table)}/{folder}")
+    return folder
+
+
+def latest_state(spark: SparkSession, table: LayerTable) -> State | None:
+    """What the newest note beside the table says, None if it was never written."""
+    notes = matching(spark, f"{_root(table)}/current/*.json")
+    if not notes:
+        return None
+    said = json.loads(read_text(spark, notes[-1]))
+    return State(int(notes[-1].rsplit("/", 1)[1][:-5]), StructType.fromJson(said["schema"]), tuple(said["keys"]), said["folders"])
+
+
+def commit(spark: SparkSession, table: LayerTable, change: Callable[[State | None], State]) -> State:
+    """Note a change on top of the newest state, whoever wrote that, and tell the catalog."""
+    while True:
+        before = latest_state(spark, table)
+        after = change(before)
+        after = replace(after, number=before.number + 1 if before else 1)
+        said = json.dumps({"schema": after.schema.jsonValue(), "keys": after.keys, "folders": dict(after.folders)}, indent=1)
+        if write_once(spark, f"{_root(table)}/current", f"{after.number:010d}.json", said, f"draft-{uuid.uuid4().hex}"):
+            _tell_catalog(spark, table, after)
+            return after
+
+
+def _tell_catalog(spark: SparkSession, table: LayerTable, state: State) -> None:
+    """Bring the catalog entry to ``state`` with as few changes as needed."""
+    with _telling:
+        root, known = _told.get(table.name, (None, None))
+        if not spark.catalog.tableExists(table.name):
+            known = None
+        elif known is None or root != _root(table) or known.keys != state.keys:  # not this process's entry for the table
+            spark.sql(f"DROP TABLE {_quote(table.name)}")
+            known = None
+        if known and known.number >= state.number:
+            return
+        name = _quote(table.name)
+        if known is None:
+            data = [f for f in state.schema.fields if f.name not in state.keys]
+            parts = f" PARTITIONED BY ({', '.join(f'`{k}`' for k in state.keys)})" if state.keys else ""
+            spark.sql(f"CREATE TABLE {name} ({_ddl([*data, *(StructField(k, StringType()) for k in state.keys)])}) USING parquet"
+                      f"{parts} LOCATION {_lit(f'{_root(table)}/{state.folders.get('', 'data')}')}")
+            known = replace(state, folders={"": state.folders.get("")})
+        names = {f.name for f in known.schema.fields}
+        if added := [f for f in state.schema.fields if f.name not in names]:
+            spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_ddl(added)})")
+        moved = {p: f"{_root(table)}/{folder}" for p, folder in state.folders.items() if known.folders.get(p) != folder}
+        if not state.keys:
+            for folder in moved.values():
+                spark.sql(f"ALTER TABLE {name} SET LOCATION {_lit(folder)}")
+        else:
+            new = [f"PARTITION {_spec(p)} LOCATION {_lit(f)}" for p, f in moved.items() if p not in known.folders]
+            if new:
+                spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(new)}")
+            for p, folder in moved.items():
+                if p in known.folders:
+                    spark.sql(f"ALTER TABLE {name} PARTITION {_spec(p)} SET LOCATION {_lit(folder)}")
+            for p in known.folders:
+                if p and p not in state.folders:
+                    spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION {_spec(p)}")
+        spark.sql(f"REFRESH TABLE {name}")
+        _told[table.name] = _root(table), state
 
 
 def table_exists(spark: SparkSession, table: LayerTable) -> bool:
-    """Whether the table has been written, in this session or an earlier one."""
-    if spark.catalog.tableExists(table.name):
-        return True
-    known = _recorded(spark, table)
-    if known:
-        _expose(spark, table, *known)
-    return known is not None
+    """Whether the table was ever written; brings the catalog up to date with it."""
+    state = latest_state(spark, table)
+    if state:
+        _tell_catalog(spark, table, state)
+    return state is not None
 
 
 def table_schema(spark: SparkSession, table: LayerTable) -> StructType | None:
     """The table's schema (data columns, then partition columns), None if absent."""
-    return spark.table(table.name).schema if table_exists(spark, table) else None
-
-
-def table_location(spark: SparkSession, table: LayerTable) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table.name)}").collect()
-    for r in rows:
-        if r.col_name == "Location":
-            return r.data_type
-    raise ValueError(f"{table.name} has no location")
+    state = latest_state(spark, table)
+    return state.schema if state else None
 
 
 def scan_table(spark: SparkSession, table: LayerTable) -> DataFrame:
@@ -110,7 +172,7 @@ def scan_table(spark: SparkSession, table: LayerTable) -> DataFrame:
 
 
 def scan_table_optional(spark: SparkSession, table: LayerTable) -> DataFrame | None:
-    return scan_table(spark, table) if table_exists(spark, table) else None
+    return spark.table(table.name) if table_exists(spark, table) else None
 
 
 def filter_partition(df: DataFrame, partition: Mapping[str, str]) -> DataFrame:
@@ -124,60 +186,24 @@ def filter_partition(df: DataFrame, partition: Mapping[str, str]) -> DataFrame:
     return df
 
 
-def _create(spark: SparkSession, table: LayerTable, schema: StructType, location: str) -> None:
-    data = [f for f in schema.fields if f.name not in table.partition_cols]
-    parts = [StructField(k, StringType()) for k in table.partition_cols]
-    partitioned = f" PARTITIONED BY ({', '.join(f'`{k}`' for k in table.partition_cols)})"
-    spark.sql(
-        f"CREATE TABLE {_quote(table.name)} ({_ddl(data + parts)}) USING parquet"
-        f"{partitioned if table.partition_cols else ''} LOCATION {_lit(location)}"
-    )
-
-
-def register_table(spark: SparkSession, table: LayerTable, schema: StructType, location: str) -> None:
-    """Expose a written version folder to SQL under the table's name, in later sessions too."""
-    if spark.catalog.tableExists(table.name):
-        spark.sql(f"DROP TABLE {_quote(table.name)}")
-    _expose(spark, table, schema, location)
-    _record(spark, table, schema, location)
-
-
-def _expose(spark: SparkSession, table: LayerTable, schema: StructType, location: str) -> None:
-    _create(spark, table, schema, location)
-    if table.partition_cols:
-        spark.sql(f"ALTER TABLE {_quote(table.name)} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {_quote(table.name)}")
+def _shaped(df: DataFrame, table: LayerTable, state: State | None) -> DataFrame:
+    """``df`` with the table's columns and types, then its own new columns, then the partition keys as strings."""
+    if state:
+        df = align_to_schema(df, state.schema)
+    own, new = {f.name for f in df.schema.fields}, df.schema.fields
+    before = [f for f in state.schema.fields if f.name not in table.partition_cols] if state else []
+    data = before + [f for f in new if f.name not in {*table.partition_cols, *(b.name for b in before)}]
+    return df.select(*[(F.col(f.name) if f.name in own else F.lit(None).cast(f.dataType)).alias(f.name) for f in data],
+                     *[F.col(k).cast("string").alias(k) for k in table.partition_cols])
 
 
-def _evolve(spark: SparkSession, table: LayerTable, df: DataFrame) -> DataFrame:
-    """Align ``df`` with an existing table: cast shared columns, add new ones.
-
-    Returns ``df`` with the table's columns in table order (NULL where the
-    input lacks one) followed by partition columns.
-    """
-    current = table_schema(spark, table)
-    df = align_to_schema(df, current)
-    known = {f.name for f in current.fields}
-    added = [f for f in df.schema.fields if f.name not in known]
-    if added:
-        spark.sql(f"ALTER TABLE {_quote(table.name)} ADD COLUMNS ({_ddl(added)})")
-        _record(spark, table, table_schema(spark, table), table_location(spark, table))
-    data = [f for f in current.fields if f.name not in table.partition_cols] + added
-    cols = [
-        (F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in data
-    ]
-    return df.select(*cols, *[F.col(k).cast("string").alias(k) for k in table.partition_cols])
-
-
-def _ordered(df: DataFrame, table: LayerTable) -> DataFrame:
-    data = [c for c in df.columns if c not in table.partition_cols]
-    return df.select(*data, *[F.col(k).cast("string").alias(k) for k in table.partition_cols])
-
-
-def evolve_schema(spark: SparkSession, table: LayerTable, df: DataFrame) -> DataFrame:
-    """Add ``df``'s new columns to the table and shape ``df`` like the table."""
-    return _evolve(spark, table, df) if table_exists(spark, table) else _ordered(df, table)
+def _merged(before: State | None, new: StructType) -> StructType:
+    """``new`` with the columns that another writer has added since it was shaped."""
+    mine = {f.name: f.dataType for f in new.fields}
+    others = before.schema.fields if before else []
+    if clash := [f.name for f in others if f.name in mine and f.dataType != mine[f.name]]:
+        raise ValueError(f"columns {clash} were added with another type meanwhile; run this write again")
+    return StructType([*new.fields, *(f for f in others if f.name not in mine)])
 
 
 def replace_partition(
@@ -194,57 +220,60 @@ def replace_partition(
     for k in table.partition_cols:
         if k not in df.columns:
             raise ValueError(f"input lacks partition column {k!r}")
-    if not table_exists(spark, table):
-        location = _new_version(table)
-        _create(spark, table, df.schema, location)
-        _record(spark, table, table_schema(spark, table), location)
-    shaped = _evolve(spark, table, df)
-    guarded = shaped.withColumns(
-        {
-            k: F.when(F.col(k) == F.lit(str(v)), F.col(k)).otherwise(
-                F.raise_error(F.lit(f"row outside partition {k}={v} of {table.name}"))
-            )
-            for k, v in partition.items()
-        }
-    )
+    shaped = _shaped(df, table, latest_state(spark, table))
+    for k, v in partition.items():
+        shaped = shaped.where((F.col(k) == F.lit(str(v))) | F.raise_error(F.lit(f"row outside partition {k}={v} of {table.name}")).cast("boolean"))
+    place = "/".join(f"{k}={partition[k]}" for k in table.partition_cols)
+    folder = new_folder(table, place)
+    rows = _write(shaped.drop(*table.partition_cols), f"{_root(table)}/{folder}")
+    commit(spark, table, lambda now: State(
+        0, _merged(now, shaped.schema), table.partition_cols, {**(now.folders if now else {}), place: folder}))
+    return rows
+
+
+def _write(df: DataFrame, folder: str, keys: Sequence[str] = ()) -> int:
     seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    location = table_location(spark, table)
-    (
-        guarded.observe(seen, F.count(F.lit(1)).alias("rows"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*table.partition_cols)
-        .parquet(location)
-    )
-    written = int(seen.get["rows"])
-    spec = ", ".join(f"`{k}` = {_lit(v)}" for k, v in partition.items())
-    if written == 0:
-        data = [f for f in shaped.schema.fields if f.name not in table.partition_cols]
-        empty = f"_cabflow_empty_{uuid.uuid4().hex[:8]}"
-        spark.createDataFrame([], StructType(data)).createOrReplaceTempView(empty)
-        cols = ", ".join(f"`{f.name}`" for f in data)
-        spark.sql(f"INSERT OVERWRITE TABLE {_quote(table.name)} PARTITION ({spec}) SELECT {cols} FROM {empty}")
-        spark.catalog.dropTempView(empty)
-    spark.sql(f"ALTER TABLE {_quote(table.name)} ADD IF NOT EXISTS PARTITION ({spec})")
-    spark.sql(f"REFRESH TABLE {_quote(table.name)}")
-    return written
+    writer = df.observe(seen, F.count(F.lit(1)).alias("rows")).write
+    (writer.partitionBy(*keys) if keys else writer).parquet(folder)
+    return int(seen.get["rows"])
+
+
+def _write_all(spark: SparkSession, df: DataFrame, table: LayerTable) -> tuple[int, dict[str, str]]:
+    """Write ``df`` to a new folder; returns its rows and the folder of each partition it has."""
+    folder = new_folder(table)
+    rows = _write(df, f"{_root(table)}/{folder}", table.partition_cols)
+    if not table.partition_cols:
+        return rows, {"": folder}
+    found = matching(spark, f"{_root(table)}/{folder}" + "/*=*" * len(table.partition_cols))
+    places = ["/".join(path.split("/")[-len(table.partition_cols):]) for path in found]
+    return rows, {place: f"{folder}/{place}" for place in places}
+
+
+def prepare_overwrite(spark: SparkSession, df: DataFrame, table: LayerTable) -> tuple[int, Callable[[], None]]:
+    """Write ``df`` beside the table; returns its rows and the step that makes them all that the table holds."""
+    shaped = _shaped(df, table, latest_state(spark, table))
+    rows, folders = _write_all(spark, shaped, table)
+    return rows, lambda: commit(spark, table, lambda now: State(0, _merged(now, shaped.schema), table.partition_cols, folders)) and None
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, table: LayerTable) -> int:
     """Replace every row of the table in one write; returns rows written.
 
-    The rows go to a new version folder; the catalog moves to it only after
-    the write succeeded, so a failure leaves the old rows readable.
+    A failed write leaves the old rows readable.
     """
-    shaped = evolve_schema(spark, table, df)
-    seen = Observation(f"rows-{uuid.uuid4().hex[:8]}")
-    location = _new_version(table)
-    writer = shaped.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
-    if table.partition_cols:
-        writer = writer.partitionBy(*table.partition_cols)
-    writer.parquet(location)
-    register_table(spark, table, shaped.schema, location)
-    return int(seen.get["rows"])
+    rows, switch = prepare_overwrite(spark, df, table)
+    switch()
+    return rows
+
+
+def append_rows(spark: SparkSession, df: DataFrame, table: LayerTable) -> None:
+    """Add rows to a table without partitions."""
+    state = latest_state(spark, table)
+    if state is None:
+        overwrite_table(spark, df, table)
+        return
+    _shaped(df, table, state).write.mode("append").parquet(f"{_root(table)}/{state.folders['']}")
+    commit(spark, table, lambda now: now)  # a new number, so that open sessions list the files again
 
 
 def replace_present_partitions(spark: SparkSession, df: DataFrame, table: LayerTable) -> None:
@@ -253,16 +282,7 @@ def replace_present_partitions(spark: SparkSession, df: DataFrame, table: LayerT
     Suited to complete snapshots (a streaming aggregate's full result),
     where a partition never disappears from one snapshot to the next.
     """
-    if not table_exists(spark, table):
-        location = _new_version(table)
-        _create(spark, table, df.schema, location)
-        _record(spark, table, table_schema(spark, table), location)
-    shaped = _evolve(spark, table, df)
-    (
-        shaped.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*table.partition_cols)
-        .parquet(table_location(spark, table))
-    )
-    spark.sql(f"ALTER TABLE {_quote(table.name)} RECOVER PARTITIONS")
-    spark.sql(f"REFRESH TABLE {_quote(table.name)}")
+    shaped = _shaped(df, table, latest_state(spark, table))
+    _, folders = _write_all(spark, shaped, table)
+    commit(spark, table, lambda now: State(
+        0, _merged(now, shaped.schema), table.partition_cols, {**(now.folders if now else {}), **folders}))

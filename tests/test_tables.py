@@ -92,15 +92,11 @@ def test_missing_raw_path_is_skipped_and_corrupt_file_raises(spark, tmp_path):
         scan_optional(spark, str(bad.parent)).count()
 
 
-def test_written_version_is_exposed_again_after_the_catalog_entry_is_gone(spark, table):
-    from cabflow.sources.tables import register_table, table_location, table_schema
-
+def test_table_is_found_again_after_the_catalog_entry_is_gone(spark, table):
     df = spark.createDataFrame([(1, "2023", "01"), (2, "2023", "02")], "v bigint, ano string, mes string")
     replace_partition(spark, df.where("mes = '01'"), table, JAN)
     replace_partition(spark, df.where("mes = '02'"), table, FEB)
-    location, schema = table_location(spark, table), table_schema(spark, table)
     spark.sql(f"DROP TABLE {table.name}")  # external: the files stay, as in a new session
-    register_table(spark, table, schema, location)
     back = scan_table(spark, table)
     assert dict(back.dtypes)["mes"] == "string"
     assert _rows(spark, table) == [(1, "2023", "01"), (2, "2023", "02")]
