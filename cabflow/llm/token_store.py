@@ -11,7 +11,9 @@ read by keys opens only the buckets and blocks that it needs.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
@@ -23,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from cabflow.llm.byte_pair import byte_letters
 from cabflow.llm.text import read_documents
 from cabflow.session import new_run_dir
 
@@ -31,18 +34,77 @@ TASK_BYTES, BLOCK_IDS = 24 << 20, 1 << 20
 BUCKET_KEYS = 20_000
 INDEX = "levels array<binary>, prints array<int>, blocks array<bigint>, places array<int>, buckets int, bucket int"
 
-_tokenizers: dict[int, Tokenizer] = {}
+#: Words that a worker remembers, about, and the longest that it keeps.
+CACHED_WORDS, CACHED_CHARS = 1_600_000, 64
+#: Blanks that are encoded together with, or depend on, what stands around them.
+_LINKED_BLANKS = re.compile(r"\s\s|\s\Z")
+#: A mark at a word's end that forms one piece with the mark before it.
+_LINKED_MARKS = re.compile(r"[.,](?<=[^a-zA-Z0-9\s][.,])(?<!\w[.,])(?=\s|\Z)|_[.,](?=\s|\Z)")
 
 
-def _tokenizer(definition: str) -> Tokenizer:
-    """This worker's tokenizer; Spark runs a worker per core, so each uses one thread."""
-    key = hash(definition)
-    if key not in _tokenizers:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _tokenizers[key] = Tokenizer.from_str(definition)
-        _tokenizers[key].no_truncation()
-        _tokenizers[key].no_padding()
-    return _tokenizers[key]
+class WordEncoder(dict):
+    """The ids of texts as raw integers, from the tokenizers library, which sees most words only once.
+
+    A byte-level vocabulary never joins a letter or digit to a mark after it, nor anything
+    to a blank after it.  So a text with single blanks only is cut before each of them and
+    before the full stop or comma at a word's end, and the ids of the pieces are joined.
+    Other texts, and those with special tokens, go to the library whole.
+
+    The entries are pieces seen lately.  When they are half of what may be kept, they become
+    the older half, from which those seen again come back.
+    """
+
+    def __init__(self, definition: str, width: str):
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
+        spec = json.loads(definition)
+        self.special = [t["content"] for t in spec["added_tokens"]] + ["\0"]  # marks the cuts
+        steps = spec["pre_tokenizer"] or {}
+        self.cuts = spec["normalizer"] is None and (steps.get("type"), steps.get("add_prefix_space")) == ("ByteLevel", False)
+        self.library, self.width, self.older = Tokenizer.from_str(definition), width, {}
+        self.model, self.letters = self.library.model, dict(enumerate(byte_letters()))
+        self.library.no_truncation()
+        self.library.no_padding()
+
+    def whole(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, self.width).tobytes()
+
+    def word(self, piece: str) -> bytes:
+        """The ids of a piece.  Letters after a blank are a single piece to the library too, so its model takes them as they are."""
+        if piece[:1] != " " or not piece[1:].isalpha():
+            return self.whole(piece)
+        shown = piece.encode().decode("latin-1").translate(self.letters)
+        return np.array([t.id for t in self.model.tokenize(shown)], self.width).tobytes()
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self.older.get(piece)
+        if found is None:
+            found = self.word(piece)
+        if len(piece) <= CACHED_CHARS:
+            if len(self) >= CACHED_WORDS // 2:
+                self.older = dict(self)
+                self.clear()
+            self[piece] = found
+        return found
+
+    def encode(self, text: str) -> bytes:
+        if not self.cuts or _LINKED_BLANKS.search(text) or any(s in text for s in self.special):
+            return self.whole(text)
+        linked = _LINKED_MARKS.search(text)
+        text = text.replace(" ", "\0 ").replace("\n", "\0\n")
+        if not linked:
+            text = text.replace(".\0", "\0.\0").replace(",\0", "\0,\0")
+        return b"".join(map(self.__getitem__, text.split("\0")))
+
+
+_encoders: dict[tuple[int, str], WordEncoder] = {}
+
+
+def _encoder(definition: str, width: str) -> WordEncoder:
+    key = hash(definition), width
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(definition, width)
+    return _encoders[key]
 
 
 def _hash(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -120,7 +182,7 @@ class TokenStore:
         size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encode_batch = _tokenizer(definition.value).encode_batch_fast
+            encode_text = _encoder(definition.value, width).encode
             end, block = np.array([end_id], width).tobytes(), TaskContext.get().partitionId() << 32
             keys, parts = [], []
 
@@ -135,9 +197,10 @@ class TokenStore:
             for batch in batches:
                 for at in range(0, batch.num_rows, 50):
                     some = batch.slice(at, 50)
-                    texts = [t or "" for t in some.column(1).to_pylist()]
-                    new = [np.array(e.ids, width).tobytes() + end for e in encode_batch(texts, add_special_tokens=False)]
-                    keys, parts, held = keys + some.column(0).to_pylist(), parts + new, held + sum(map(len, new))
+                    new = [encode_text(t or "") + end for t in some.column(1).to_pylist()]
+                    keys.extend(some.column(0).to_pylist())
+                    parts.extend(new)
+                    held += sum(map(len, new))
                     if held >= BLOCK_IDS * len(end):
                         yield full()
                         block, keys, parts, held = block + 1, [], [], 0
@@ -213,10 +276,13 @@ class TokenStore:
         ``start`` counts the ids of all documents before it; ``token_ids`` are
         little-endian unsigned 32-bit integers.
         """
-        totals = self._payload().select("block", F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, n: a + n).alias("n"))
-        before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-        starts = totals.select("block", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("block_start"))
-        return self._decoded(self._payload()).join(F.broadcast(starts), "block").select(
+        totals = self._payload().select("block", F.shiftright("block", 32).alias("task"), F.aggregate(
+            "counts", F.lit(0).cast("bigint"), lambda a, n: a + n).alias("n"))
+        sum_before = lambda order: F.coalesce(F.sum("n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        tasks = totals.groupBy("task").agg(F.sum("n").alias("n")).select("task", sum_before(Window.orderBy("task")).alias("task_start"))
+        starts = totals.select("block", "task", sum_before(Window.partitionBy("task").orderBy("block")).alias("start")).join(
+            tasks, "task").select("block", (F.col("task_start") + F.col("start")).alias("block_start"))
+        return self._decoded(self._payload()).join(starts, "block").select(
             "block", "place", (F.col("block_start") + F.col("own_start")).alias("start"), "token_ids")
 
     def _decoded(self, blocks: DataFrame) -> DataFrame:

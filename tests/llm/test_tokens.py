@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from cabflow.llm import token_store
 from cabflow.llm.byte_pair import WordVocabulary, encode_texts
-from cabflow.llm.token_store import PerfectHash, TokenStore
+from cabflow.llm.token_store import PerfectHash, TokenStore, WordEncoder
 from cabflow.session import new_run_dir
 
 WORDS = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -30,6 +30,16 @@ def test_merges_equal_the_library():
         assert own.encode(text) == (raw(ids), library.decode(ids, skip_special_tokens=False)), text
 
 
+def test_joined_words_equal_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_store, "CACHED_WORDS", 50)  # the words are forgotten now and then
+    own, library, rng = WordEncoder(BYTES.read_text("utf-8"), "<u4"), Tokenizer.from_file(str(BYTES)), random.Random(6)
+    assert own.cuts
+    odd = [*ODD, " ", " ", " ", "\n", "\t", "\r", "\xa0", "\u2028", "don't", "x.", "7,", "...", "a.b,", "<|end", "of", "\x1f", "e\u0301."]
+    for _ in range(4000):
+        text = "".join(rng.choices(odd, k=rng.randint(0, 12)))
+        assert own.encode(text) == raw(library.encode(text, add_special_tokens=False).ids), repr(text)
+
+
 def test_documents_keep_their_ids(docs, texts, no_docs):
     library = Tokenizer.from_file(str(WORDS))
     found = encode_texts(docs, str(WORDS)).select("doc_id", "token_ids").collect()
