@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +25,14 @@ from cabflow.operators.schema import (
 )
 from cabflow.plans.lake import BRONZE, SILVER, Lake, gold_stage
 from cabflow.plans.registry import Dataset, get_mart, get_rule
+from cabflow.sources.files import scan_period
 from cabflow.sources.landings import DELIVERED, Landing, read_landing
 from cabflow.sources.tables import (
     LayerTable,
     append_rows,
     filter_partition,
     overwrite_table,
+    prepare_overwrite,
     replace_partition,
     scan_table_optional,
     table_schema,
@@ -38,6 +40,9 @@ from cabflow.sources.tables import (
 
 WRITTEN, SKIPPED, FAILED = "success", "skipped", "failed"
 
+#: Where landed rows come from: the raw table of each landing id, or a function that reads a landing.
+Sources = Mapping[int, str] | Callable[[Landing], DataFrame | None]
+
 
 @dataclass(frozen=True)
 class StageResult:
@@ -138,13 +143,15 @@ def stages_of(dataset: Dataset) -> tuple[str, ...]:
 
 def run_stage(
     spark: SparkSession, lake: Lake, dataset: Dataset, stage: str, landing: Landing,
-    sources: Mapping[int, str], at: dt.datetime | None = None,
+    sources: Sources, at: dt.datetime | None = None,
 ) -> StageResult:
     """Run one named stage of a dataset for one landing's month."""
     part = {k: getattr(landing, k) for k in dataset.partition_keys}
     keys = dataset.partition_keys
     if stage == BRONZE:
-        raw = read_landing(spark, sources, landing.landing_id) if landing.status == DELIVERED else None
+        raw = None
+        if landing.status == DELIVERED:
+            raw = sources(landing) if callable(sources) else read_landing(spark, sources, landing.landing_id)
         return load_bronze(spark, raw, lake.bronze(dataset.name, keys), part, dataset.name,
                            landing.landing_id, at)
     if stage == SILVER:
@@ -160,7 +167,7 @@ def run_stage(
 
 def refresh_period(
     spark: SparkSession, lake: Lake, dataset: Dataset, landing: Landing | None,
-    partition: Mapping[str, str], sources: Mapping[int, str], at: dt.datetime | None = None,
+    partition: Mapping[str, str], sources: Sources, at: dt.datetime | None = None,
     stages: Sequence[str] | None = None,
 ) -> list[StageResult]:
     """Bring one month through bronze, silver and every mart, in layer order.
@@ -191,6 +198,41 @@ def refresh_period(
     return [result for result, _ in ended]
 
 
+def refresh_from_files(
+    spark: SparkSession, lake: Lake, dataset: Dataset, landed: str, partition: Mapping[str, str],
+    at: dt.datetime | None = None,
+) -> list[StageResult]:
+    """Bring one month's landed file, ``<landed>/<dataset>/ano=YYYY/mes=MM/data.parquet``, through all layers.
+
+    If no file has landed there, every stage is skipped and no table changes.
+    """
+    raw = scan_period(spark, landed, dataset.name, dict(partition))
+    landing = None if raw is None else Landing(None, dataset.name, partition["ano"], partition["mes"], None, DELIVERED)
+    return refresh_period(spark, lake, dataset, landing, partition, lambda _: raw, at)
+
+
+def rebuild_layers(spark: SparkSession, lake: Lake, dataset: Dataset) -> list[StageResult]:
+    """Refine all of bronze with the dataset's rule and rebuild every mart from the result.
+
+    All tables are built first and then switched one after the other, so a
+    failure while building leaves every old table in place.
+    """
+    keys, bronze = dataset.partition_keys, scan_table_optional(spark, lake.bronze(dataset.name, dataset.partition_keys))
+    if bronze is None:
+        return [_result(dataset.name, s, {}, None, SKIPPED, message="bronze table not found", started=_now())
+                for s in stages_of(dataset)[1:]]
+    started = _now()
+    silver = prepare_overwrite(spark, get_rule(dataset.rule)(bronze), lake.silver(dataset.name, keys))
+    built = {SILVER: silver} | {
+        gold_stage(m): prepare_overwrite(spark, get_mart(m)(silver.frame), lake.gold(dataset.name, m, keys)) for m in dataset.marts}
+    results = []
+    for stage, new in built.items():
+        new.switch()
+        results.append(_result(dataset.name, stage, {}, None, WRITTEN, new.rows, started=started))
+    record_runs(spark, lake, results)
+    return results
+
+
 def _attempt(spark, lake, dataset, stage, landing, sources, at) -> tuple[StageResult, Exception | None]:
     """Run a stage; a failure becomes a result with the error beside it."""
     started = _now()
@@ -239,7 +281,7 @@ def record_runs(spark: SparkSession, lake: Lake, results: Iterable[StageResult])
 
 def replay_landings(
     spark: SparkSession, lake: Lake, dataset: Dataset, landings: Sequence[Landing],
-    sources: Mapping[int, str], at: dt.datetime | None = None,
+    sources: Sources, at: dt.datetime | None = None,
 ) -> list[StageResult]:
     """Process every landing in landed order through all layers (a backfill).
 
@@ -276,7 +318,7 @@ def layer_counts(spark: SparkSession, lake: Lake, dataset: Dataset, mart: str =
 
 def resume_pending(
     spark: SparkSession, lake: Lake, dataset: Dataset, pending: DataFrame,
-    landings: Sequence[Landing], sources: Mapping[int, str], at: dt.datetime | None = None,
+    landings: Sequence[Landing], sources: Sources, at: dt.datetime | None = None,
 ) -> list[StageResult]:
     """Run exactly the pending stages, month by month in layer order.
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from cabflow.session import new_run_dir
-from cabflow.sources.tables import LayerTable
+from cabflow.sources.storage import matching
+from cabflow.sources.tables import LayerTable, latest_state, table_exists
 
 BRONZE, SILVER = "bronze", "silver"
 
@@ -35,6 +36,24 @@ class Lake:
         root = new_run_dir(spark, label)
         return cls.open(spark, root, f"cabflow_{uuid.uuid4().hex[:12]}")
 
+    @classmethod
+    def found(cls, spark: SparkSession, root: str) -> "Lake":
+        """The lake below ``root`` under a new database name, for a session that knows nothing else.
+
+        Every table that an earlier session has written there can be read by name.
+        """
+        lake = cls.open(spark, root, f"cabflow_{uuid.uuid4().hex[:12]}")
+        for layer, dataset in lake.stored(spark):
+            table = lake._table(layer, dataset, ())
+            table_exists(spark, LayerTable(table.name, table.root, latest_state(spark, table).keys))
+        if latest_state(spark, lake.stage_log()):
+            table_exists(spark, lake.stage_log())
+        return lake
+
+    def stored(self, spark: SparkSession) -> list[tuple[str, str]]:
+        """The layer and dataset of every table found on storage."""
+        return [tuple(path.split("/")[-3:-1]) for path in matching(spark, f"{self.root}/*/*/current")]
+
     def _table(self, layer: str, dataset: str, keys: tuple[str, ...]) -> LayerTable:
         return LayerTable(f"{self.database}.{layer}_{dataset}", f"{self.root}/{layer}/{dataset}", keys)
 

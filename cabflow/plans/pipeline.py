@@ -8,8 +8,9 @@ job builds a fresh lake below the session's shared folder (its
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,9 +23,10 @@ from cabflow.contracts import (
 )
 from cabflow.operators import cleaning, marts, runs
 from cabflow.operators.schema import INGESTION_COLUMN, lowercase_columns
-from cabflow.plans.jobs import layer_counts, load_bronze, refresh_period, replay_landings, run_stage
+from cabflow.plans.jobs import layer_counts, load_bronze, rebuild_layers, refresh_period, replay_landings, run_stage
 from cabflow.plans.lake import BRONZE, SILVER, Lake, gold_stage
 from cabflow.plans.registry import YELLOW, Dataset
+from cabflow.plans.upkeep import maintain, row_counts
 from cabflow.session import pin_utc
 from cabflow.sources.files import scan_parquet, table_path
 from cabflow.sources.landings import (
@@ -165,6 +167,33 @@ def replay_all_landings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def layer_tables(lake: Lake, dataset: Dataset = YELLOW) -> dict[str, LayerTable]:
+    """A dataset's tables by stage name, in layer order."""
+    return {BRONZE: lake.bronze(dataset.name), SILVER: lake.silver(dataset.name)} | {
+        gold_stage(m): lake.gold(dataset.name, m) for m in dataset.marts}
+
+
+def rebuild_with_strict_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild silver and both marts from all of bronze with the stricter rule; return the monthly mart."""
+    lake = replay_lake(spark, data_dir, "rebuild")
+    rebuild_layers(spark, lake, replace(YELLOW, rule="nyc_yellow_taxi_strict"))
+    return scan_table(spark, lake.gold("yellow", "monthly_revenue")).select(*MONTHLY_REVENUE_SCHEMA.names)
+
+
+def maintain_lake(spark: SparkSession, data_dir: str, least_age: dt.timedelta = dt.timedelta(0)) -> DataFrame:
+    """Merge the small files of a replayed lake and remove what replaced months left behind.
+
+    Returns each table's rows and data files before and after.
+    """
+    tables = layer_tables(replay_lake(spark, data_dir, "upkeep"))
+    before = {r.table_name: r.rows for r in row_counts(spark, tables).collect()}
+    done = maintain(spark, tables.values(), least_age)
+    after = {r.table_name: r.rows for r in row_counts(spark, tables).collect()}
+    return spark.createDataFrame(
+        [(name, before[name], after[name], d.files_before, d.files_after) for name, d in zip(tables, done)],
+        "table_name string, rows_before bigint, rows_after bigint, files_before bigint, files_after bigint")
+
+
 def average_amount_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """'What is the average amount charged per trip in each month', from gold by name."""
     lake = replay_lake(spark, data_dir)

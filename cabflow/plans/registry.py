@@ -18,7 +18,10 @@ from cabflow.operators import cleaning, marts
 
 Transform = Callable[[DataFrame], DataFrame]
 
-_RULES: dict[str, Transform] = {"nyc_yellow_taxi": cleaning.clean_trips}
+_RULES: dict[str, Transform] = {
+    "nyc_yellow_taxi": cleaning.clean_trips,
+    "nyc_yellow_taxi_strict": cleaning.clean_trips_strict,
+}
 _MARTS: dict[str, Transform] = {
     "monthly_revenue": marts.monthly_revenue,
     "hourly_passengers": marts.hourly_passengers,

@@ -19,13 +19,15 @@ from cabflow.operators import (
     outliers,
     profile,
     quality,
+    revisions,
     schema,
+    timeline,
     zones,
 )
 from cabflow.session import new_run_dir, pin_utc, shared_dir
 from cabflow.sources.files import scan_parquet, table_path
-from cabflow.sources.landings import current_landings
-from cabflow.sources.trips import MANIFEST_TABLE, RAW_TRIP_TABLES, ZONES_TABLE, unified_trips
+from cabflow.sources.landings import DELIVERED, current_landings, keep_landings
+from cabflow.sources.trips import MANIFEST_TABLE, RAW_TRIP_TABLES, ZONES_TABLE, raw_trip_paths, unified_trips
 
 
 def _unified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +72,24 @@ def monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_revenue(_clean(spark, data_dir))
 
 
+def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of every study day, with the week's mean and the ratio to a week before."""
+    return timeline.daily_revenue_trend(_clean(spark, data_dir))
+
+
+def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study day, the most clean trips under way at once and when that was."""
+    return timeline.peak_trips_in_progress(_clean(spark, data_dir))
+
+
+def revenue_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each month's revenue, superseded deliveries included."""
+    pin_utc(spark)
+    delivered = scan_parquet(spark, table_path(data_dir, MANIFEST_TABLE)).where(F.col("status") == DELIVERED)
+    raw = [keep_landings(scan_parquet(spark, p), delivered.select("landing_id")) for p in raw_trip_paths(data_dir)]
+    return revisions.revenue_revision_history(cleaning.clean_trips(schema.union_drifted(raw), ("landing_id",)), delivered)
+
+
 def monthly_revenue_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue mart, months in order: the average charge per month."""
     return marts.monthly_revenue(_clean(spark, data_dir)).orderBy("ano", "mes")

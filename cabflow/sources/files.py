@@ -31,9 +31,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def period_path(root: str, dataset: str, partition: dict[str, str]) -> str:
-    """``<root>/<dataset>/ano=YYYY/mes=MM``: where a month's landed file lives."""
+    """``<root>/<dataset>/ano=YYYY/mes=MM/data.parquet``: where a month's file, or folder of files, lands."""
     parts = "/".join(f"{k}={v}" for k, v in partition.items())
-    return f"{root.rstrip('/')}/{dataset}/{parts}"
+    return f"{root.rstrip('/')}/{dataset}/{parts}/data.parquet"
 
 
 def scan_period(spark: SparkSession, root: str, dataset: str, partition: dict[str, str]) -> DataFrame | None:

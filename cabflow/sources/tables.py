@@ -249,11 +249,25 @@ def _write_all(spark: SparkSession, df: DataFrame, table: LayerTable) -> tuple[i
     return rows, {place: f"{folder}/{place}" for place in places}
 
 
-def prepare_overwrite(spark: SparkSession, df: DataFrame, table: LayerTable) -> tuple[int, Callable[[], None]]:
-    """Write ``df`` beside the table; returns its rows and the step that makes them all that the table holds."""
+@dataclass(frozen=True)
+class Prepared:
+    """Rows written beside a table, which ``switch`` makes all that the table holds."""
+
+    rows: int
+    frame: DataFrame
+    switch: Callable[[], object]
+
+
+def prepare_overwrite(spark: SparkSession, df: DataFrame, table: LayerTable) -> Prepared:
+    """Write all rows of a table's next version without showing them yet."""
     shaped = _shaped(df, table, latest_state(spark, table))
     rows, folders = _write_all(spark, shaped, table)
-    return rows, lambda: commit(spark, table, lambda now: State(0, _merged(now, shaped.schema), table.partition_cols, folders)) and None
+    kept = [f"{_root(table)}/{folder}" for folder in folders.values()]
+    base = kept[0].removesuffix("/" + next(iter(folders))) if kept else ""
+    frame = (spark.read.option("basePath", base).schema(shaped.schema).parquet(*kept) if kept
+             else spark.createDataFrame([], shaped.schema))
+    return Prepared(rows, frame, lambda: commit(
+        spark, table, lambda now: State(0, _merged(now, shaped.schema), table.partition_cols, folders)))
 
 
 def overwrite_table(spark: SparkSession, df: DataFrame, table: LayerTable) -> int:
@@ -261,9 +275,9 @@ def overwrite_table(spark: SparkSession, df: DataFrame, table: LayerTable) -> in
 
     A failed write leaves the old rows readable.
     """
-    rows, switch = prepare_overwrite(spark, df, table)
-    switch()
-    return rows
+    new = prepare_overwrite(spark, df, table)
+    new.switch()
+    return new.rows
 
 
 def append_rows(spark: SparkSession, df: DataFrame, table: LayerTable) -> None:
