@@ -34,8 +34,8 @@ from cabflow.session import new_run_dir
 MIN_DOCUMENTS = 3
 #: Terms of a shard and bytes of terms in a portion, about; each term takes some 60 bytes more while it is looked up.
 SHARD_TERMS, PORTION_BYTES = 8192, 24 << 20
-#: Distinct terms that a task counts, and slots that it fills, before it passes them on.
-HELD_TERMS, HELD_SLOTS = 150_000, 6 << 20
+#: Distinct terms that a task holds, and slots that it fills before it passes them on.
+HELD_TERMS, HELD_SLOTS = 250_000, 8 << 20
 #: Shares are in billionths.
 SCALE = 1_000_000_000
 #: Terms reported for each source, at most.
@@ -94,35 +94,36 @@ def build_shards(terms: DataFrame) -> DataFrame:
         by_slot = np.array(own, object)[np.argsort(table.slots(hashes))]
         return frame[["lang", "shards", "shard"]].iloc[:1].assign(levels=[table.to_bytes()], terms=[[t.decode() for t in by_slot]])
 
-    shards = terms.groupBy("lang").agg(F.ceil(F.count("*") / SHARD_TERMS).cast("int").alias("shards"))
+    shards = stored(terms.groupBy("lang").agg(F.ceil(F.count("*") / SHARD_TERMS).cast("int").alias("shards")), "languages")
     dealt = terms.join(shards, "lang").withColumn("shard", F.pmod(F.xxhash64("term"), F.col("shards")).cast("int"))
     return dealt.groupBy("lang", "shard").applyInPandas(
         build, "lang string, shards int, shard int, levels array<binary>, terms array<string>")
 
 
 class _Lookup:
-    """Slots of terms in the shards at hand."""
+    """Places of terms in the shards at hand.  Those of one language lie one after the other."""
 
     def __init__(self, shards: list[tuple]):
-        self.shards, self.tables = {}, {}
+        self.shards, self.sizes, self.tables = {}, defaultdict(int), {}
         for lang, count, shard, levels, terms in shards:
             self.shards[lang] = count
-            self.tables[lang, shard] = PerfectHash.from_bytes([bytes(b) for b in levels]), np.array([t.encode() for t in terms], object)
-
-    def slots(self, lang: str, terms: list[bytes]) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-        """For each shard of the language with any of ``terms``: its number, its size, their slots and their places in the list."""
-        if lang not in self.shards:
-            return
-        hashes, own = _hashes(terms), np.array(terms, object)
+            self.tables[lang, shard] = (self.sizes[lang], PerfectHash.from_bytes([bytes(b) for b in levels]),
+                                        np.array([t.encode() for t in terms], object))
+            self.sizes[lang] += len(terms)
+
+    def places(self, lang: str, terms: list[bytes]) -> np.ndarray:
+        """The place of each term; one past the last for those that are in no shard at hand."""
+        out, own = np.full(len(terms), self.sizes[lang]), np.array(terms, object)
+        hashes = _hashes(terms)
         dealt = np.mod(hashes, self.shards[lang])
         order = np.argsort(dealt, kind="stable")
         for some in np.split(order, np.flatnonzero(np.diff(dealt[order])) + 1):
-            shard = int(dealt[some[0]]) if len(some) else -1
-            if (lang, shard) in self.tables:
-                table, kept = self.tables[lang, shard]
-                slots = table.slots(hashes[some])
+            if table := self.tables.get((lang, int(dealt[some[0]]))):
+                start, slots_of, kept = table
+                slots = slots_of.slots(hashes[some])
                 known = (slots >= 0) & (kept[slots] == own[some])
-                yield shard, len(kept), slots[known], some[known]
+                out[some[known]] = start + slots[known]
+        return out
 
 
 def _packed(counts: np.ndarray) -> bytes:
@@ -140,35 +141,39 @@ def count_slots(docs: DataFrame, shards: list[tuple]) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(_Lookup(shards))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: defaultdict[tuple[str, str], Counter[bytes]] = defaultdict(Counter)
-        slots: dict[tuple[str, int, str], np.ndarray] = {}
-
-        def fill() -> None:
-            for (lang, source), counted in found.items():
-                numbers = np.fromiter(counted.values(), np.int64, len(counted))
-                for shard, size, at, own in shared.value.slots(lang, [*counted]):
-                    key = lang, shard, source
-                    if key not in slots:
-                        slots[key] = np.zeros(size, np.int64)
-                    slots[key][at] += numbers[own]  # each term once, so each slot once
-            found.clear()
+        lookup = shared.value
+        known: defaultdict[str, dict[bytes, int]] = defaultdict(dict)
+        slots: dict[tuple[str, str], np.ndarray] = {}
+
+        def add(lang: str, source: str, terms: list[bytes]) -> None:
+            places = known[lang]
+            if new := [*{*terms}.difference(places)]:
+                if len(places) >= HELD_TERMS:
+                    places.clear()
+                    new = [*{*terms}]
+                places.update(zip(new, lookup.places(lang, new).tolist()))
+            if (lang, source) not in slots:
+                slots[lang, source] = np.zeros(lookup.sizes[lang] + 1, np.int64)
+            np.add.at(slots[lang, source], np.fromiter(map(places.__getitem__, terms), np.int64, len(terms)), 1)
 
         def held() -> Iterator[pa.RecordBatch]:
-            keys = [*slots]
-            for at in range(0, len(keys), 200):
-                langs, numbers, sources = zip(*keys[at:at + 200])
-                yield _rows(lang=(pa.string(), langs), shard=(pa.int32(), numbers), source=(pa.string(), sources),
-                            counts=(pa.binary(), [_packed(slots.pop(k)) for k in keys[at:at + 200]]))
+            for (lang, source), counts in slots.items():
+                parts = [(shard, counts[start:start + len(kept)]) for (own, shard), (start, _, kept) in lookup.tables.items() if own == lang]
+                parts = [(shard, _packed(part)) for shard, part in parts if part.any()]
+                yield _rows(lang=(pa.string(), [lang] * len(parts)), shard=(pa.int32(), [p[0] for p in parts]),
+                            source=(pa.string(), [source] * len(parts)), counts=(pa.binary(), [p[1] for p in parts]))
+            slots.clear()
 
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
+                found: defaultdict[tuple[str, str], list[bytes]] = defaultdict(list)
                 for lang, source, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
-                    found[lang, source].update(terms_of(text))
-                if sum(map(len, found.values())) >= HELD_TERMS:
-                    fill()
+                    if lang in lookup.shards:
+                        found[lang, source].extend(terms_of(text))
+                for (lang, source), terms in found.items():
+                    add(lang, source, terms)
                     if sum(map(len, slots.values())) >= HELD_SLOTS:
                         yield from held()
-        fill()
         yield from held()
 
     return docs.select(*KEYS, "text").mapInArrow(count, "lang string, shard int, source string, counts binary")
@@ -250,8 +255,10 @@ def audit_sources(docs: DataFrame) -> DataFrame:
     counts = spark.read.schema("lang string, shard int, source string, counts binary").parquet(folder)
     sums = stored(counts.groupBy("lang", "shard").applyInArrow(
         _add_up, "lang string, shard int, sources array<string>, counts array<binary>, totals array<bigint>"), "sums")
-    return _ranked(_by_language(docs, sizes, sums).join(
-        sums.select("lang", "shard", "sources", "counts").join(index.select("lang", "shard", "terms"), ["lang", "shard"]), "lang", "left"))
+    languages = stored(_by_language(docs, sizes, sums), "languages")
+    shards = sums.select("lang", "shard", "sources", "counts").join(index.select("lang", "shard", "terms"), ["lang", "shard"])
+    empty = languages.where("n_terms = 0")  # without any kept term, all sources are alike
+    return _ranked(shards.join(languages, "lang").unionByName(empty, allowMissingColumns=True))
 
 
 def _portions(shards: list) -> Iterator[list[tuple[str, int]]]:
