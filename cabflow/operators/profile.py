@@ -133,12 +133,18 @@ def late_arrival_report(df: DataFrame, keys: Sequence[str] = PARTITION_KEYS) ->
 
 
 def duplicate_rows_report(df: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> DataFrame:
-    """Per file month: rows, distinct rows and repeated rows.
+    """Per file month: rows, distinct rows and repeated rows (NULL equals NULL, NaN equals NaN).
 
-    Groups on every column (NULL equals NULL, NaN equals NaN), with map-side
-    merging of copies, then sums the group sizes per month.
+    Rows are counted by a digest of all their columns.  A digest that occurs once is a
+    distinct row; only rows that share one are compared in full.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.groupBy(*keys).agg(
+    floats = {f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))}
+    own = [F.col(c) + F.lit(0.0) if c in floats else F.col(c) for c in df.columns]  # one zero
+    marked = df.withColumn("_digest", F.xxhash64(*own))
+    digests = marked.groupBy(*keys, "_digest").agg(F.count(F.lit(1)).alias("_n"))
+    shared = digests.where("_n > 1").select(F.col("_digest").alias("_shared"), *[F.col(k).alias(f"_{k}") for k in keys])
+    same = [marked["_digest"] == shared["_shared"], *[marked[k].eqNullSafe(shared[f"_{k}"]) for k in keys]]
+    groups = marked.join(shared, same, "left_semi").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    return digests.where("_n = 1").select(*keys, "_n").union(groups.select(*keys, "_n")).groupBy(*keys).agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     ).withColumn("repeated_rows", F.col("rows") - F.col("distinct_rows"))

@@ -55,6 +55,27 @@ def test_outlier_trim_matches_brute_force(spark):
     assert got["02"].kept_trips == 1 and got["02"].removed_trips == 0
 
 
+def test_outlier_trim_reads_only_cut_ranges_again(spark, monkeypatch):
+    from cabflow.operators import outliers
+
+    rng = np.random.default_rng(5)
+    ratios = np.concatenate([rng.lognormal(1.5, 1.2, 4000), -rng.lognormal(0, 1, 50), [0.0, 7.0]])
+    kept = spark.createDataFrame([("2023", "01", float(r), 1.0) for r in ratios], "ano string, mes string, total_amount double, trip_distance double")
+    read, again = [], outliers._read_again
+    monkeypatch.setattr(outliers, "_read_again", lambda r, cut, keys: read.append(len(cut)) or again(r, cut, keys))
+    got = iterative_outlier_trim(kept).first()
+    left, rounds = ratios, 0
+    while True:
+        inside = left[~(np.abs(left - left.mean()) > 3 * left.std(ddof=1))]
+        rounds += 1
+        if len(inside) == len(left):
+            break
+        left = inside
+    assert rounds > 5 and len(read) <= rounds and max(read) <= 2
+    assert (got.kept_trips, got.removed_trips) == (len(left), len(ratios) - len(left))
+    assert math.isclose(got.mean_ratio, left.mean(), rel_tol=1e-9) and math.isclose(got.stddev_ratio, left.std(ddof=1), rel_tol=1e-9)
+
+
 def test_zone_name_conflicts(spark):
     zones = spark.createDataFrame(
         [(1, "  Mill  Heights "), (2, "mill heights"), (3, "Café Row"), (4, "Café row"),

@@ -60,3 +60,18 @@ def test_summary_stats_of_an_empty_column(spark):
     assert got["a"]["count"] == 0 and got["a"].mean is None and got["a"].q50 is None
     assert got["b"]["count"] == 2 and math.isnan(got["b"].max) and got["b"].min == 1.0
     assert math.isnan(got["b"].q75)
+
+
+def test_repeated_rows_are_compared_in_full_where_digests_meet(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from cabflow.operators import profile
+
+    nan = float("nan")
+    rows = [("2023", "01", 0.0, "a"), ("2023", "01", -0.0, "a"), ("2023", "01", nan, None), ("2023", "01", nan, None),
+            ("2023", "01", 1.0, "a"), ("2023", "02", 0.0, "a"), (None, "02", 0.0, "a"), (None, "02", 0.0, "a")]
+    df = spark.createDataFrame(rows, "ano string, mes string, x double, y string")
+    expected = {("2023", "01", 5, 3, 2), ("2023", "02", 1, 1, 0), (None, "02", 2, 1, 1)}
+    assert {tuple(r) for r in profile.duplicate_rows_report(df).collect()} == expected
+    monkeypatch.setattr(profile.F, "xxhash64", lambda *_: F.lit(7))  # every digest alike
+    assert {tuple(r) for r in profile.duplicate_rows_report(df).collect()} == expected
