@@ -93,6 +93,13 @@ def clean_trips(df: DataFrame, keep: Sequence[str] = PARTITION_KEYS) -> DataFram
     return conform(lowercase_columns(df), SILVER_BUSINESS, keep).where(passes_clean_rule())
 
 
+def clean_card_slips(df: DataFrame, keep: Sequence[str] = PARTITION_KEYS) -> DataFrame:
+    """The silver rule for card slips: as ``clean_trips``, with the tip in place of the total."""
+    columns = {"tip_amount" if n == "total_amount" else n: t for n, t in SILVER_BUSINESS.items()}
+    return conform(lowercase_columns(df), columns, keep).where(
+        _complete(columns) & is_occupied() & (F.col("tip_amount") >= 0) & is_time_ordered())
+
+
 def clean_trips_strict(
     df: DataFrame,
     start: str = STUDY_START,

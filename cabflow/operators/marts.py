@@ -27,6 +27,16 @@ def monthly_revenue(fact: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> Da
     )
 
 
+def monthly_tips(fact: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -> DataFrame:
+    """Per file month: card slips, those with a tip, unrounded total tipped, mean tip to 2 places."""
+    return fact.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("total_slips"),
+        F.count_if(F.col("tip_amount") > 0).alias("tipped_slips"),
+        F.sum("tip_amount").alias("sum_tip_amount"),
+        round_half_up(F.avg("tip_amount")).alias("avg_tip_amount"),
+    )
+
+
 def with_hour(df: DataFrame, ts: str = "tpep_pickup_datetime") -> DataFrame:
     """``hora``: the 0-23 hour of the pickup's wall-clock time."""
     return df.withColumn("hora", F.hour(ts))

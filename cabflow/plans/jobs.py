@@ -33,6 +33,7 @@ from cabflow.sources.tables import (
     filter_partition,
     overwrite_table,
     prepare_overwrite,
+    prepare_partition,
     replace_partition,
     scan_table_optional,
     table_schema,
@@ -172,16 +173,17 @@ def refresh_period(
 ) -> list[StageResult]:
     """Bring one month through bronze, silver and every mart, in layer order.
 
-    With no delivered landing every stage is skipped and no table changes.
-    The stages are logged together at the end, also if one fails; its result
+    With no delivered landing, or a withdrawn one, every stage is skipped and no
+    table changes.  The stages are logged together at the end, also if one fails; its result
     then holds the message, and the error is raised.
     """
     stages = tuple(stages or stages_of(dataset))
-    if landing is None or landing.status != DELIVERED:
+    withdrawn = landing is not None and landing.landing_id in withdrawn_landings(spark, lake)
+    if landing is None or landing.status != DELIVERED or withdrawn:
         landing_id = landing.landing_id if landing else None
         results = [
             _result(dataset.name, s, dict(partition), landing_id, SKIPPED,
-                    message="no delivered landing", started=_now())
+                    message="landing was withdrawn" if withdrawn else "no delivered landing", started=_now())
             for s in stages
         ]
         record_runs(spark, lake, results)
@@ -233,6 +235,48 @@ def rebuild_layers(spark: SparkSession, lake: Lake, dataset: Dataset) -> list[St
     return results
 
 
+def withdrawn_landings(spark: SparkSession, lake: Lake) -> set[int]:
+    """The ids of deliveries that were rolled back."""
+    table = scan_table_optional(spark, lake.withdrawals())
+    return {r.landing_id for r in table.collect()} if table is not None else set()
+
+
+def withdraw_delivery(
+    spark: SparkSession, lake: Lake, dataset: Dataset, landings: Sequence[Landing], sources: Sources,
+    landing_id: int | None = None,
+) -> list[StageResult]:
+    """Bring a month back to the delivery before its current one, in every layer.
+
+    By default the last landed delivery that replaced an earlier one is withdrawn.  Any
+    other landing than a month's current one with one before it is refused.  All layers
+    of the month are built before the first is switched, and later refreshes skip the
+    withdrawn landing.
+    """
+    gone, by_month = withdrawn_landings(spark, lake), {}
+    for landing in landings:
+        if landing.dataset == dataset.name and landing.status == DELIVERED and landing.landing_id not in gone:
+            by_month.setdefault((landing.ano, landing.mes), []).append(landing)
+    order = {l.landing_id: i for i, l in enumerate(landings)}
+    pairs = {own[-1].landing_id: own[-2] for own in by_month.values() if len(own) > 1}
+    chosen = max(pairs, key=order.get, default=None) if landing_id is None else landing_id
+    if chosen not in pairs:
+        raise ValueError(f"landing {chosen} is not a current delivery that replaced an earlier one")
+    before, keys, started = pairs[chosen], dataset.partition_keys, _now()
+    raw, part = sources(before) if callable(sources) else read_landing(spark, sources, before.landing_id), before.partition
+    bronze, silver = lake.bronze(dataset.name, keys), lake.silver(dataset.name, keys)
+    built = {BRONZE: prepare_partition(spark, bronze_frame(spark, raw, bronze, part), bronze, part)}
+    built[SILVER] = prepare_partition(spark, get_rule(dataset.rule)(built[BRONZE].frame), silver, part)
+    for mart in dataset.marts:
+        built[gold_stage(mart)] = prepare_partition(
+            spark, get_mart(mart)(built[SILVER].frame), lake.gold(dataset.name, mart, keys), part)
+    for new in built.values():
+        new.switch()
+    append_rows(spark, spark.createDataFrame([(chosen, _now())], "landing_id bigint, withdrawn_at timestamp"), lake.withdrawals())
+    results = [_result(dataset.name, s, part, before.landing_id, WRITTEN, new.rows, started=started) for s, new in built.items()]
+    record_runs(spark, lake, results)
+    return results
+
+
 def _attempt(spark, lake, dataset, stage, landing, sources, at) -> tuple[StageResult, Exception | None]:
     """Run a stage; a failure becomes a result with the error beside it."""
     started = _now()

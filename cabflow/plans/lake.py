@@ -46,8 +46,8 @@ class Lake:
         for layer, dataset in lake.stored(spark):
             table = lake._table(layer, dataset, ())
             table_exists(spark, LayerTable(table.name, table.root, latest_state(spark, table).keys))
-        if latest_state(spark, lake.stage_log()):
-            table_exists(spark, lake.stage_log())
+        for table in (lake.stage_log(), lake.withdrawals()):
+            table_exists(spark, table)
         return lake
 
     def stored(self, spark: SparkSession) -> list[tuple[str, str]]:
@@ -70,6 +70,14 @@ class Lake:
         # The dataset is part of the name, so two datasets sharing a mart never collide.
         return self._table(gold_stage(mart), dataset, keys)
 
+    def held(self, dataset: str) -> LayerTable:
+        """Deliveries that an audit has held back, one partition each."""
+        return self._table("held", dataset, ("landing_id",))
+
+    def withdrawals(self) -> LayerTable:
+        """Deliveries that were rolled back and must not return."""
+        return LayerTable(f"{self.database}.withdrawals", f"{self.root}/withdrawals", ())
+
     def stage_log(self) -> LayerTable:
         return LayerTable(f"{self.database}.stage_runs", f"{self.root}/stage_runs", ())
 

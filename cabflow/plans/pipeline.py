@@ -23,9 +23,18 @@ from cabflow.contracts import (
 )
 from cabflow.operators import cleaning, marts, runs
 from cabflow.operators.schema import INGESTION_COLUMN, lowercase_columns
-from cabflow.plans.jobs import layer_counts, load_bronze, rebuild_layers, refresh_period, replay_landings, run_stage
+from cabflow.plans.audit import refresh_audited
+from cabflow.plans.jobs import (
+    layer_counts,
+    load_bronze,
+    rebuild_layers,
+    refresh_period,
+    replay_landings,
+    run_stage,
+    withdraw_delivery,
+)
 from cabflow.plans.lake import BRONZE, SILVER, Lake, gold_stage
-from cabflow.plans.registry import YELLOW, Dataset
+from cabflow.plans.registry import CARD_SLIPS, YELLOW, Dataset
 from cabflow.plans.upkeep import maintain, row_counts
 from cabflow.session import pin_utc
 from cabflow.sources.files import scan_parquet, table_path
@@ -40,6 +49,7 @@ from cabflow.sources.landings import (
 )
 from cabflow.sources.tables import LayerTable, filter_partition, overwrite_table, scan_table, scan_table_optional
 from cabflow.sources.trips import (
+    CARD_SLIPS_TABLE,
     MANIFEST_TABLE,
     STAGE_RUNS_TABLE,
     raw_trip_paths,
@@ -180,6 +190,34 @@ def rebuild_with_strict_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, lake.gold("yellow", "monthly_revenue")).select(*MONTHLY_REVENUE_SCHEMA.names)
 
 
+def roll_back_delivery(spark: SparkSession, data_dir: str, landing_id: int | None = None) -> DataFrame:
+    """Withdraw a corrected delivery from a replayed lake; return the monthly revenue mart afterwards."""
+    feed, lake = open_feed(spark, data_dir), replay_lake(spark, data_dir, "roll-back")
+    withdraw_delivery(spark, lake, YELLOW, feed.landings, feed.sources, landing_id)
+    return scan_table(spark, lake.gold("yellow", "monthly_revenue")).select(*MONTHLY_REVENUE_SCHEMA.names)
+
+
+def audited_refresh(
+    spark: SparkSession, data_dir: str, most_flagged: float = 0.1, least_size: float = 0.8
+) -> DataFrame:
+    """Audit every landing before it is published; return what was found and decided."""
+    feed = open_feed(spark, data_dir)
+    audits = refresh_audited(spark, Lake.fresh(spark, "audited"), YELLOW, feed.landings, feed.sources, most_flagged, least_size)
+    return spark.createDataFrame(
+        audits, "landing_id bigint, ano string, mes string, rows bigint, published_rows bigint, worst_share double, decision string")
+
+
+def onboard_card_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring all months of card slips through the layers beside the taxi trips; return their monthly tips."""
+    lake = replay_lake(spark, data_dir, "slips")
+    slips = scan_parquet(spark, table_path(data_dir, CARD_SLIPS_TABLE))
+    for month in slips.select("ano", "mes").distinct().orderBy("ano", "mes").collect():
+        landing = Landing(None, CARD_SLIPS.name, month.ano, month.mes, None, DELIVERED)
+        refresh_period(spark, lake, CARD_SLIPS, landing, landing.partition, lambda l: filter_partition(slips, l.partition))
+    return scan_table(spark, lake.gold(CARD_SLIPS.name, "monthly_tips")).select(
+        "ano", "mes", "total_slips", "tipped_slips", "sum_tip_amount", "avg_tip_amount")
+
+
 def maintain_lake(spark: SparkSession, data_dir: str, least_age: dt.timedelta = dt.timedelta(0)) -> DataFrame:
     """Merge the small files of a replayed lake and remove what replaced months left behind.
 

@@ -21,10 +21,12 @@ Transform = Callable[[DataFrame], DataFrame]
 _RULES: dict[str, Transform] = {
     "nyc_yellow_taxi": cleaning.clean_trips,
     "nyc_yellow_taxi_strict": cleaning.clean_trips_strict,
+    "card_slips": cleaning.clean_card_slips,
 }
 _MARTS: dict[str, Transform] = {
     "monthly_revenue": marts.monthly_revenue,
     "hourly_passengers": marts.hourly_passengers,
+    "monthly_tips": marts.monthly_tips,
 }
 
 
@@ -67,3 +69,4 @@ class Dataset:
 
 
 YELLOW = Dataset("yellow", "nyc_yellow_taxi", ("monthly_revenue", "hourly_passengers"))
+CARD_SLIPS = Dataset("card_slips", "card_slips", ("hourly_passengers", "monthly_tips"))

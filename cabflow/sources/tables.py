@@ -206,14 +206,19 @@ def _merged(before: State | None, new: StructType) -> StructType:
     return StructType([*new.fields, *(f for f in others if f.name not in mine)])
 
 
-def replace_partition(
-    spark: SparkSession, df: DataFrame, table: LayerTable, partition: Mapping[str, str]
-) -> int:
-    """Replace one partition with ``df`` and keep the rest; returns rows written.
+@dataclass(frozen=True)
+class Prepared:
+    """Rows written beside a table; ``switch`` puts them in place of what the table held there."""
+
+    rows: int
+    frame: DataFrame
+    switch: Callable[[], object]
+
+
+def prepare_partition(spark: SparkSession, df: DataFrame, table: LayerTable, partition: Mapping[str, str]) -> Prepared:
+    """Write a partition's next rows without showing them yet.
 
-    Reruns are idempotent.  Empty input clears the partition.  A row whose
-    partition labels differ from ``partition``, or a failing cast, fails the
-    write and the old rows remain.
+    A row whose partition labels differ from ``partition``, or a failing cast, fails the write.
     """
     if set(partition) != set(table.partition_cols):
         raise ValueError(f"{table.name} is partitioned by {table.partition_cols}, got {dict(partition)}")
@@ -222,13 +227,29 @@ def replace_partition(
             raise ValueError(f"input lacks partition column {k!r}")
     shaped = _shaped(df, table, latest_state(spark, table))
     for k, v in partition.items():
-        shaped = shaped.where((F.col(k) == F.lit(str(v))) | F.raise_error(F.lit(f"row outside partition {k}={v} of {table.name}")).cast("boolean"))
+        stray = F.raise_error(F.lit(f"row outside partition {k}={v} of {table.name}")).cast("boolean")
+        shaped = shaped.where((F.col(k) == F.lit(str(v))) | stray)
     place = "/".join(f"{k}={partition[k]}" for k in table.partition_cols)
     folder = new_folder(table, place)
-    rows = _write(shaped.drop(*table.partition_cols), f"{_root(table)}/{folder}")
-    commit(spark, table, lambda now: State(
-        0, _merged(now, shaped.schema), table.partition_cols, {**(now.folders if now else {}), place: folder}))
-    return rows
+    data = shaped.drop(*table.partition_cols)
+    rows = _write(data, f"{_root(table)}/{folder}")
+    frame = spark.read.schema(data.schema).parquet(f"{_root(table)}/{folder}").withColumns(
+        {k: F.lit(str(partition[k])) for k in table.partition_cols})
+    return Prepared(rows, frame, lambda: commit(spark, table, lambda now: State(
+        0, _merged(now, shaped.schema), table.partition_cols, {**(now.folders if now else {}), place: folder})))
+
+
+def replace_partition(
+    spark: SparkSession, df: DataFrame, table: LayerTable, partition: Mapping[str, str]
+) -> int:
+    """Replace one partition with ``df`` and keep the rest; returns rows written.
+
+    Reruns are idempotent.  Empty input clears the partition.  After a failed
+    write the old rows remain.
+    """
+    new = prepare_partition(spark, df, table, partition)
+    new.switch()
+    return new.rows
 
 
 def _write(df: DataFrame, folder: str, keys: Sequence[str] = ()) -> int:
@@ -249,15 +270,6 @@ def _write_all(spark: SparkSession, df: DataFrame, table: LayerTable) -> tuple[i
     return rows, {place: f"{folder}/{place}" for place in places}
 
 
-@dataclass(frozen=True)
-class Prepared:
-    """Rows written beside a table, which ``switch`` makes all that the table holds."""
-
-    rows: int
-    frame: DataFrame
-    switch: Callable[[], object]
-
-
 def prepare_overwrite(spark: SparkSession, df: DataFrame, table: LayerTable) -> Prepared:
     """Write all rows of a table's next version without showing them yet."""
     shaped = _shaped(df, table, latest_state(spark, table))

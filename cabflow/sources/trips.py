@@ -21,6 +21,7 @@ RAW_TRIP_TABLES: tuple[str, ...] = ("yellow_trips", "trip_resends")
 MANIFEST_TABLE = "landings"
 STAGE_RUNS_TABLE = "stage_runs"
 ZONES_TABLE = "taxi_zones"
+CARD_SLIPS_TABLE = "card_slips"
 
 
 def raw_trip_paths(data_dir: str) -> list[str]:

@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("yellow_trips", "trip_resends", "landings", "stage_runs", "taxi_zones")
+TABLES = ("yellow_trips", "trip_resends", "landings", "stage_runs", "taxi_zones", "card_slips")
 
 
 def data_dir(sf: str) -> str:
