@@ -34,8 +34,8 @@ from cabflow.session import new_run_dir
 MIN_DOCUMENTS = 3
 #: Terms of a shard and bytes of terms in a portion, about; each term takes some 60 bytes more while it is looked up.
 SHARD_TERMS, PORTION_BYTES = 8192, 24 << 20
-#: Distinct terms that a task holds, and slots that it fills before it passes them on.
-HELD_TERMS, HELD_SLOTS = 250_000, 8 << 20
+#: Terms that a task holds before it counts or passes them on, about.
+HELD_TERMS = 250_000
 #: Shares are in billionths.
 SCALE = 1_000_000_000
 #: Terms reported for each source, at most.
@@ -127,56 +127,63 @@ class _Lookup:
 
 
 def _packed(counts: np.ndarray) -> bytes:
-    """Counts in the narrowest unsigned type that holds them, after a byte with its width."""
-    width = next(w for w in (1, 2, 4, 8) if w == 8 or counts.max(initial=0) < 1 << 8 * w)
-    return bytes([width]) + counts.astype(f"<u{width}").tobytes()
+    """The slots that are not empty and their counts, after the numbers of slots and of full ones."""
+    full = np.flatnonzero(counts)
+    return np.array([len(counts), len(full)], "<u4").tobytes() + full.astype("<u4").tobytes() + counts[full].astype("<u8").tobytes()
 
 
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"<u{data[0]}", offset=1)
+def _unpacked(data: bytes) -> tuple[int, np.ndarray, np.ndarray]:
+    """The number of slots, the full ones and their counts."""
+    size, full = np.frombuffer(data, "<u4", 2).tolist()
+    return size, np.frombuffer(data, "<u4", full, 8), np.frombuffer(data, "<u8", full, 8 + 4 * full).astype(np.int64)
 
 
 def count_slots(docs: DataFrame, shards: list[tuple]) -> DataFrame:
-    """``lang, shard, source, counts``: partial counts of the terms in ``shards``, by slot."""
+    """``lang, shard, source, counts``: partial counts of the terms in ``shards``, by slot.
+
+    A task reads its texts source by source, so it holds the slots of one source at a time.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(_Lookup(shards))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lookup = shared.value
-        known: defaultdict[str, dict[bytes, int]] = defaultdict(dict)
-        slots: dict[tuple[str, str], np.ndarray] = {}
+        lookup, places = shared.value, {}
+        lang = source = slots = None
+        terms: list[bytes] = []
 
-        def add(lang: str, source: str, terms: list[bytes]) -> None:
-            places = known[lang]
-            if new := [*{*terms}.difference(places)]:
+        def add() -> None:
+            if lang in lookup.shards:
                 if len(places) >= HELD_TERMS:
                     places.clear()
-                    new = [*{*terms}]
-                places.update(zip(new, lookup.places(lang, new).tolist()))
-            if (lang, source) not in slots:
-                slots[lang, source] = np.zeros(lookup.sizes[lang] + 1, np.int64)
-            np.add.at(slots[lang, source], np.fromiter(map(places.__getitem__, terms), np.int64, len(terms)), 1)
+                if new := [*{*terms}.difference(places)]:
+                    places.update(zip(new, lookup.places(lang, new).tolist()))
+                np.add.at(slots, np.fromiter(map(places.__getitem__, terms), np.int64, len(terms)), 1)
+            terms.clear()
 
-        def held() -> Iterator[pa.RecordBatch]:
-            for (lang, source), counts in slots.items():
-                parts = [(shard, counts[start:start + len(kept)]) for (own, shard), (start, _, kept) in lookup.tables.items() if own == lang]
-                parts = [(shard, _packed(part)) for shard, part in parts if part.any()]
-                yield _rows(lang=(pa.string(), [lang] * len(parts)), shard=(pa.int32(), [p[0] for p in parts]),
-                            source=(pa.string(), [source] * len(parts)), counts=(pa.binary(), [p[1] for p in parts]))
-            slots.clear()
+        def held() -> pa.RecordBatch:
+            parts = [(shard, slots[start:start + len(kept)]) for (own, shard), (start, _, kept) in lookup.tables.items() if own == lang]
+            parts = [(shard, _packed(part)) for shard, part in parts if part.any()]
+            return _rows(lang=(pa.string(), [lang] * len(parts)), shard=(pa.int32(), [p[0] for p in parts]),
+                         source=(pa.string(), [source] * len(parts)), counts=(pa.binary(), [p[1] for p in parts]))
 
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                found: defaultdict[tuple[str, str], list[bytes]] = defaultdict(list)
-                for lang, source, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
-                    if lang in lookup.shards:
-                        found[lang, source].extend(terms_of(text))
-                for (lang, source), terms in found.items():
-                    add(lang, source, terms)
-                    if sum(map(len, slots.values())) >= HELD_SLOTS:
-                        yield from held()
-        yield from held()
-
-    return docs.select(*KEYS, "text").mapInArrow(count, "lang string, shard int, source string, counts binary")
+                for new_lang, new_source, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns)):
+                    if (new_lang, new_source) != (lang, source):
+                        if slots is not None:
+                            add()
+                            yield held()
+                        if new_lang != lang:
+                            places.clear()
+                        lang, source, slots = new_lang, new_source, np.zeros(lookup.sizes.get(new_lang, 0) + 1, np.int64)
+                    terms += terms_of(text)
+                    if len(terms) >= HELD_TERMS:
+                        add()
+        if slots is not None:
+            add()
+            yield held()
+
+    return docs.select(*KEYS, "text").sortWithinPartitions(*KEYS).mapInArrow(
+        count, "lang string, shard int, source string, counts binary")
 
 
 def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,12 +191,11 @@ def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     for batch in batches:
         lang, shard = batch.column("lang")[0], batch.column("shard")[0]
-        for source, counts in zip(batch.column("source").to_pylist(), batch.column("counts")):
-            new = _unpacked(counts.as_py())
-            if source in sums:
-                sums[source] += new
-            else:
-                sums[source] = new.astype(np.int64)
+        for source, packed in zip(batch.column("source").to_pylist(), batch.column("counts")):
+            size, full, counts = _unpacked(packed.as_py())
+            if source not in sums:
+                sums[source] = np.zeros(size, np.int64)
+            sums[source][full] += counts
     sources = sorted(sums)
     yield _rows(lang=(pa.string(), [lang.as_py()]), shard=(pa.int32(), [shard.as_py()]), sources=(pa.list_(pa.string()), [sources]),
                 counts=(pa.list_(pa.binary()), [[_packed(sums[s]) for s in sources]]),
@@ -217,7 +223,8 @@ def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros((len(names), len(terms)), np.int64)
         at = {name: i for i, name in enumerate(names)}
         for source, packed in zip(row.sources, row.counts) if row.sources is not None else ():
-            counts[at[source]] = _unpacked(packed)
+            _, full, found = _unpacked(packed)
+            counts[at[source], full] = found
         own = np.stack([shares(c + 1, int(n) + size) if size else c for c, n in zip(counts, row.totals)])
         for i, name in enumerate(names):
             values = [int(divergences(own[i], other).sum()) for other in own]

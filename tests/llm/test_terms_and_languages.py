@@ -94,10 +94,10 @@ def test_audit_equals_plain_python(spark, monkeypatch):
     rows += [("fr", "a", "few words"), ("fr", "b", None), ("it", "only", "?"), *rows[:5]]
     docs = spark.createDataFrame([(*r, "clash") for r in rows], "lang string, source string, text string, rank string").repartition(4)
     expected = audit(rows)
-    for terms, portion, slots in ((8192, 1 << 20, 1 << 20), (5, 40, 10)):
+    for terms, portion, held in ((8192, 1 << 20, 1 << 20), (5, 40, 10)):
         monkeypatch.setattr(source_divergence, "SHARD_TERMS", terms)
         monkeypatch.setattr(source_divergence, "PORTION_BYTES", portion)
-        monkeypatch.setattr(source_divergence, "HELD_SLOTS", slots)
+        monkeypatch.setattr(source_divergence, "HELD_TERMS", held)
         found = audit_sources(docs).collect()
         assert {(r.lang, r.source, r.part, r.item): (r.value, r["rank"]) for r in found} == expected and len(found) == len(expected)
     assert audit_sources(docs.limit(0)).count() == 0
