@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType
 
 from cabflow.contracts import PARTITION_KEYS
 from cabflow.functions import duration_minutes, is_missing, month_end, month_start, speed_mph
 
-QUANTILE_ACCURACY = 1000  # rank error at most count/1000
+SKETCH_SIZE = 2000  # quartiles with a rank error of about count/700
+CENTRE_ROWS = 1000
 
 
 def table_shape(df: DataFrame) -> DataFrame:
@@ -39,70 +40,80 @@ def null_profile_by_month(df: DataFrame, keys: Sequence[str] = PARTITION_KEYS) -
 
 
 def _centres(df: DataFrame, names: list[str]) -> dict[str, float]:
-    """The smallest finite value of each column, to measure the moments from.
+    """A usual value of each column, from its first rows, to measure the moments from.
 
     Variance does not depend on location, but doubles near 4e15 (ids) hold
-    a mean only to 0.5; measuring from a value of the column keeps the
+    a mean only to 0.5; measuring from near the column's values keeps the
     deviations exact.
     """
-    value = {c: F.col(c).cast("double") for c in names}
-    low = df.agg(*[F.min(F.when(F.abs(v) < float("inf"), v)).alias(c) for c, v in value.items()]).first()
-    return {c: low[c] or 0.0 for c in names}
+    first = df.select(*[F.col(c).cast("double") for c in names]).take(CENTRE_ROWS)
+    finite = {c: sorted(r[i] for r in first if r[i] is not None and math.isfinite(r[i])) for i, c in enumerate(names)}
+    return {c: values[len(values) // 2] if values else 0.0 for c, values in finite.items()}
 
 
-def summary_stats(df: DataFrame) -> DataFrame:
-    """count, mean, sample stddev, min, approximate quartiles and max per numeric column.
-
-    Each row is unpivoted into (column_name, value) pairs and grouped by
-    column name (values centred on a nearby constant): a handful of aggregate functions over one scan instead of
-    eight per column, and partial aggregation leaves one row per column and
-    task before the shuffle.  NaN sorts above every number: it makes the
-    mean, deviation and max NaN, and the quartile sketch sees it as +inf
-    (mapped back to NaN when the column holds no real +inf).
+def column_stats(df: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Mergeable statistics of every numeric column per group of ``keys``, from one scan.
+
+    Each row is unpivoted into (column_name, value) pairs, and partial aggregation
+    leaves one row per group, column and task before the shuffle.  ``m2`` is the sum of
+    squared deviations from the mean, which is ``centre + mean_offset``.  ``sketch`` is
+    a quantile sketch that holds NaN as +inf; ``nans`` and ``infs`` tell them apart.
     """
     numeric = [
         f.name for f in df.schema.fields
         if isinstance(f.dataType, (LongType, IntegerType, DoubleType, FloatType))
     ]
-    shifts = _centres(df, numeric)
-    pairs = df.select(
-        F.inline(
-            F.array(*[
-                F.struct(
-                    F.lit(c).alias("column_name"),
-                    F.col(c).cast("double").alias("v"),
-                    F.lit(shifts[c]).alias("shift"),
-                )
-                for c in numeric
-            ])
-        )
-    )
-    v = F.col("v")
-    centred = v - F.col("shift")
-    inf = F.lit(float("inf"))
-    stats = pairs.groupBy("column_name").agg(
-        F.count(v).alias("count"),
-        (F.avg(centred) + F.max("shift")).alias("mean"),
-        F.stddev_samp(centred).alias("stddev"),
+    centres = _centres(df, numeric)
+    pairs = df.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"), F.lit(centres[c]).alias("centre"))
+        for c in numeric
+    ])))
+    v, inf = F.col("value"), F.lit(float("inf"))
+    return pairs.groupBy(*keys, "column_name", "centre").agg(
+        F.count(v).alias("n"),
+        F.avg(v - F.col("centre")).alias("mean_offset"),
+        (F.var_pop(v - F.col("centre")) * F.count(v)).alias("m2"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),
-        F.percentile_approx(F.when(F.isnan(v), inf).otherwise(v), [0.25, 0.5, 0.75],
-                            QUANTILE_ACCURACY).alias("_q"),
-        F.count_if(F.isnan(v)).alias("_nan"),
-        F.count_if(v == inf).alias("_inf"),
+        F.count_if(F.isnan(v)).alias("nans"),
+        F.count_if(v == inf).alias("infs"),
+        F.kll_sketch_agg_double(F.when(F.isnan(v), inf).otherwise(v), SKETCH_SIZE).alias("sketch"),
+    )
+
+
+def merge_column_stats(stats: DataFrame) -> DataFrame:
+    """count, mean, sample stddev, min, approximate quartiles and max per column over all groups.
+
+    NaN sorts above every number: it makes the mean, deviation and max NaN.
+    """
+    column = Window.partitionBy("column_name")
+    offset = (F.col("centre") - F.min("centre").over(column)) + F.col("mean_offset")
+    from_mean = offset - F.sum(F.col("n") * offset).over(column) / F.nullif(F.sum("n").over(column), F.lit(0))
+    merged = stats.withColumns({"offset": offset, "from_mean": from_mean}).groupBy("column_name").agg(
+        F.sum("n").alias("count"),
+        (F.min("centre") + F.try_divide(F.sum(F.col("n") * F.col("offset")), F.sum("n"))).alias("mean"),
+        F.sqrt(F.try_divide(F.sum(F.col("m2") + F.col("n") * F.col("from_mean") ** 2), F.sum("n") - 1)).alias("stddev"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        ((F.sum("nans") > 0) & (F.sum("infs") == 0)).alias("nan_top"),
+        F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"),
     )
-    nan_top = (F.col("_nan") > 0) & (F.col("_inf") == 0)
 
-    def quart(k: int):
-        q = F.col("_q")[k]
-        return F.when(nan_top & (q == inf), F.lit(float("nan"))).otherwise(q)
+    def quartile(rank: float) -> Column:
+        q = F.when(F.col("count") > 0, F.kll_sketch_get_quantile_double("sketch", F.lit(rank)))
+        return F.when(F.col("nan_top") & (q == float("inf")), F.lit(float("nan"))).otherwise(q)
 
-    return stats.select(
+    return merged.select(
         "column_name", "count", "mean", "stddev", "min",
-        quart(0).alias("q25"), quart(1).alias("q50"), quart(2).alias("q75"), "max",
+        quartile(0.25).alias("q25"), quartile(0.5).alias("q50"), quartile(0.75).alias("q75"), "max",
     )
 
 
+def summary_stats(df: DataFrame) -> DataFrame:
+    """count, mean, sample stddev, min, approximate quartiles and max per numeric column."""
+    return merge_column_stats(column_stats(df))
+
+
 def time_bounds(df: DataFrame, ts: str = "tpep_pickup_datetime") -> DataFrame:
     """Earliest and latest pickup, NULLs skipped."""
     return df.agg(F.min(ts).alias("earliest_pickup"), F.max(ts).alias("latest_pickup"))

@@ -21,6 +21,7 @@ from cabflow.operators import (
     quality,
     revisions,
     schema,
+    sharing,
     timeline,
     zones,
 )
@@ -82,6 +83,11 @@ def peak_trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.peak_trips_in_progress(_clean(spark, data_dir))
 
 
+def shared_ride_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per pickup zone and dropoff borough, how many pairs of trips could have shared a cab."""
+    return sharing.shared_ride_potential(_kept(spark, data_dir), _zones(spark, data_dir))
+
+
 def revenue_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each month's revenue, superseded deliveries included."""
     pin_utc(spark)

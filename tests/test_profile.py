@@ -75,3 +75,36 @@ def test_repeated_rows_are_compared_in_full_where_digests_meet(spark, monkeypatc
     assert {tuple(r) for r in profile.duplicate_rows_report(df).collect()} == expected
     monkeypatch.setattr(profile.F, "xxhash64", lambda *_: F.lit(7))  # every digest alike
     assert {tuple(r) for r in profile.duplicate_rows_report(df).collect()} == expected
+
+
+def test_a_new_delivery_is_the_only_one_read_for_statistics(spark):
+    from cabflow.operators.profile import summary_stats
+    from cabflow.plans.lake import Lake
+    from cabflow.plans.profiling import refresh_statistics, statistics_table
+    from cabflow.sources.tables import scan_table
+
+    table = statistics_table(Lake.fresh(spark, "test-statistics"))
+    month = lambda landing, mes, start: spark.range(start, start + 300).selectExpr(
+        "id + 4000000000000000 AS vendorid", "double(id % 7) AS fare", f"{landing}L AS landing_id", "'2023' AS ano", f"'{mes}' AS mes")
+    refresh_statistics(spark, month(1, "01", 0).union(month(2, "02", 500)), [1, 2], table)
+    # January's rows are gone, so only its stored statistics can answer for it.
+    got = refresh_statistics(spark, month(3, "02", 900), [1, 3], table)
+    expected = {r.column_name: r for r in summary_stats(month(1, "01", 0).union(month(3, "02", 900))).collect()}
+    assert scan_table(spark, table).select("landing_id").distinct().count() == 2
+    for r in got.collect():
+        want = expected[r.column_name]
+        assert (r["count"], r.min, r.max) == (600, want.min, want.max)
+        assert math.isclose(r.mean, want.mean, rel_tol=1e-12) and math.isclose(r.stddev, want.stddev, rel_tol=1e-9)
+    exact = statistics.stdev([*range(300), *range(900, 1200)])
+    assert math.isclose(expected["vendorid"].stddev, exact, rel_tol=1e-9)
+
+
+def test_samples_of_all_checks_break_their_check(spark):
+    from cabflow.operators import quality
+    from cabflow.plans.profiling import SAMPLE_CHECKS, violation_samples
+    from cabflow.sources.trips import unified_trips
+
+    trips = unified_trips(spark, data_dir("sf0.001"))
+    found = {r["check"]: r["count"] for r in violation_samples(trips, 3).groupBy("check").count().collect()}
+    totals = {r["check"]: r.violations for r in quality.quality_report(trips).collect()}
+    assert found == {c: min(3, totals[c]) for c in SAMPLE_CHECKS if totals[c]}
