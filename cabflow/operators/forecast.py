@@ -1,97 +1,55 @@
-"""Demand forecast, tip model and unsupervised anomaly scores for trips."""
+"""Demand forecast and unsupervised anomaly scores for trips."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabflow.contracts import PARTITION_KEYS
-from cabflow.functions import duration_minutes, ts_literal
+from cabflow.functions import duration_minutes
 from cabflow.operators.quality import parts_sum
 from cabflow.operators.sizing import broadcast_if_small
 
 
-def _hours(start: str, end: str) -> Column:
-    """Every hour in ``[start, end)`` as an array."""
-    return F.sequence(ts_literal(start), ts_literal(end) - F.expr("INTERVAL 1 HOUR"), F.expr("INTERVAL 1 HOUR"))
+def _month_hours(month: Column) -> Column:
+    """Every hour of the month that begins on the day ``month``, as an array."""
+    hour = F.expr("INTERVAL 1 HOUR")
+    return F.sequence(month.cast("timestamp"), F.add_months(month, 1).cast("timestamp") - hour, hour)
 
 
-def demand_forecast(kept: DataFrame, history_start: str, history_end: str, horizon_end: str) -> DataFrame:
-    """Expected pickups for every zone and every hour in ``[history_end, horizon_end)``.
+def demand_forecast(kept: DataFrame, history: Sequence[dt.date]) -> DataFrame:
+    """Expected pickups for every zone and every hour of the month after the last of ``history``.
 
-    The expectation for an hour is the zone's mean trips over the history's
-    hours with the same weekday and hour of day; hours without a trip count as
-    zero.  The zones are those with a trip in the history.  Trips are reduced
-    to (zone, weekday, hour) counts before anything else.
+    ``history`` names the first day of each month whose trips are known.  The expectation
+    for an hour is the zone's mean trips over the history's hours with the same weekday
+    and hour of day; hours without a trip count as zero, and months that are not in
+    ``history`` not at all.  The zones are those with a trip in the history.  Trips are
+    reduced to (zone, weekday, hour) counts before anything else.
     """
     slot = ["weekday", "hora"]
-    p = F.col("tpep_pickup_datetime")
+    p, months = F.col("tpep_pickup_datetime"), sorted(set(history))
     counts = (
-        kept.where((p >= ts_literal(history_start)) & (p < ts_literal(history_end)) & F.col("pulocationid").isNotNull())
+        kept.where(F.trunc(p, "month").isin(months) & F.col("pulocationid").isNotNull())
         .groupBy("pulocationid", F.dayofweek(p).alias("weekday"), F.hour(p).alias("hora"))
         .agg(F.count(F.lit(1)).alias("trips"))
     )
-    slots = (
-        kept.sparkSession.range(1).select(F.explode(_hours(history_start, history_end)).alias("h"))
-        .groupBy(F.dayofweek("h").alias("weekday"), F.hour("h").alias("hora")).agg(F.count(F.lit(1)).alias("slots"))
-    )
+    known = kept.sparkSession.range(1).select(F.explode(F.array(*[F.lit(m) for m in months])).alias("month"))
+    slots = known.select(F.explode(_month_hours(F.col("month"))).alias("hour")).groupBy(
+        F.dayofweek("hour").alias("weekday"), F.hour("hour").alias("hora")).agg(F.count(F.lit(1)).alias("slots"))
     rate = counts.join(F.broadcast(slots), slot).select("pulocationid", *slot, (F.col("trips") / F.col("slots")).alias("rate"))
+    following = (months[-1] + dt.timedelta(days=31)).replace(day=1)
     wanted = (
         counts.select("pulocationid").distinct()
-        .select("pulocationid", F.explode(_hours(history_end, horizon_end)).alias("forecast_hour"))
+        .select("pulocationid", F.explode(_month_hours(F.lit(following))).alias("forecast_hour"))
         .withColumns({"weekday": F.dayofweek("forecast_hour"), "hora": F.hour("forecast_hour")})
     )
     return wanted.join(rate, ["pulocationid", *slot], "left").select(
         "pulocationid", "forecast_hour", F.coalesce("rate", F.lit(0.0)).alias("expected_trips"))
 
 
-def tip_model(
-    kept: DataFrame, model_path: str, train_months: Sequence[str] = ("01", "02", "03", "04"),
-    score_month: str = "05",
-) -> DataFrame:
-    """Probability that a card-paid trip leaves a tip (logistic regression).
-
-    Trained on the trips of ``train_months`` whose tip is known, saved to
-    ``model_path``, and applied to every card-paid trip of ``score_month``,
-    whether or not its tip is known yet.
-    """
-    minutes = duration_minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")
-    d = F.col("trip_distance")
-    rows = (
-        kept.where((F.col("payment_type") == 1) & d.isNotNull() & ~F.isnan(d)
-                   & F.col("fare_amount").isNotNull() & ~F.isnan("fare_amount"))
-        .withColumns({
-            "label": (F.col("tip_amount") > 0).cast("double"),
-            "duration": F.greatest(F.least(minutes, F.lit(300.0)), F.lit(0.0)),
-            "distance": F.least(d, F.lit(100.0)),
-            "hour": F.hour("tpep_pickup_datetime").cast("double"),
-            "airport": F.coalesce(F.col("airport_fee") > 0, F.lit(False)).cast("double"),
-            "fare": F.least(F.col("fare_amount"), F.lit(500.0)),
-        })
-    )
-    features = ["duration", "distance", "hour", "airport", "fare", "passenger_count"]
-    pipeline = Pipeline(stages=[
-        VectorAssembler(inputCols=features, outputCol="features", handleInvalid="skip"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50),
-    ])
-    known = F.col("tip_amount").isNotNull() & ~F.isnan("tip_amount")
-    fitted = pipeline.fit(rows.where(F.col("mes").isin(list(train_months)) & known))
-    fitted.write().overwrite().save(model_path)
-    # Score with the saved model: it carries no training summary, so its
-    # closures never reference the session that trained it.
-    scored = PipelineModel.load(model_path).transform(rows.where(F.col("mes") == score_month))
-    return scored.select(
-        "landing_id", "ano", "mes", "tpep_pickup_datetime", "pulocationid", "payment_type",
-        "tip_amount", vector_to_array("probability")[1].alias("tip_probability"),
-    )
-
-
 MEASURES = ("log_distance", "log_minutes", "log_charge", "log_charge_per_mile", "parts_gap")
 ZONES = ("pulocationid", "dolocationid")
 

@@ -7,6 +7,8 @@ the unified current trips, so its work grows with the deliveries.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,14 @@ from cabflow.operators import (
 from cabflow.session import new_run_dir, pin_utc, shared_dir
 from cabflow.sources.files import scan_parquet, table_path
 from cabflow.sources.landings import DELIVERED, current_landings, keep_landings
-from cabflow.sources.trips import MANIFEST_TABLE, RAW_TRIP_TABLES, ZONES_TABLE, raw_trip_paths, unified_trips
+from cabflow.sources.trips import (
+    CARD_SLIPS_TABLE,
+    MANIFEST_TABLE,
+    RAW_TRIP_TABLES,
+    ZONES_TABLE,
+    raw_trip_paths,
+    unified_trips,
+)
 
 
 def _unified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,22 +243,34 @@ def zone_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.zone_name_conflicts(_zones(spark, data_dir))
 
 
-def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fare estimates for May from a model trained on January to April."""
-    return models.fare_model(_kept(spark, data_dir), new_run_dir(spark, "fare-model"))
+def fare_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Fare estimates for May from a model of January to April.
+
+    The model is saved to ``model_path`` (default: a new folder below the shared one)
+    for ``models.estimate_fares`` to use again.
+    """
+    kept, path = _kept(spark, data_dir), model_path or new_run_dir(spark, "fare-model")
+    models.train_fare_model(kept.where(F.col("mes").isin(*models.TRAIN_MONTHS)), path)
+    return models.estimate_fares(kept.where(F.col("mes") == models.SCORE_MONTH), path)
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected pickups per zone and hour for the month after the last delivery, from all delivered months."""
-    month = F.make_date(F.col("ano").cast("int"), F.col("mes").cast("int"), F.lit(1))
     delivered = current_landings(scan_parquet(spark, table_path(data_dir, MANIFEST_TABLE))).where("delivered_count > 0")
-    bounds = delivered.agg(F.min(month), F.add_months(F.max(month), 1), F.add_months(F.max(month), 2)).first()
-    return forecast.demand_forecast(_kept(spark, data_dir), *[f"{day} 00:00:00" for day in bounds])
+    months = [dt.date(int(r.ano), int(r.mes), 1) for r in delivered.select("ano", "mes").collect()]
+    return forecast.demand_forecast(_kept(spark, data_dir), months)
 
 
-def tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tip probability for May's card-paid trips from a model of January to April."""
-    return forecast.tip_model(_kept(spark, data_dir), new_run_dir(spark, "tip-model"))
+def tip_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """May's card slips with the probability of a tip, from a model of January to April.
+
+    The model is saved to ``model_path`` as in ``fare_model``, for ``models.tip_probabilities``.
+    """
+    pin_utc(spark)
+    slips = scan_parquet(spark, table_path(data_dir, CARD_SLIPS_TABLE))
+    path = model_path or new_run_dir(spark, "tip-model")
+    models.train_tip_model(slips.where(F.col("mes").isin(*models.TRAIN_MONTHS)), path)
+    return models.tip_probabilities(slips.where(F.col("mes") == models.SCORE_MONTH), path)
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Held-out quality of the fare model and sanity of the other learned outputs."""
 
+import datetime as dt
 import math
 
 from pyspark.sql import functions as F
 
-from cabflow.operators import forecast
+from cabflow.operators import forecast, models
 from cabflow.plans import reports
-from cabflow.session import new_run_dir
 from cabflow.sources.trips import unified_trips
 from cabflow.operators.cleaning import keep_clean
 from cabflow.operators.models import fare_features
@@ -28,10 +28,22 @@ def test_fare_model_beats_mean_baseline_on_may(spark):
     assert row.model <= 0.85 * row.baseline
 
 
-def test_tip_probabilities_are_probabilities(spark):
-    rows = reports.tip_model(spark, data_dir("sf0.001")).collect()
-    assert rows and all(0.0 <= r.tip_probability <= 1.0 for r in rows)
-    assert {r.payment_type for r in rows} == {1}
+def test_tips_of_a_later_month_are_told_apart(spark):
+    scored = reports.tip_model(spark, data_dir("sf0.1"))
+    known = scored.where("tip_amount IS NOT NULL").selectExpr("tip_probability AS p", "tip_amount > 0 AS tipped").toPandas()
+    assert known.p.between(0, 1).all() and abs(known.p.mean() - known.tipped.mean()) < 0.05
+    ranks, n = known.p.rank(), known.tipped.sum()
+    auc = (ranks[known.tipped].sum() - n * (n + 1) / 2) / (n * (len(known) - n))
+    assert auc > 0.7, auc
+
+
+def test_every_slip_has_a_tip_probability(spark, tmp_path):
+    path = str(tmp_path / "model")
+    scored = reports.tip_model(spark, data_dir("odd"), path)
+    slips = spark.read.parquet(f"{data_dir('odd')}/card_slips.parquet").where("mes = '05'")
+    assert scored.where("tip_probability BETWEEN 0 AND 1").count() == slips.count()
+    blank = slips.limit(1).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in slips.schema.fields])
+    assert 0 < models.tip_probabilities(blank, path).first().tip_probability < 1
 
 
 def test_demand_forecast_has_every_zone_and_hour_of_june(spark):
@@ -65,16 +77,17 @@ def test_reversed_trips_refunds_and_rare_zones_score_high(spark):
         assert median[1] > median[0] and median[1] > 1, (odd, median)
 
 
-def test_tip_model_scores_trips_whose_tip_is_unknown(spark):
-    trips = keep_clean(unified_trips(spark, data_dir("sf0.001"))).withColumn(
-        "tip_amount", F.when(F.col("mes") != "05", F.col("tip_amount")))
-    assert forecast.tip_model(trips, new_run_dir(spark, "tip-test")).where("tip_probability > 0").count() > 0
+def test_months_without_a_delivery_count_for_nothing(spark):
+    trips = spark.sql("""SELECT 7L AS pulocationid, h AS tpep_pickup_datetime FROM (
+        SELECT explode(sequence(timestamp'2023-01-01', timestamp'2023-03-31 23:00', interval 1 hour)) AS h) WHERE month(h) <> 2""")
+    got = forecast.demand_forecast(trips, [dt.date(2023, 3, 1), dt.date(2023, 1, 1)])
+    assert {r.expected_trips for r in got.collect()} == {1.0} and got.count() == 30 * 24
 
 
 def test_demand_forecast_holds_out_may(spark):
     folder = data_dir("sf0.01")
     kept = keep_clean(unified_trips(spark, folder))
-    fc = forecast.demand_forecast(kept, "2023-01-01 00:00:00", "2023-05-01 00:00:00", "2023-06-01 00:00:00")
+    fc = forecast.demand_forecast(kept, [dt.date(2023, m, 1) for m in range(1, 5)])
     p = F.col("tpep_pickup_datetime")
     actual = (
         kept.where((p >= F.lit("2023-05-01").cast("timestamp")) & (p < F.lit("2023-06-01").cast("timestamp"))
@@ -90,9 +103,3 @@ def test_demand_forecast_holds_out_may(spark):
     per_zone = joined.groupBy("pulocationid").agg(
         F.sum("expected_trips").alias("e"), F.sum("count").alias("a"))
     assert per_zone.agg(F.corr("e", "a")).first()[0] > 0.9  # busy zones are forecast as busy
-
-
-def test_tip_model_is_calibrated_on_may(spark):
-    rows = reports.tip_model(spark, data_dir("sf0.01"))
-    row = rows.agg(F.avg("tip_probability").alias("p"), F.avg((F.col("tip_amount") > 0).cast("double")).alias("rate")).first()
-    assert abs(row.p - row.rate) <= 0.05
