@@ -24,9 +24,9 @@ SYMBOLS = "[#*$%&|<>]"
 #: Symbols, or doubled ! and ?, per word from which a line counts as noise.
 MAX_SYMBOLS_PER_WORD = 0.2
 SHOUTS = "[!?]{2,}"
-#: Longer lines (in characters) need a mark somewhere.
+#: Longer lines (in characters) need a mark somewhere, except in scripts that are written without.
 MAX_CHARS_WITHOUT_MARK = 250
-MARKS = "[.!?:;,\"'’”»…。！？،؟।]"
+MARKS = "[.!?:;,\"'’”»…。！？،؟۔।։።፣፤፧།။។]|[\\p{IsThai}\\p{IsLao}\\p{IsKhmer}\\p{IsMyanmar}\\p{IsTibetan}]"
 #: Phrases of site furniture; they fail a line of at most so many characters.
 MAX_BOILERPLATE_CHARS = 200
 BOILERPLATE = (
@@ -37,11 +37,16 @@ BOILERPLATE = (
 MAX_NAVIGATION_CHARS = 40
 NAVIGATION = "(?i)^(home|menu|skip to (main )?content|back to top|read more|share this|log ?in|sign (in|up)|subscribe)\\b"
 #: So many lines in a row, blank ones aside, of one to three words without digits or marks are a menu.
+#: Verse has such lines as well.  But in a menu at least every other one is a single word, or goes on
+#: with capitals or short words only, as in "About Us".
 MENU_LINES = 8
-_ENTRY = r"[\p{L}\p{M}&'’/-]++(?: [\p{L}\p{M}&'’/-]++){0,2}+"
+_LETTER = r"[\p{L}\p{M}&'’/-]"
 _LINE_END = r"[ \t\r]*+(?:\n\s*+|\z)"
+_ENTRY = rf"{_LETTER}++(?: {_LETTER}++){{0,2}}+"
+_TITLE = rf"{_LETTER}++(?: (?:\p{{Lu}}{_LETTER}*+|{_LETTER}{{1,3}}+(?!{_LETTER}))){{0,2}}+"
 #: Matches a menu line by line: at its first lines by looking ahead, then from where the last match ended.
-MENU = (rf"(?:(?<![^\n])(?=[ \t]*+(?:{_ENTRY}{_LINE_END}){{{MENU_LINES}}})|\G(?!^))"
+MENU = (rf"(?:(?<![^\n])(?=[ \t]*+(?:{_ENTRY}{_LINE_END}){{{MENU_LINES}}})"
+        rf"(?=[ \t]*+(?:(?:{_ENTRY}{_LINE_END})??{_TITLE}{_LINE_END}){{{MENU_LINES // 2}}})|\G(?!^))"
         rf"([ \t]*+{_ENTRY})({_LINE_END})")
 
 
@@ -125,7 +130,7 @@ def quality_verdicts(docs: DataFrame, text: str = "text") -> DataFrame:
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The accepted documents with their cleaned texts, in the columns of ``docs``."""
     kept = quality_verdicts(docs).where("kept")
-    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast(docs.schema["n_chars"].dataType)}
+    new = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast(dict(docs.dtypes).get("n_chars", "bigint"))}
     return kept.select(*[new[c].alias(c) if c in new else F.col(c) for c in docs.columns])
 
 

@@ -51,6 +51,15 @@ def test_menus_go_and_prose_stays(spark):
     assert kept == {1: clean, 2: texts[2], 3: clean}
 
 
+def test_verse_and_scripts_without_marks_stay(spark):
+    nouns, verbs = "river lantern winter garden silence morning harbour".split(), "sleeps wakes drifts burns falls sings".split()
+    verse = "\n".join(f"{'The' if i % 3 else 'Soft'} {nouns[i % 7]} {verbs[i % 6]}" for i in range(40))
+    # Made-up syllables in one long line of Thai letters.
+    thai = " ".join(chr(0x0E01 + i % 40) * 2 + chr(0x0E01 + i // 40) for i in range(120))
+    kept = keep_good_documents(spark.createDataFrame([(1, verse), (2, thai)], "doc_id bigint, text string"))
+    assert {r.doc_id: r.text for r in kept.collect()} == {1: verse, 2: thai}
+
+
 def test_common_lines_stay_in_the_newest_document(docs, texts):
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     key = lambda line: line.strip(BLANKS).translate(lower)
