@@ -30,7 +30,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def dedupe_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep a line that many documents share in the newest of them only."""
     left = drop_common_lines(docs).drop("n_lines", "n_dropped")
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    return left.withColumn("n_chars", F.length("text").cast(dict(docs.dtypes).get("n_chars", "bigint"))).select(*docs.columns)
 
 
 def dedupe_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
