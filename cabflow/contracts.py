@@ -76,6 +76,18 @@ FARE_PARTS: tuple[str, ...] = (
     "airport_fee",
 )
 
+# Trip records as the meters send them, with the time each one's file arrived.
+METER_SCHEMA = StructType(
+    [
+        StructField("received_at", TimestampType()),
+        StructField("vendorid", LongType()),
+        StructField("tpep_pickup_datetime", TimestampType()),
+        StructField("tpep_dropoff_datetime", TimestampType()),
+        StructField("pulocationid", LongType()),
+        StructField("total_amount", DoubleType()),
+    ]
+)
+
 MONTHLY_REVENUE_SCHEMA = StructType(
     [
         StructField("ano", StringType()),

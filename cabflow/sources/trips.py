@@ -22,6 +22,7 @@ MANIFEST_TABLE = "landings"
 STAGE_RUNS_TABLE = "stage_runs"
 ZONES_TABLE = "taxi_zones"
 CARD_SLIPS_TABLE = "card_slips"
+METER_FEED_TABLE = "meter_feed"
 
 
 def raw_trip_paths(data_dir: str) -> list[str]:

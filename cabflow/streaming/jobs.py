@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, FloatType, StructType, TimestampType
 
-from cabflow.contracts import PARTITION_KEYS, UNIFIED_COLUMNS, unified_schema
+from cabflow.contracts import METER_SCHEMA, PARTITION_KEYS, UNIFIED_COLUMNS, unified_schema
 from cabflow.operators import cleaning, marts, quality
 from cabflow.operators.schema import INGESTION_COLUMN, cast_known, lowercase_columns
 from cabflow.sources.tables import LayerTable, overwrite_table, replace_present_partitions
 
 AVAILABLE_NOW = {"availableNow": True}
+#: Meters keep a record for a day at most; one that seems older has a wrong clock.
+LONGEST_WAIT = "2 days"
 
 
 def read_trip_files(
@@ -183,18 +185,22 @@ def dedupe_trips(
     )
 
 
-def _clock_ahead() -> Column:
-    """The pickup lies after the month of the file that delivered it, which only a wrong clock explains."""
-    month = F.make_date(F.col("ano").cast("int"), F.col("mes").cast("int"), F.lit(1))
-    return F.coalesce(F.col("tpep_pickup_datetime") >= F.add_months(month, 1), F.lit(False))
+def _clock_right() -> Column:
+    """The pickup lies before the record's arrival, and at most ``LONGEST_WAIT`` before it.
+
+    Otherwise the meter's clock is wrong.  A missing pickup time counts as wrong too.
+    """
+    pickup = F.col("tpep_pickup_datetime")
+    earliest = F.col("received_at") - F.expr(f"INTERVAL {LONGEST_WAIT}")
+    return F.coalesce(pickup.between(earliest, F.col("received_at")), F.lit(False))
 
 
-def wrong_clock_trips(
+def wrong_clock_records(
     spark: SparkSession, folder: str, output_path: str, checkpoint: str, trigger: Mapping = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Set aside the trips that ``pickup_windows`` leaves out because their clock runs ahead."""
+    """Set aside the meter records that ``pickup_windows`` leaves out because of their clock."""
     return (
-        read_trip_files(spark, folder).where(_clock_ahead()).writeStream.format("parquet")
+        read_trip_files(spark, folder, METER_SCHEMA).where(~_clock_right()).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**trigger)
@@ -206,16 +212,18 @@ def pickup_windows(
     spark: SparkSession, folder: str, output_path: str, checkpoint: str,
     window: str = "1 hour", lateness: str = "2 hours", trigger: Mapping = AVAILABLE_NOW,
 ) -> StreamingQuery:
-    """Trips per pickup-time window, closed once the watermark passes them.
+    """Trips per pickup-time window from arriving meter records, written once when the window closes.
 
-    Rows arriving more than ``lateness`` behind the latest pickup seen are
-    dropped; a window is written once, when it closes.  A clock that runs ahead
-    would close the windows of all trips after it, so such trips never reach
-    the watermark; ``wrong_clock_trips`` collects them.
+    Each file is a batch of its own, in order of arrival.  Records more than ``lateness``
+    behind the latest pickup seen may be dropped; ``late_records`` counts them.  Repeated
+    records of one file count once.  A clock that runs ahead would close the windows of all
+    trips after it, so such records never reach the watermark; ``wrong_clock_records``
+    collects them.
     """
-    stream = read_trip_files(spark, folder).where(F.col("tpep_pickup_datetime").isNotNull() & ~_clock_ahead())
     counts = (
-        stream.withWatermark("tpep_pickup_datetime", lateness)
+        read_trip_files(spark, folder, METER_SCHEMA, max_files=1).where(_clock_right())
+        .withWatermark("tpep_pickup_datetime", lateness)
+        .dropDuplicates()
         .groupBy(F.window("tpep_pickup_datetime", window))
         .agg(F.count(F.lit(1)).alias("trips"))
         .select(
@@ -231,3 +239,19 @@ def pickup_windows(
         .trigger(**trigger)
         .start(output_path)
     )
+
+
+def late_records(
+    spark: SparkSession, folder: str, output_path: str, window: str = "1 hour", lateness: str = "2 hours",
+) -> DataFrame:
+    """Every closed window of ``pickup_windows`` with its ``trips`` and the ``late_trips`` that came too late for it."""
+    records = spark.read.schema(METER_SCHEMA).parquet(folder).where(_clock_right()).distinct()
+    arrived = records.groupBy(F.window("tpep_pickup_datetime", window).alias("w")).agg(
+        F.count(F.lit(1)).alias("arrived"), F.max("tpep_pickup_datetime").alias("latest"))
+    seen_until = arrived.agg(F.max("latest").alias("seen_until"))  # one row
+    closed = arrived.join(F.broadcast(seen_until), F.col("w.end") <= F.col("seen_until") - F.expr(f"INTERVAL {lateness}"))
+    counted = spark.read.schema("window_start timestamp, trips bigint").parquet(output_path)
+    trips = F.coalesce("trips", F.lit(0))
+    return closed.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "arrived").join(
+        counted, "window_start", "left").select(
+        "window_start", "window_end", trips.alias("trips"), (F.col("arrived") - trips).alias("late_trips"))

@@ -1,11 +1,10 @@
 """Streaming jobs over files written here: restarts neither lose nor repeat rows."""
 
 import datetime as dt
-import math
 
 from pyspark.sql import functions as F
 
-from cabflow.contracts import unified_schema
+from cabflow.contracts import METER_SCHEMA, unified_schema
 from cabflow.operators import cleaning, marts, quality
 from cabflow.plans.lake import Lake
 from cabflow.sources.tables import LayerTable, scan_table
@@ -81,31 +80,35 @@ def test_stream_dedupe_emits_each_distinct_row_once(spark):
     assert nan_rows == 1
 
 
-def test_watermark_drops_rows_later_than_the_allowance(spark):
+def _record(pickup, received=None, total=10.0):
+    return (received or pickup + dt.timedelta(hours=1), 2, pickup, pickup + dt.timedelta(minutes=12), 186, total)
+
+
+def _windows(spark, *files):
+    """Run the window job after each file; returns trips and late trips by hour."""
     lake = Lake.fresh(spark, "stream-test-windows")
-    folder, ckpt, out = f"{lake.root}/in", f"{lake.root}/ckpt", f"{lake.root}/windows"
-    schema = unified_schema()
-    early = [_trip(0, pickup=T(2023, 1, 1, 10, 5)), _trip(1, pickup=T(2023, 1, 1, 10, 40))]
-    jump = [_trip(2, pickup=T(2023, 1, 1, 15, 0))]
-    late = [_trip(3, pickup=T(2023, 1, 1, 11, 30)), _trip(4, pickup=T(2023, 1, 1, 14, 10))]
-    for batch in (early, jump, late, [_trip(5, pickup=T(2023, 1, 2, 0, 0))]):
-        spark.createDataFrame(batch, schema).write.mode("append").parquet(folder)
-        jobs.pickup_windows(spark, folder, out, ckpt).awaitTermination()
-    got = {r.window_start: r.trips for r in spark.read.parquet(out).collect()}
-    assert got[T(2023, 1, 1, 10)] == 2
-    assert T(2023, 1, 1, 11) not in got  # arrived after the watermark passed 13:00
-    assert got[T(2023, 1, 1, 14)] == 1 and got[T(2023, 1, 1, 15)] == 1
-    assert not math.isnan(sum(got.values()))
-
-
-def test_a_clock_that_runs_ahead_closes_no_window(spark):
-    lake = Lake.fresh(spark, "stream-test-clocks")
-    folder, out, aside = f"{lake.root}/in", f"{lake.root}/windows", f"{lake.root}/aside"
-    wrong = _trip(0, pickup=T(2024, 3, 1, 10, 5))
-    normal = [_trip(i, pickup=T(2023, 1, 1, 10, i)) for i in range(5)]
-    for batch in ([wrong, normal[0]], normal[1:], [_trip(9, pickup=T(2023, 1, 2, 0, 0))]):
-        spark.createDataFrame(batch, unified_schema()).write.mode("append").parquet(folder)
+    folder, out = f"{lake.root}/in", f"{lake.root}/windows"
+    for records in files:
+        spark.createDataFrame(records, METER_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
         jobs.pickup_windows(spark, folder, out, f"{lake.root}/ckpt").awaitTermination()
-        jobs.wrong_clock_trips(spark, folder, aside, f"{lake.root}/ckpt-aside").awaitTermination()
-    assert [(r.window_start, r.trips) for r in spark.read.parquet(out).collect()] == [(T(2023, 1, 1, 10), 5)]
-    assert [r.tpep_pickup_datetime for r in spark.read.parquet(aside).collect()] == [wrong[1]]
+        jobs.wrong_clock_records(spark, folder, f"{lake.root}/aside", f"{lake.root}/ckpt-aside").awaitTermination()
+    found = {r.window_start: (r.trips, r.late_trips) for r in jobs.late_records(spark, folder, out).collect()}
+    return found, spark.read.schema(METER_SCHEMA).parquet(f"{lake.root}/aside").collect()
+
+
+def test_records_later_than_the_allowance_are_counted_as_late(spark):
+    day = lambda h, m=0: T(2023, 6, 1, h, m)
+    found, aside = _windows(
+        spark, [_record(day(10, 5)), _record(day(10, 40)), _record(day(10, 40))], [_record(day(15))],
+        [_record(day(11, 30), day(16)), _record(day(14, 10), day(16))], [_record(T(2023, 6, 2, 0))])
+    # The repeated record counts once; the pickup at 11:30 came after the watermark had passed 13:00.
+    assert found == {day(10): (2, 0), day(11): (0, 1), day(14): (1, 0), day(15): (1, 0)} and not aside
+
+
+def test_a_wrong_clock_closes_no_window(spark):
+    now = T(2023, 6, 1, 12)
+    wrong = [_record(T(2024, 3, 1, 10, 5), now), _record(T(2009, 1, 1), now)]
+    normal = [_record(T(2023, 6, 1, 10, i), now) for i in range(5)]
+    found, aside = _windows(spark, [*wrong, normal[0]], normal[1:], [_record(T(2023, 6, 2, 0))])
+    assert found == {T(2023, 6, 1, 10): (5, 0)}
+    assert {r.tpep_pickup_datetime for r in aside} == {r[2] for r in wrong}
