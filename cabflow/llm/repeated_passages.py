@@ -10,6 +10,10 @@ A frequent word pair is the minimiser of very many windows.  The text of every
 bucket is therefore measured first, and the windows of a crowded bucket are dealt
 to several by the hash of all their words, so equal ones still meet.
 
+Neighbouring buckets travel in one parcel and are told apart by the receiving task.
+A larger corpus has more buckets, and a task's text would reach each of them in
+shreds too short to compress.
+
 A super-k-mer that occurs in several documents of one packing step is sent for
 the smallest id only, since the others are decided there.  A passage that
 fills the corpus so reaches its bucket once per step, not once per document.
@@ -18,7 +22,7 @@ What is decided already goes to any bucket.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -36,6 +40,8 @@ WINDOW_WORDS = 13
 STEP_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20
 #: A bucket with more than so many times ``BUCKET_BYTES`` is crowded.
 CROWDED = 4
+#: Bytes of text from which parcels are filled, and buckets that travel in one parcel.
+PARCEL_BYTES, SHARE = 32 << 20, 8
 #: Longer texts are packed in overlapping pieces of so many words.
 PIECE_WORDS = 200_000
 _BASE = 0x9E3779B97F4A7C15
@@ -58,8 +64,12 @@ class Ranges:
         self.text = text
         size = ((len(text) >> 20) + 1) << 20
         self._up, self._down = _powers(size)
-        sums = (np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1)) * self._up[: len(text)]
-        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(sums, dtype=np.uint64)])
+        self._sums = np.zeros(len(text) + 1, np.uint64)
+        values = self._sums[1:]  # worked on in place, since a task holds little else
+        values[:] = np.frombuffer(text, np.uint8)
+        values += np.uint64(1)
+        values *= self._up[: len(text)]
+        np.cumsum(values, out=values)
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         x = (self._sums[ends] - self._sums[starts]) * self._down[starts]
@@ -103,26 +113,39 @@ def _word_ranges(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], ends[:-1] + 1]).astype(np.int64), ends
 
 
+#: A text's id, the hash that tells rows with the same id apart, its first word's place, and its words.
+Piece = tuple[int, int, int, list[bytes]]
+
+
 class Buckets:
-    """Numbers of the buckets; ``parts`` tells over how many each minimiser's bucket is dealt."""
+    """Numbers of the buckets: the planned ones, then the further parts of crowded ones.
+
+    Only crowded buckets are listed, so a task's copy of the plan stays small.
+    """
 
-    def __init__(self, parts: np.ndarray):
-        self.parts, self.first = parts, np.cumsum(parts) - parts
-        self.count = int(parts.sum())
+    def __init__(self, planned: int, parts: dict[int, int] | None = None):
+        self.planned = planned
+        listed = sorted((parts or {}).items())
+        self.crowded, self.parts = np.array(listed, np.int64).reshape(-1, 2).T
+        self.second = planned + np.cumsum(self.parts - 1) - (self.parts - 1)
+        self.count = planned + int((self.parts - 1).sum())
 
     @classmethod
-    def planned(cls, text_bytes: int, bucket_bytes: int) -> Buckets:
-        return cls(np.ones(3 * text_bytes // bucket_bytes + 1, np.int64))
+    def planned_for(cls, text_bytes: int, bucket_bytes: int) -> Buckets:
+        return cls(3 * text_bytes // bucket_bytes + 1)
 
     def split(self, crowded: dict[int, int], bucket_bytes: int, k: int) -> Buckets:
         """Deal the ``crowded`` buckets, given with their bytes, over parts of about ``bucket_bytes``.
 
         Windows that travel alone take up to k / 2 times the bytes of their super-k-mer.
         """
-        parts = self.parts.copy()
-        for bucket, size in crowded.items():
-            parts[bucket] = size * k // (2 * bucket_bytes) + 1
-        return Buckets(parts)
+        return Buckets(self.planned, {bucket: size * k // (2 * bucket_bytes) + 1 for bucket, size in crowded.items()})
+
+    def dealt(self, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which places of ``bucket`` hold a crowded one, and that one's place in the list."""
+        at = np.searchsorted(self.crowded, bucket)
+        found = np.flatnonzero(np.append(self.crowded, -1)[at] == bucket)
+        return found, at[found]
 
 
 class Runs:
@@ -131,7 +154,7 @@ class Runs:
     In a bucket of several parts, a run ends where the next window belongs to another part.
     """
 
-    def __init__(self, pieces: list[tuple[int, int, int, list[bytes]]], buckets: Buckets, k: int):
+    def __init__(self, pieces: list[Piece], buckets: Buckets, k: int):
         self.text = b"".join(b" ".join(p[3]) + b" " for p in pieces)
         self.ranges, (starts, ends) = Ranges(self.text), _word_ranges(self.text)
         counts = np.array([len(p[3]) for p in pieces])
@@ -140,10 +163,11 @@ class Runs:
         least = sliding_window_view(pairs, k - 1).argmin(axis=1) + np.arange(len(pairs) - k + 2)
         windows = np.flatnonzero(piece[: len(least)] == piece[k - 1:])
         least = least[windows]
-        home = ((pairs[least] >> np.uint64(20)) % np.uint64(len(buckets.parts))).astype(np.int64)
-        bucket, dealt = buckets.first[home], np.flatnonzero(buckets.parts[home] > 1)
+        bucket = ((pairs[least] >> np.uint64(20)) % np.uint64(buckets.planned)).astype(np.int64)
+        dealt, at = buckets.dealt(bucket)
         whole = self.ranges.hashes(starts[windows[dealt]], ends[windows[dealt] + k - 1]) >> np.uint64(20)
-        bucket[dealt] += (whole % buckets.parts[home[dealt]].astype(np.uint64)).astype(np.int64)
+        part = (whole % buckets.parts[at].astype(np.uint64)).astype(np.int64)
+        bucket[dealt] = np.where(part > 0, buckets.second[at] + part - 1, bucket[dealt])
         new = np.concatenate([[True], (np.diff(windows) != 1) | (np.diff(least) != 0) | (np.diff(bucket) != 0)])
         first = windows[new]
         last = windows[np.append(np.flatnonzero(new)[1:] - 1, len(windows) - 1)] + k - 1
@@ -152,65 +176,115 @@ class Runs:
         self.starts, self.ends = starts[first], ends[last]
 
 
-def weigh(pieces: list[tuple[int, int, int, list[bytes]]], buckets: Buckets, k: int) -> np.ndarray:
-    """Bytes of text that ``pieces`` hold for each bucket."""
-    pieces = [p for p in pieces if len(p[3]) >= k]
-    if not pieces:
-        return np.zeros(buckets.count)
-    runs = Runs(pieces, buckets, k)
-    return np.bincount(runs.bucket, runs.ends - runs.starts + 1, buckets.count)
+def weigh(steps: Iterable[list[Piece]], buckets: Buckets, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that the pieces have text for, and how many bytes."""
+    used, total = np.zeros(0, np.int64), np.zeros(0)
+    for pieces in steps:
+        pieces = [p for p in pieces if len(p[3]) >= k]
+        if pieces:
+            runs = Runs(pieces, buckets, k)
+            used, at = np.unique(np.concatenate([used, runs.bucket]), return_inverse=True)
+            total = np.bincount(at, np.concatenate([total, runs.ends - runs.starts + 1]))
+    return used, total.astype(np.int64)
+
 
+def pack(steps: Iterable[list[Piece]], buckets: Buckets, k: int) -> Iterator[list[tuple[int, bytes]]]:
+    """Lists of ``(parcel, packed string)``; a parcel holds the super-k-mers of ``SHARE`` buckets.
 
-def pack(pieces: list[tuple[int, int, int, list[bytes]]], buckets: Buckets, k: int) -> Iterator[tuple[int, bytes]]:
-    """``(bucket, packed string)`` of the super-k-mers in ``pieces`` of (doc, tag, first word, words)."""
-    pieces = [p for p in pieces if len(p[3]) >= k]
-    if not pieces:
-        return
+    Parcels are filled from ``PARCEL_BYTES`` of text, so they stay long enough to compress well.
+    """
+    held, size = [], 0
+    for pieces in steps:
+        pieces = [p for p in pieces if len(p[3]) >= k]
+        if pieces:
+            held.append(_addressed(pieces, buckets, k))
+            size += len(held[-1][0])
+        if size >= PARCEL_BYTES:
+            yield _parcels(held)
+            held, size = [], 0
+    if held:
+        yield _parcels(held)
+
+
+def _addressed(pieces: list[Piece], buckets: Buckets, k: int) -> tuple[bytes, np.ndarray]:
+    """The text of one step and, per super-k-mer, its start, end, bucket, doc, tag, first word and words.
+
+    The number of words is negative where a smaller document of the step holds the same string.
+    """
     runs = Runs(pieces, buckets, k)
-    text, starts, ends, bucket = runs.text, runs.starts, runs.ends, runs.bucket
     doc, tag, base = (np.array([p[i] for p in pieces], np.int64)[runs.piece] for i in range(3))
-    decided = runs.ranges.held_before(starts, ends, doc)
-    bucket[decided] = hash((int(doc[0]), int(doc[-1]), int(base[0]))) % buckets.count
-    refs = np.stack([doc, tag, base + runs.within, runs.words, decided])
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.append(np.flatnonzero(np.concatenate([[True], np.diff(bucket[order]) != 0])), len(order))
-    squeeze = zstandard.ZstdCompressor(level=9)
-    for a, b in zip(cuts, cuts[1:]):
-        rows = order[a:b]
-        sent = rows[~decided[rows]]
-        strings = b"".join([text[s:e] for s, e in zip(starts[sent].tolist(), (ends[sent] + 1).tolist())])
-        yield int(bucket[rows[0]]), squeeze.compress(
-            len(rows).to_bytes(8, "little") + np.ascontiguousarray(refs[:, rows]).tobytes() + strings)
+    decided = runs.ranges.held_before(runs.starts, runs.ends, doc)
+    anywhere = hash((int(doc[0]), int(doc[-1]), int(base[0]))) % buckets.count
+    return runs.text, np.stack([runs.starts, runs.ends, np.where(decided, anywhere, runs.bucket), doc, tag,
+                                base + runs.within, np.where(decided, -runs.words, runs.words)])
+
+
+def _parcels(held: list[tuple[bytes, np.ndarray]]) -> list[tuple[int, bytes]]:
+    text = b"".join(t for t, _ in held)
+    shift = np.repeat(np.cumsum([0, *(len(t) for t, _ in held[:-1])]), [r.shape[1] for _, r in held])
+    runs = np.concatenate([r for _, r in held], axis=1)
+    runs[:2] += shift
+    runs = runs[:, np.argsort(runs[2], kind="stable")]
+    parcel = runs[2] // SHARE
+    cuts = np.append(np.flatnonzero(np.concatenate([[True], np.diff(parcel) != 0])), len(parcel))
+    squeeze, out = zstandard.ZstdCompressor(level=9), []
+    for a, b in zip(cuts.tolist(), cuts[1:].tolist()):
+        refs = np.ascontiguousarray(np.diff(runs[3:, a:b], axis=1, prepend=0))
+        starts, ends, bucket = runs[:3, a:b][:, runs[6, a:b] > 0]
+        head = np.concatenate([[b - a], np.bincount(bucket % SHARE, minlength=SHARE),
+                               np.bincount(bucket % SHARE, ends - starts + 1, SHARE)]).astype(np.int64)
+        planes = refs.view(np.uint8).reshape(4, b - a, 8).transpose(0, 2, 1)  # equal high bytes side by side
+        out.append((int(parcel[a]), squeeze.compress(b"".join(
+            [head.tobytes(), planes.tobytes(), *(text[s:e] for s, e in zip(starts.tolist(), (ends + 1).tolist()))]))))
+    return out
 
 
 def unpack_repeats(packed: list[bytes], k: int) -> np.ndarray:
-    """Rows (doc, tag, first word, end word) of the windows that a smaller document holds."""
-    opened, refs, texts = zstandard.ZstdDecompressor(), [], []
+    """Rows (doc, tag, first word, end word) of the windows that a smaller document holds.
+
+    Takes all strings of one parcel and compares the windows of one bucket at a time.
+    """
+    opened, out = zstandard.ZstdDecompressor(), [np.zeros((4, 0), np.int64)]
+    refs, texts = [[] for _ in range(SHARE)], [[] for _ in range(SHARE)]
     for blob in packed:
         raw = opened.decompress(blob)
-        n = int.from_bytes(raw[:8], "little")
-        refs.append(np.frombuffer(raw, np.int64, 5 * n, 8).reshape(5, n))
-        texts.append(raw[8 + 40 * n:])
-    doc, tag, at, length, decided = np.concatenate(refs, axis=1)
-    out = [np.stack([doc, tag, at, at + length])[:, decided == 1]]
-    doc, tag, at, length = (x[decided == 0] for x in (doc, tag, at, length))
-    if len(doc):
-        text = b"".join(texts)
-        starts, ends = _word_ranges(text)
-        owner = np.repeat(np.arange(len(doc)), length - k + 1)
-        begin = np.cumsum(length) - length
-        step = np.arange(len(owner)) - np.repeat(np.cumsum(length - k + 1) - (length - k + 1), length - k + 1)
-        word = begin[owner] + step
-        held = Ranges(text).held_before(starts[word], ends[word + k - 1], doc[owner])
-        owner, step = owner[held], step[held]
-        if len(owner):
-            new = np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(step) != 1)])
-            last = np.append(np.flatnonzero(new)[1:] - 1, len(owner) - 1)
-            o = owner[new]
-            out.append(np.stack([doc[o], tag[o], at[o] + step[new], at[o] + step[last] + k]))
+        n, *sizes = np.frombuffer(raw, np.int64, 1 + 2 * SHARE).tolist()
+        at = 8 * (1 + 2 * SHARE)
+        planes = np.frombuffer(raw, np.uint8, 32 * n, at).reshape(4, 8, n).transpose(0, 2, 1)
+        found = np.cumsum(np.ascontiguousarray(planes).view(np.int64).reshape(4, n), axis=1)
+        doc, tag, first, length = found[:, found[3] < 0]
+        out.append(np.stack([doc, tag, first, first - length]))
+        found, row, at = found[:, found[3] > 0], 0, at + 32 * n
+        for share in range(SHARE):
+            rows, size = sizes[share], sizes[SHARE + share]
+            refs[share].append(found[:, row:row + rows])
+            texts[share].append(raw[at:at + size])
+            row, at = row + rows, at + size
+    for share in range(SHARE):
+        if any(texts[share]):
+            out.append(_repeats(np.concatenate(refs[share], axis=1), b"".join(texts[share]), k))
+        texts[share] = []
     return np.concatenate(out, axis=1)
 
 
+def _repeats(refs: np.ndarray, text: bytes, k: int) -> np.ndarray:
+    """Repeated windows among the super-k-mers of one bucket; windows side by side become one row."""
+    doc, tag, at, length = refs
+    starts, ends = _word_ranges(text)
+    owner = np.repeat(np.arange(len(doc)), length - k + 1)
+    begin = np.cumsum(length) - length
+    step = np.arange(len(owner)) - np.repeat(np.cumsum(length - k + 1) - (length - k + 1), length - k + 1)
+    word = begin[owner] + step
+    held = Ranges(text).held_before(starts[word], ends[word + k - 1], doc[owner])
+    owner, step = owner[held], step[held]
+    if not len(owner):
+        return np.zeros((4, 0), np.int64)
+    new = np.concatenate([[True], (np.diff(owner) != 0) | (np.diff(step) != 1)])
+    last = np.append(np.flatnonzero(new)[1:] - 1, len(owner) - 1)
+    o = owner[new]
+    return np.stack([doc[o], tag[o], at[o] + step[new], at[o] + step[last] + k])
+
+
 def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, id_col: str = "doc_id",
                            text: str = "text", bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """``docs`` without the words of passages that a smaller id holds too.
@@ -223,12 +297,12 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, id
     k, new = window_words, ["n_words", "n_removed"]
     key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-(1 << 63)))
     size, = docs.agg(F.sum(F.octet_length(text))).first()
-    planned = Buckets.planned(size or 0, bucket_bytes)
+    planned = Buckets.planned_for(size or 0, bucket_bytes)
     # Only where ids repeat does it take a hash of the text to tell their rows apart.
     repeats = not docs.groupBy(id_col).count().where("count > 1").isEmpty()
     keyed = docs.withColumns({"_doc": key, "_tag": F.xxhash64(text) if repeats else F.lit(0).cast("bigint")})
 
-    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[int, int, int, list[bytes]]]]:
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[list[Piece]]:
         pieces, held = [], 0
         for batch in batches:
             for doc, tag, body in zip(*(batch.column(i) for i in range(3))):
@@ -243,26 +317,22 @@ def drop_repeated_passages(docs: DataFrame, window_words: int = WINDOW_WORDS, id
         yield pieces
 
     def to_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(planned.count)
-        for pieces in steps(batches):
-            total += weigh(pieces, planned, k)
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used].astype(np.int64))], ["bucket", "bytes"])
-
-    def to_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for pieces in steps(batches):
-            found = list(pack(pieces, buckets, k))
-            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int32()),
-                                              pa.array([f[1] for f in found], pa.binary())], ["bucket", "packed"])
+        used, total = weigh(steps(batches), planned, k)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total)], ["bucket", "bytes"])
+
+    def to_parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in pack(steps(batches), buckets, k):
+            yield pa.RecordBatch.from_arrays([pa.array([f[0] for f in found], pa.int64()),
+                                              pa.array([f[1] for f in found], pa.binary())], ["parcel", "packed"])
 
     def repeated(frame: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(unpack_repeats(frame["packed"].tolist(), k).T, columns=["_doc", "_tag", "first", "end"])
 
     read = keyed.select("_doc", "_tag", text)
-    weights = read.mapInArrow(to_weights, "bucket int, bytes bigint").groupBy("bucket").agg(F.sum("bytes").alias("bytes"))
+    weights = read.mapInArrow(to_weights, "bucket bigint, bytes bigint").groupBy("bucket").agg(F.sum("bytes").alias("bytes"))
     crowded = dict(weights.where(F.col("bytes") > CROWDED * bucket_bytes).collect())
     buckets = planned.split(crowded, bucket_bytes, k)
-    spans = read.mapInArrow(to_buckets, "bucket int, packed binary").groupBy("bucket").applyInPandas(
+    spans = read.mapInArrow(to_parcels, "parcel bigint, packed binary").groupBy("parcel").applyInPandas(
         repeated, "_doc bigint, _tag bigint, first bigint, end bigint")
     spans = spans.groupBy("_doc", "_tag").agg(F.collect_list(F.struct("first", "end")).alias("_spans"))
     rest = [c for c in docs.columns if c not in (text, *new)]

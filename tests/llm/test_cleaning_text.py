@@ -119,18 +119,27 @@ def test_a_frequent_word_pair_is_dealt_over_buckets():
     pieces = [(doc, 0, 0, [w for i in range(50) for w in (*pair, *(b"w%d-%d" % (doc % 90, 9 * i + j) for j in range(9)))])
               for doc in range(100)]
     size, most = sum(len(w) + 1 for p in pieces for w in p[3]), 20_000
-    planned = Buckets.planned(size, most)
-    before = weigh(pieces, planned, 13)
-    crowded = {i: int(n) for i, n in enumerate(before) if n > CROWDED * most}
+    planned = Buckets.planned_for(size, most)
+    before = dict(zip(*weigh([pieces[:50], pieces[50:]], planned, 13)))
+    crowded = {int(i): int(n) for i, n in before.items() if n > CROWDED * most}
     buckets = planned.split(crowded, most, 13)
-    assert before.max() > size / 2 and weigh(pieces, buckets, 13).max() <= CROWDED * most
+    assert max(before.values()) > size / 2 and weigh([pieces], buckets, 13)[1].max() <= CROWDED * most
     found = {}
-    for bucket, packed in [x for half in (pieces[:50], pieces[50:]) for x in pack(half, buckets, 13)]:
-        found.setdefault(bucket, []).append(packed)
+    for parcel, packed in [x for half in (pieces[:50], pieces[50:]) for xs in pack([half], buckets, 13) for x in xs]:
+        found.setdefault(parcel, []).append(packed)
     rows = np.concatenate([unpack_repeats(packed, 13) for packed in found.values()], axis=1)
     assert {*rows[0].tolist()} == {*range(90, 100)}
 
 
+def test_packed_strings_stay_short_in_a_large_corpus():
+    rng = np.random.default_rng(3)
+    words = np.array([b"w%x" % i for i in range(20_000)])
+    steps = [[(doc, 0, 0, words[(rng.pareto(1, 1000) * 40).astype(int) % len(words)].tolist()) for doc in range(at, at + 400)]
+             for at in range(0, 4000, 400)]
+    size = lambda corpus: sum(len(packed) for xs in pack(steps, Buckets.planned_for(corpus, 4 << 20), 13) for _, packed in xs)
+    assert size(30 << 30) < 1.2 * size(1 << 29)
+
+
 def test_empty_tables(no_docs):
     assert keep_good_documents(no_docs).count() == 0
     assert drop_common_lines(no_docs).count() == 0
