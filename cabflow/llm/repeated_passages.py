@@ -41,7 +41,7 @@ STEP_BYTES, BUCKET_BYTES = 2 << 20, 4 << 20
 #: A bucket with more than so many times ``BUCKET_BYTES`` is crowded.
 CROWDED = 4
 #: Bytes of text from which parcels are filled, and buckets that travel in one parcel.
-PARCEL_BYTES, SHARE = 32 << 20, 8
+PARCEL_BYTES, SHARE = 16 << 20, 8
 #: Longer texts are packed in overlapping pieces of so many words.
 PIECE_WORDS = 200_000
 _BASE = 0x9E3779B97F4A7C15
