@@ -2,9 +2,10 @@
 
 from itertools import product
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from cabflow.llm.chat_turns import ROLES, parse_transcripts, train
+from cabflow.llm.chat_turns import ROLES, SIGNS, STATES, SpeakerModel, parse_transcripts, train
 from cabflow.llm.sharding import assign_shards, cut_points, even_cuts, smallest_capacity
 from cabflow.llm.source_mix import apply_mix, mix_documents, route, share_out, take_to_quotas
 
@@ -20,6 +21,23 @@ def test_flow_repeats_only_what_quotas_need():
     assert given[("a",)] <= 120 and given[("a", "b")] >= 40 and given[("a",)] >= 100
 
 
+def test_flow_is_the_cheapest_of_all_routings():
+    patterns = {("a",): 2, ("a", "b"): 1, ("b",): 1}
+    arcs = [(p, s) for p in patterns for s in p]
+    cost = lambda given: sum(n + max(0, n - patterns[p]) for p, n in given.items())
+    for quotas in ({"a": a, "b": b} for a, b in product(range(6), repeat=2)):
+        best = (0, 0)
+        for words in product(*[range(2 * patterns[p] + 1) for p, _ in arcs]):
+            given, got = dict.fromkeys(patterns, 0), dict.fromkeys(quotas, 0)
+            for (p, s), n in zip(arcs, words):
+                given[p] += n
+                got[s] += n
+            if all(n <= 2 * patterns[p] for p, n in given.items()) and all(got[s] <= q for s, q in quotas.items()):
+                best = max(best, (sum(words), -cost(given)))
+        given = route(patterns, quotas, uses=2)
+        assert (sum(given.values()), -cost(given)) == best
+
+
 def test_mix_meets_every_target(docs, texts, no_docs):
     rows = mix_documents(docs).collect()
     assert len(rows) == len(texts) and all(0 <= r.taken <= 2 * r["size"] for r in rows)
@@ -81,6 +99,17 @@ def test_shards_hold_equal_texts_together(docs, texts, no_docs):
     assert assign_shards(no_docs).count() == 0
 
 
+def test_speakers_are_the_likeliest_of_all_paths():
+    rng = np.random.default_rng(2)
+    model = SpeakerModel(rng.integers(0, 9, STATES * (1 + STATES + SIGNS)))
+    for _ in range(10):
+        signs = rng.integers(0, SIGNS, 4).tolist()
+        likely = lambda path: (model.first[path[0]] + sum(model.signs[s, x] for s, x in zip(path, signs))
+                               + sum(model.moves[a, b] for a, b in zip(path, path[1:])))
+        assert abs(likely(model.states(signs)) - max(map(likely, product(range(STATES), repeat=4)))) < 1e-9
+    assert model.states([]) == []
+
+
 def test_turns_are_recovered(spark):
     # Invented chat turns; every fifth marker is missing.
     def chat(n):

@@ -1,9 +1,11 @@
 """Fingerprints and their searches against comparing every pair."""
 
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from corpus_pipeline import dedupe_documents
@@ -83,3 +85,14 @@ def test_fingerprints_follow_the_text(docs, texts, no_docs):
     assert all(r.a == 0 for r in found if not (r.text or "").strip())
     assert fingerprint_texts(no_docs, {"text": "a"}).count() == 0
     assert near_duplicate_groups(no_docs, 4, 4).count() == 0
+
+
+def test_fingerprints_equal_a_plain_vote(docs, texts):
+    def voted(text):
+        words = {w: max(1, len(w) - 3) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")}
+        hashes = {w: xxhash.xxh64_intdigest(w.encode(), 42) for w in words}
+        value = sum(1 << i for i in range(64) if 2 * sum(n for w, n in words.items() if hashes[w] >> i & 1) > sum(words.values()))
+        return value - (value >> 63 << 64)
+
+    found = fingerprint_texts(docs.select("doc_id", "text"), {"text": "print"}).collect()
+    assert Counter((r.doc_id, r.print) for r in found) == Counter((i, voted(t)) for i, t in texts)
