@@ -14,7 +14,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import DoubleType, FloatType, StructType, TimestampType
 
 from cabflow.contracts import METER_SCHEMA, PARTITION_KEYS, UNIFIED_COLUMNS, unified_schema
@@ -25,6 +25,8 @@ from cabflow.sources.tables import LayerTable, overwrite_table, replace_present_
 AVAILABLE_NOW = {"availableNow": True}
 #: Meters keep a record for a day at most; one that seems older has a wrong clock.
 LONGEST_WAIT = "2 days"
+#: State partitions of a stream of many small batches on a small cluster.
+LEAST_STATE_PARTITIONS = 8
 
 
 def read_trip_files(
@@ -208,6 +210,22 @@ def wrong_clock_records(
     )
 
 
+def _start_small_batches(spark: SparkSession, writer: DataStreamWriter, output_path: str) -> StreamingQuery:
+    """Start a stream with about one state partition per core.
+
+    Every batch saves every state partition, even one without new rows, so with hundreds
+    of them a stream of small batches does little else.  The session's number of shuffle
+    partitions is the upper bound.  A restarted stream keeps the number that it began with.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(min(int(before), max(LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism))))
+    try:
+        return writer.start(output_path)
+    finally:
+        spark.conf.set(key, before)
+
+
 def pickup_windows(
     spark: SparkSession, folder: str, output_path: str, checkpoint: str,
     window: str = "1 hour", lateness: str = "2 hours", trigger: Mapping = AVAILABLE_NOW,
@@ -232,13 +250,13 @@ def pickup_windows(
             "trips",
         )
     )
-    return (
+    writer = (
         counts.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**trigger)
-        .start(output_path)
     )
+    return _start_small_batches(spark, writer, output_path)
 
 
 def late_records(

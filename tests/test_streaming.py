@@ -112,3 +112,18 @@ def test_a_wrong_clock_closes_no_window(spark):
     found, aside = _windows(spark, [*wrong, normal[0]], normal[1:], [_record(T(2023, 6, 2, 0))])
     assert found == {T(2023, 6, 1, 10): (5, 0)}
     assert {r.tpep_pickup_datetime for r in aside} == {r[2] for r in wrong}
+
+
+def test_small_batches_do_not_save_hundreds_of_state_partitions(spark):
+    lake = Lake.fresh(spark, "stream-test-state")
+    spark.createDataFrame([_record(T(2023, 6, 1, 10))], METER_SCHEMA).coalesce(1).write.parquet(f"{lake.root}/in")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        job = jobs.pickup_windows(spark, f"{lake.root}/in", f"{lake.root}/windows", f"{lake.root}/ckpt")
+        job.awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    saved = {s["numShufflePartitions"] for p in job.recentProgress for s in p["stateOperators"]}
+    assert saved == {max(jobs.LEAST_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)}
