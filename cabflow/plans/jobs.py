@@ -10,10 +10,12 @@ refresh records them in the lake's stage-run log.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
+import threading
+from concurrent.futures import Future, ThreadPoolExecutor
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,9 @@ from cabflow.sources.tables import (
 
 WRITTEN, SKIPPED, FAILED = "success", "skipped", "failed"
 
+#: Months that a replay refines and publishes at the same time.
+MONTHS_AT_ONCE = 4
+
 #: Where landed rows come from: the raw table of each landing id, or a function that reads a landing.
 Sources = Mapping[int, str] | Callable[[Landing], DataFrame | None]
 
@@ -177,6 +182,14 @@ def refresh_period(
     table changes.  The stages are logged together at the end, also if one fails; its result
     then holds the message, and the error is raised.
     """
+    return _begin_refresh(spark, lake, dataset, landing, partition, sources, at, stages)()
+
+
+def _begin_refresh(spark, lake, dataset, landing, partition, sources, at=None, stages=None) -> Callable[[], list[StageResult]]:
+    """Run the first layer of a refresh; the returned function runs the others and logs them all.
+
+    If the first layer fails, that is logged and raised at once.
+    """
     stages = tuple(stages or stages_of(dataset))
     withdrawn = landing is not None and landing.landing_id in withdrawn_landings(spark, lake)
     if landing is None or landing.status != DELIVERED or withdrawn:
@@ -186,18 +199,33 @@ def refresh_period(
                     message="landing was withdrawn" if withdrawn else "no delivered landing", started=_now())
             for s in stages
         ]
-        record_runs(spark, lake, results)
-        return results
-    ended: list[tuple[StageResult, Exception | None]] = []
-    for layer in _layers(stages):
+
+        def skip() -> list[StageResult]:
+            record_runs(spark, lake, results)
+            return results
+
+        return skip
+    first, *others = _layers(stages)
+
+    def run(layer: Sequence[str]) -> list[tuple[StageResult, Exception | None]]:
         # Marts of one month read the same silver partition and write
         # different tables, so their Spark jobs run side by side.
         with ThreadPoolExecutor(max_workers=len(layer)) as pool:
-            ended += pool.map(lambda s: _attempt(spark, lake, dataset, s, landing, sources, at), layer)
-        if any(error for _, error in ended):
-            break
-    _log_and_raise(spark, lake, ended)
-    return [result for result, _ in ended]
+            return list(pool.map(lambda s: _attempt(spark, lake, dataset, s, landing, sources, at), layer))
+
+    ended = run(first)
+    if any(error for _, error in ended):
+        _log_and_raise(spark, lake, ended)
+
+    def finish() -> list[StageResult]:
+        for layer in others:
+            ended.extend(run(layer))
+            if any(error for _, error in ended):
+                break
+        _log_and_raise(spark, lake, ended)
+        return [result for result, _ in ended]
+
+    return finish
 
 
 def refresh_from_files(
@@ -305,22 +333,22 @@ def _layers(stages: Sequence[str]) -> list[list[str]]:
     return groups
 
 
-LOG_SCHEMA = (
-    "dataset string, stage string, ano string, mes string, landing_id bigint, "
-    "started_at timestamp, ended_at timestamp, status string, rows bigint, message string"
-)
+LOG_SCHEMA = pa.schema([
+    ("dataset", pa.string()), ("stage", pa.string()), ("ano", pa.string()), ("mes", pa.string()), ("landing_id", pa.int64()),
+    ("started_at", pa.timestamp("us", "UTC")), ("ended_at", pa.timestamp("us", "UTC")), ("status", pa.string()),
+    ("rows", pa.int64()), ("message", pa.string()),
+])
+_logging = threading.Lock()
 
 
 def record_runs(spark: SparkSession, lake: Lake, results: Iterable[StageResult]) -> None:
     """Append stage results to the lake's stage-run log."""
-    rows = [
-        (r.dataset, r.stage, r.ano, r.mes, r.landing_id, r.started_at, r.ended_at, r.status,
-         r.rows, r.message)
-        for r in results
-    ]
+    rows = [{name: getattr(r, name) for name in LOG_SCHEMA.names} for r in results]
     if not rows:
         return
-    append_rows(spark, spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1), lake.stage_log())
+    # An Arrow table needs no Python worker, whose start can take longer than the write.
+    with _logging:
+        append_rows(spark, spark.createDataFrame(pa.Table.from_pylist(rows, LOG_SCHEMA)).coalesce(1), lake.stage_log())
 
 
 def replay_landings(
@@ -330,15 +358,24 @@ def replay_landings(
     """Process every landing in landed order through all layers (a backfill).
 
     A missing landing is skipped; a later delivery of a month replaces the
-    earlier one in every layer.
+    earlier one in every layer.  Bronze takes one landing after the other, as its
+    columns depend on their order.  Meanwhile the months already there go through
+    the later layers side by side.  After a failure no further landing is begun.
     """
-    results: list[StageResult] = []
-    for landing in landings:
-        if landing.dataset != dataset.name:
-            continue
-        part = {k: getattr(landing, k) for k in dataset.partition_keys}
-        results += refresh_period(spark, lake, dataset, landing, part, sources, at)
-    return results
+    refreshes: list[Future] = []
+    latest: dict[tuple, Future] = {}
+    with ThreadPoolExecutor(max_workers=MONTHS_AT_ONCE) as pool:
+        for landing in landings:
+            if landing.dataset != dataset.name:
+                continue
+            part = {k: getattr(landing, k) for k in dataset.partition_keys}
+            month = tuple(part.values())
+            for refresh in refreshes:
+                if refresh.done() or refresh is latest.get(month):
+                    refresh.result()
+            latest[month] = pool.submit(_begin_refresh(spark, lake, dataset, landing, part, sources, at))
+            refreshes.append(latest[month])
+    return [result for refresh in refreshes for result in refresh.result()]
 
 
 def layer_counts(spark: SparkSession, lake: Lake, dataset: Dataset, mart: str = "monthly_revenue") -> DataFrame:

@@ -1,11 +1,14 @@
 """Layer jobs: idempotent reruns, skipped months, pruned reads and the stage log."""
 
+import threading
+
 import pytest
 from pyspark.sql import functions as F
 
 from cabflow.plans import jobs, pipeline
 from cabflow.plans.lake import Lake
 from cabflow.plans.registry import YELLOW
+from cabflow.sources.landings import read_landing
 from cabflow.sources.tables import filter_partition, scan_table
 
 from tests.helpers import data_dir
@@ -47,6 +50,39 @@ def test_month_without_delivery_is_skipped_and_changes_nothing(spark, feed):
     assert log.where(F.col("status") == "skipped").count() == 4
 
 
+def test_replay_works_on_months_side_by_side_and_on_deliveries_of_a_month_in_order(spark, feed, monkeypatch):
+    lake, run_stage, together = Lake.fresh(spark, "test-side-by-side"), jobs.run_stage, threading.Barrier(2)
+    april = [l for l in feed.delivered() if l.mes == "04"]
+
+    def watched(spark, lake, dataset, stage, landing, *rest):
+        if stage == "silver" and landing.landing_id != april[1].landing_id:
+            together.wait(timeout=60)  # fails unless another month is refined at the same time
+        return run_stage(spark, lake, dataset, stage, landing, *rest)
+
+    monkeypatch.setattr(jobs, "run_stage", watched)
+    results = jobs.replay_landings(spark, lake, YELLOW, [feed.current("2023", "01"), *april], feed.sources)
+    assert [(r.mes, r.stage) for r in results] == [(m, s) for m in ("01", "04", "04") for s in jobs.stages_of(YELLOW)]
+    assert all(a.ended_at <= b.started_at for a in results[4:8] for b in results[8:])
+    log = scan_table(spark, lake.stage_log()).collect()
+    assert {(r.landing_id, r.stage, r.rows) for r in log} == {(r.landing_id, r.stage, r.rows) for r in results} and len(log) == 12
+    rows = {r.mes: r["count"] for r in scan_table(spark, lake.silver("yellow")).groupBy("mes").count().collect()}
+    assert rows == {"01": results[1].rows, "04": results[9].rows}
+
+
+def test_replay_ends_at_a_delivery_that_cannot_be_loaded(spark, feed):
+    lake, (first, second, third, *_) = Lake.fresh(spark, "test-unreadable"), feed.delivered()
+
+    def source(landing):
+        if landing is second:
+            raise OSError("unreadable")
+        return read_landing(spark, feed.sources, landing.landing_id)
+
+    with pytest.raises(OSError):
+        jobs.replay_landings(spark, lake, YELLOW, [first, second, third], source)
+    log = {(r.landing_id, r.stage, r.status) for r in scan_table(spark, lake.stage_log()).collect()}
+    assert log == {(first.landing_id, s, "success") for s in jobs.stages_of(YELLOW)} | {(second.landing_id, "bronze", "failed")}
+
+
 def test_unknown_mart_raises_before_reading(spark):
     lake = Lake.fresh(spark, "test-mart")
     with pytest.raises(ValueError):
